@@ -18,6 +18,11 @@ def list_offsets(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def row_numbers(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The row that each of the :func:`flat_values` belongs to."""
+    return np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a read-only matrix."""
     values = flat_values(lists)

@@ -20,7 +20,7 @@ from shelfrank.sources.exports import read_index, write_index
 logger = logging.getLogger(__name__)
 
 BOOSTING = Boosting(max_depth=9, learning_rate=0.05, column_share=0.8)
-LOGISTIC = Logistic(l2=0.3, tolerance=1e-6)
+LOGISTIC = Logistic(l2=0.3)
 
 
 @dataclass(frozen=True)

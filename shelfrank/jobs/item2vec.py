@@ -44,7 +44,8 @@ def run_item2vec(
     train, test = train_and_last_k(log, k)
     vectors = skip_gram.fit(history_sentences(train))
     search = approximate_nearest_items if approximate else nearest_items
-    recommendations = checkpoint(recommend(train, search(vectors, skip_gram.size, k), k))
+    neighbours = search(vectors, skip_gram.size, k)
+    recommendations = checkpoint(recommend(train, neighbours, k, digits=None))
     evaluation = evaluate_recommendations(recommendations, train, test, k)
     [metrics] = report(logger, f"recommendations at {k}", evaluation)
     return Item2VecRun(with_hits(recommendations, test), vectors, metrics)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfrank.functions.text import join_itemset
 from shelfrank.jobs.baskets import PER_ORDER, RULES, WEEKLY, Mining, publish_affinities, publish_rules
 from shelfrank.recall.rules import category_affinities, recommend_categories
 from shelfrank.sources.exports import read_affinities, read_rules
@@ -16,11 +14,11 @@ from shelfrank.storage import local_frame, scratch_path
 def frequent_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sets of categories that are often bought in the same week."""
     sets = RULES.frequent_sets(read_table(spark, sf_dir, "week_baskets"))
-    return sets.itemsets.select(
-        join_itemset("items", ",").alias("itemset"),
-        F.size("items").alias("n_items"),
+    return sets.itemsets.selectExpr(
+        "itemset",
+        "size(split(itemset, ',')) AS n_items",
         "n_baskets",
-        (F.col("n_baskets") / sets.n_baskets).alias("support"),
+        f"n_baskets / {sets.n_baskets} AS support",
     )
 
 

@@ -114,7 +114,7 @@ def masked_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fm_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User and item indicators of all fold lines, in the space that the training lines fix."""
-    rows = checkpoint(parse_rating_lines(fold_lines(spark, sf_dir), FOLD).rows)
+    rows = checkpoint(parse_rating_lines(fold_lines(spark, sf_dir), FOLD).rows.where(interactions.is_rated()))
     encoded = encoding.with_indicator_positions(rows, encoding.fit_id_maps(rows.where("is_train")))
     return encoded.select("line_no", "is_train", "rating", "user_pos", "item_pos", "width")
 

@@ -144,7 +144,7 @@ INDICATOR_POSITIONS = f"""
 WITH {_PARSED},
 folds AS (
     SELECT *, ends_with(file_name, '.base') AS is_train FROM parsed
-    WHERE (is_train OR ends_with(file_name, '.test')) AND epoch_s IS NOT NULL
+    WHERE (is_train OR ends_with(file_name, '.test')) AND epoch_s IS NOT NULL AND rating != 0
 ),
 {_id_maps("(FROM folds WHERE is_train)")}
 SELECT line_no, is_train, rating, user_idx AS user_pos,

@@ -11,16 +11,19 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.text import join_itemset
 from shelfrank.operators.numbering import with_position
+from shelfrank.operators.skew import lookup
 from shelfrank.recall.recommend import recommend, top_neighbours
 from shelfrank.session import shuffle_width
 from shelfrank.sources.baskets import parse_baskets
-from shelfrank.storage import checkpoint
+from shelfrank.storage import checkpoint, measure
 
 MIN_SUPPORT = 0.00003
 MIN_CONFIDENCE = 0.3
 
 _AFFINITY_RANKING_DIGITS = 9
+_MAX_ENUMERATED_CATEGORIES = 12
 
 
 def minable_baskets(rows: DataFrame, max_categories: int = 10) -> DataFrame:
@@ -52,49 +55,53 @@ def minimum_count(min_support: float, n_baskets: int) -> int:
 
 @dataclass(frozen=True)
 class FrequentSets:
-    """The sets ``items`` (sorted) found in enough baskets, each with its ``n_baskets``."""
+    """The sets found in enough of ``n_baskets`` baskets.
+
+    ``itemsets`` holds (itemset, n_baskets), where an itemset is its categories in code point
+    order, joined by commas.
+    """
 
     itemsets: DataFrame
     n_baskets: int
 
     @classmethod
     def mine(cls, baskets: DataFrame, min_support: float = MIN_SUPPORT) -> FrequentSets:
-        """Mine the ``categories`` of the baskets with parallel FP-Growth.
+        """Mine the ``categories`` of parsed baskets.
 
-        Baskets are merged into prefix trees before the shuffle, and the commonest category is
-        their shared root, so a category found in most baskets adds no skew.
+        Small baskets have a bounded number of subsets, which are simply counted: one aggregate
+        that combines before the shuffle and spills, where FP-Growth needs whole prefix trees
+        in memory. Larger baskets do go to FP-Growth.
         """
-        items = checkpoint(baskets.selectExpr("categories AS items"))
-        n_baskets = items.count()
+        distinct = checkpoint(baskets.groupBy("categories").count())
+        sizes = distinct.selectExpr("nvl(sum(count), 0)", "nvl(max(size(categories)), 1)")
+        [(n_baskets, largest)] = sizes.collect()
+        enough = minimum_count(min_support, n_baskets)
+        if largest <= _MAX_ENUMERATED_CATEGORIES:
+            return cls(_count_subsets(distinct, largest).where(f"n_baskets >= {enough}"), n_baskets)
         # Half a basket below the exact count, so that MLlib's ceiling lands on it.
-        support = (minimum_count(min_support, n_baskets) - 0.5) / max(n_baskets, 1)
-        miner = FPGrowth(minSupport=support, numPartitions=shuffle_width(baskets.sparkSession))
-        found = miner.fit(items).freqItemsets
-        return cls(found.selectExpr("sort_array(items) AS items", "freq AS n_baskets"), n_baskets)
+        return cls(_grow_patterns(baskets, (enough - 0.5) / n_baskets), n_baskets)
 
     def rules(self, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """Rules from a set to one category: (antecedent, consequent, confidence, lift, support)."""
         itemsets = checkpoint(self.itemsets)
         candidates = (
-            itemsets.where("size(items) > 1")
-            .selectExpr("items", "explode(items) AS consequent", "n_baskets AS together")
-            .selectExpr("array_remove(items, consequent) AS antecedent", "consequent", "together")
+            itemsets.where("contains(itemset, ',')")
+            .selectExpr("split(itemset, ',') AS items", "n_baskets AS together")
+            .selectExpr("*", "explode(items) AS consequent")
+            .selectExpr("array_join(array_remove(items, consequent), ',') AS itemset", "consequent", "together")
         )
-        antecedents = itemsets.toDF("antecedent", "with_antecedent")
-        singles = itemsets.where("size(items) = 1")
-        consequents = singles.selectExpr("items[0] AS consequent", "n_baskets AS with_consequent")
-        return (
-            candidates.join(antecedents.hint("shuffle_hash"), "antecedent")
-            .selectExpr("*", "together / with_antecedent AS confidence")
+        confident = (
+            candidates.join(itemsets.hint("shuffle_hash"), "itemset")
+            .selectExpr("*", "together / n_baskets AS confidence")
             .where(F.col("confidence") >= min_confidence)
-            .join(consequents, "consequent")
-            .selectExpr(
-                "antecedent",
-                "consequent",
-                "confidence",
-                f"confidence * {self.n_baskets} / with_consequent AS lift",
-                f"together / {self.n_baskets} AS support",
-            )
+        )
+        singles = itemsets.where("NOT contains(itemset, ',')").toDF("consequent", "with_consequent")
+        return lookup(confident, measure(singles), ["consequent"], "inner").selectExpr(
+            "split(itemset, ',') AS antecedent",
+            "consequent",
+            "confidence",
+            f"confidence * {self.n_baskets} / with_consequent AS lift",
+            f"together / {self.n_baskets} AS support",
         )
 
 
@@ -112,3 +119,20 @@ def recommend_categories(rows: DataFrame, affinities: DataFrame, k: int = 5) ->
     targets = top_neighbours(scores, k, _AFFINITY_RANKING_DIGITS)
     best = recommend(bought, targets, k, _AFFINITY_RANKING_DIGITS)
     return best.withColumnRenamed("item_id", "category")
+
+
+def _count_subsets(distinct: DataFrame, largest: int) -> DataFrame:
+    masks = distinct.repartition(shuffle_width(distinct.sparkSession), "categories").selectExpr(
+        "*", "explode(sequence(1, shiftleft(1, size(categories)) - 1)) AS mask"
+    )
+    members = ", ".join(f"if((mask & {1 << i}) > 0, categories[{i}], NULL)" for i in range(largest))
+    subsets = masks.where("size(categories) > 0").groupBy(F.expr(f"concat_ws(',', {members}) AS itemset"))
+    return subsets.agg(F.sum("count").alias("n_baskets"))
+
+
+def _grow_patterns(baskets: DataFrame, support: float) -> DataFrame:
+    miner = FPGrowth(
+        itemsCol="categories", minSupport=support, numPartitions=shuffle_width(baskets.sparkSession)
+    )
+    found = miner.fit(baskets).freqItemsets
+    return found.select(join_itemset("items", ",").alias("itemset"), F.col("freq").alias("n_baskets"))

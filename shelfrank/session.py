@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,14 +75,19 @@ def partition_count(spark: SparkSession, work: int, least: int, most: int) -> in
 def run_concurrently(
     spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T], threads: int = 8
 ) -> list[R]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
 
-    def submit(pool: ThreadPoolExecutor, value: T):
+    When one fails or is cancelled, those that have not started yet never do.
+    """
+    pool = ThreadPoolExecutor(threads)
+    try:
         # Wrapping per call gives each action its own copy of the caller's job properties.
-        return pool.submit(inheritable_thread_target(spark)(action), value)
-
-    with ThreadPoolExecutor(threads) as pool:
-        return [future.result() for future in [submit(pool, value) for value in inputs]]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), x) for x in inputs]
+        for future in as_completed(futures):
+            future.result()
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -46,7 +46,8 @@ def parse_census_lines(lines: DataFrame, null_token: str = UNKNOWN) -> ParsedLin
     }
     integers = [name for name, kind in CENSUS_SCHEMA.items() if kind == "int"]
     fields = {name: F.expr(text) for name, text in texts.items()}
-    typed = with_columns_once(split, fields | {name: parse_integer(fields[name]) for name in integers})
+    fields |= {name: parse_integer(fields[name], "int") for name in integers}
+    typed = with_columns_once(split, fields)
     unreadable = " OR ".join(f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in integers)
     verdict = f"""CASE
         WHEN trim(line) = '' THEN '{BLANK}'

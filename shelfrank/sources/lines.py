@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.rows import union_tagged
 from shelfrank.operators.skew import lookup
 from shelfrank.storage import Measured, checkpoint, local_frame
 
@@ -51,9 +52,16 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     shifts = [(row.split, n - row.first_row_id) for row, n in zip(splits, first_numbers, strict=False)]
     table = local_frame(spark, shifts, "split bigint, shift bigint")
     numbered = lookup(raw, Measured(table, len(shifts), len(shifts) * _SPLIT_ROW_BYTES), ["split"])
-    return numbered.selectExpr(
-        "row_id + shift AS line_no", "substring_index(file_path, '/', -1) AS file_name", "line"
-    )
+    return numbered.selectExpr("row_id + shift AS line_no", _file_name("file_path"), "line")
+
+
+def read_train_and_heldout(spark: SparkSession, train: str, heldout: str | None) -> DataFrame:
+    """The lines of both locations with ``is_train``, numbered on from one to the other."""
+    parts = {True: read_lines(spark, train)}
+    if heldout:
+        numbered_on = F.col("line_no") + parts[True].count()
+        parts[False] = read_lines(spark, heldout).withColumn("line_no", numbered_on)
+    return union_tagged(parts, "is_train")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,7 +69,12 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(path).selectExpr("_metadata.file_name", "value AS line")
+    return reader.text(path).selectExpr(_file_name("_metadata.file_path"), "value AS line")
+
+
+def _file_name(uri: str) -> str:
+    # In a path, unlike in a query string, a plus sign stands for itself.
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
 
 
 @dataclass(frozen=True)

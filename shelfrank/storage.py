@@ -47,6 +47,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def finished_outputs(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` that a Spark job has written completely."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    return [marker.getPath().getParent().getName() for marker in found]
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it in the shared folder and cut its lineage."""
     context = df.sparkSession.sparkContext

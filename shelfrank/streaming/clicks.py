@@ -62,8 +62,10 @@ def ingest_shards(
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ParsedLines(parse_click_lines(batch).lines.persist())
         try:
-            day = F.to_date(parse_timestamp("log_date"))
-            impressions.write(parsed.rows.selectExpr(shard_columns()).withColumn("log_day", day), batch_id)
+            dated = parsed.rows.withColumn("log_day", F.to_date(parse_timestamp("log_date")))
+            # Ranges give each day few files, yet split a day that is too large for one task.
+            by_day = dated.repartitionByRange("log_day", F.xxhash64("cid", "numbers"))
+            impressions.write(by_day.selectExpr(*shard_columns(), "log_day"), batch_id)
             quarantine.write(parsed.rejects, batch_id)
         finally:
             parsed.lines.unpersist()

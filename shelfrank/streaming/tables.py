@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.storage import finished_outputs
+
 BATCH = "batch"
 
 
@@ -39,37 +41,56 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, replacing what an interrupted attempt at it left behind."""
-        if not self.partition_by:
-            rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
-            return
-        # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-        tagged = rows.hint("rebalance", *self.partition_by).withColumn(BATCH, F.lit(batch_id))
-        writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by, BATCH).parquet(self.path)
+        writer = rows.selectExpr("*", f"{batch_id} AS {BATCH}").write.mode("overwrite")
+        own_folders = writer.option("partitionOverwriteMode", "dynamic")
+        own_folders.partitionBy(*self.partition_by, BATCH).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows."""
-        return self._read_batches(spark).drop(BATCH)
+        return self.read_batches(spark).drop(BATCH)
 
-    def _read_batches(self, spark: SparkSession) -> DataFrame:
+    def read_batches(self, spark: SparkSession) -> DataFrame:
+        """All stored rows, each with the ``batch`` that added it."""
         return spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(self.path)
 
 
-@dataclass(frozen=True, kw_only=True)
-class UpsertTable(AppendTable):
+@dataclass(frozen=True)
+class UpsertTable:
     """A table with one current row per ``keys``: the one with the greatest ``version``.
 
-    A batch stores only the rows it changes, so its cost does not grow with the table, and
-    nothing that was stored is ever rewritten. Readers merge the versions.
+    A batch stores only the rows it changes, so its cost does not grow with the table. Readers
+    merge those changes into the newest snapshot, of which one is taken every
+    ``snapshot_every`` batches. Anything older is no longer read and may be expired.
     """
 
+    path: str
+    schema: str
     keys: Sequence[str]
     version: Sequence[str] = (BATCH,)
+    snapshot_every: int = 100
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert a batch; doing so again with the same batch changes nothing."""
+        self._changes.write(rows, batch_id)
+        spark, is_due = rows.sparkSession, (batch_id + 1) % self.snapshot_every == 0
+        if is_due and self._newest_snapshot(spark) != batch_id:
+            self.read(spark).write.mode("overwrite").parquet(f"{self.path}/snapshots/{batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        versions = self._read_batches(spark)
+        versions = self._changes.read_batches(spark)
+        newest = self._newest_snapshot(spark)
+        if newest is not None:
+            snapshot = spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/{newest}")
+            later = versions.where(F.col(BATCH) > newest)
+            versions = later.unionByName(snapshot.withColumn(BATCH, F.lit(newest)))
         columns = [column for column in versions.columns if column != BATCH]
-        values = F.struct(*(column for column in columns if column not in self.keys))
-        current = F.max_by(values, F.struct(*self.version)).alias("current")
-        return versions.groupBy(*self.keys).agg(current).select(*self.keys, "current.*").select(columns)
+        current = F.max_by(F.struct(*columns), F.struct(*self.version)).alias("current")
+        return versions.groupBy(*self.keys).agg(current).select("current.*")
+
+    @property
+    def _changes(self) -> AppendTable:
+        return AppendTable(f"{self.path}/changes", self.schema)
+
+    def _newest_snapshot(self, spark: SparkSession) -> int | None:
+        return max(map(int, finished_outputs(spark, f"{self.path}/snapshots")), default=None)

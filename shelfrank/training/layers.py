@@ -15,7 +15,7 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _below_zero(z: np.ndarray) -> np.ndarray:
-    return np.expm1(np.minimum(z, 0))
+    return np.exp(np.minimum(z, 0)) - 1
 
 
 # Each activation as a function of z, and its slope as a function of z and the output y.

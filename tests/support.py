@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,35 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from shelfrank.storage import local_frame
 
 LOG_SCHEMA = "line_no bigint, user_id bigint, item_id bigint, rating double, epoch_s bigint"
 
+LARGE_DATA_SETTINGS = {
+    HOT_KEY_ROWS: "3",
+    BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
@@ -69,6 +95,32 @@ def rank_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return (ranks[positive].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
 
 
+def newton_logistic(design: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The weights, then the intercept, that minimise summed log loss + sum(penalty * w**2) / 2."""
+    x, ridge = np.c_[design, np.ones(len(design))], np.r_[penalties, 0]
+    weights = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ weights))
+        hessian = (x.T * (p * (1 - p))) @ x + np.diag(ridge)
+        weights -= np.linalg.solve(hessian, x.T @ (p - labels) + ridge * weights)
+    return weights
+
+
+def write_delivery(table: str, scale: str, folder: Path) -> Path:
+    """Turn one of the tables of raw lines back into the text files it holds."""
+    folder.mkdir()
+    lines = pd.read_parquet(f"{data_folder(scale)}/{table}.parquet").sort_values("line_no")
+    for name, content in lines.groupby("file_name"):
+        (folder / name).write_text("".join(line + "\n" for line in content.line), encoding="utf-8")
+    return folder
+
+
+def part_lines(folder: Path) -> list[str]:
+    """The lines of a text output's part files, in name order."""
+    parts = sorted(folder.glob("part-*"))
+    return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return df._jdf.queryExecution().executedPlan().toString()
