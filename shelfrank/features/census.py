@@ -36,7 +36,7 @@ CROSSES = {
 
 def unknown_as_null(rows: DataFrame) -> DataFrame:
     """Trim the text columns and turn empty text and '?' into null."""
-    return _rewrite_text(rows, f"nullif(nullif(trim({{}}), ''), {sql.string(UNKNOWN)})")
+    return _trim_text(rows, missing_as=None)
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 
 def tidy_rows(rows: DataFrame) -> DataFrame:
     """All rows, trimmed and labelled, with missing text as the ordinary category '?'."""
-    trimmed = _rewrite_text(rows, f"coalesce(nullif(trim({{}}), ''), {sql.string(UNKNOWN)})")
+    trimmed = _trim_text(rows, missing_as=UNKNOWN)
     return trimmed.withColumn("label", label_contains(INCOME, HIGH_INCOME))
 
 
@@ -94,8 +94,12 @@ class DeepEncoder:
     def fit(cls, tidy: DataFrame) -> DeepEncoder:
         """Number categories by first appearance, training rows before held-out ones."""
         order = F.struct((~F.col("is_train")).alias("held_out"), "line_no")
-        vocabulary = Vocabulary.fit_first_seen(tidy, CATEGORICAL, order)
-        return cls(vocabulary, Scaler.fit_standard(tidy, CONTINUOUS))
+        vocabulary, scaler = run_together(
+            tidy.sparkSession,
+            lambda: Vocabulary.fit_first_seen(tidy, CATEGORICAL, order),
+            lambda: Scaler.fit_standard(tidy, CONTINUOUS),
+        )
+        return cls(vocabulary, scaler)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DeepEncoder:
@@ -122,8 +126,8 @@ class DeepEncoder:
         return self.scaler.transform(self.vocabulary.encode(tidy).withColumns(indices), "_z")
 
 
-def _rewrite_text(rows: DataFrame, template: str) -> DataFrame:
-    return rows.withColumns({c: F.expr(template.format(sql.name(c))) for c in TEXT_COLUMNS})
+def _trim_text(rows: DataFrame, missing_as: str | None) -> DataFrame:
+    return rows.withColumns({c: F.expr(sql.trimmed(c, UNKNOWN, missing_as)) for c in TEXT_COLUMNS})
 
 
 def _with_positions(indexed: DataFrame, blocks: dict[str, int]) -> tuple[DataFrame, int]:

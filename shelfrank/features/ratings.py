@@ -32,18 +32,24 @@ def with_indicator_positions(log: DataFrame, id_maps: Vocabulary) -> DataFrame:
     )
 
 
-def rating_vectors(log: DataFrame, id_maps: Vocabulary, orientation: str = "items") -> DataFrame:
+def rating_vectors(
+    log: DataFrame, id_maps: Vocabulary, orientation: str = "items", block_size: int | None = None
+) -> DataFrame:
     """The sparse matrix of latest ratings, as one vector per item or per user.
 
     A vector over users has ``user_indices`` in ascending order, ``user_ratings`` and ``width``;
     a vector over items is named likewise. Ids that the maps lack are left out.
+
+    The vector of an item with tens of millions of raters does not fit in a row. With
+    ``block_size``, a vector comes as one row for each range of that many indices.
     """
     if orientation not in _ORIENTATIONS:
         raise ValueError(f"orientation must be 'items' or 'users', not {orientation!r}")
     major, minor = _ORIENTATIONS[orientation]
+    blocks = [F.expr(f"{minor}_idx DIV {block_size}")] if block_size else []
     return (
         with_dense_ids(latest_ratings(log), id_maps, how="inner")
-        .groupBy(f"{major}_id", f"{major}_idx")
+        .groupBy(f"{major}_id", f"{major}_idx", *blocks)
         .agg(F.sort_array(F.collect_list(F.struct(f"{minor}_idx", "rating"))).alias("cells"))
         .selectExpr(
             f"{major}_id",

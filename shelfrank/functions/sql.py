@@ -47,3 +47,9 @@ def finite(column: str, otherwise: float | None = None) -> str:
 def finite_array(columns: Iterable[str], otherwise: float | None = None) -> str:
     """The columns as one array of :func:`finite` values."""
     return array(finite(column, otherwise) for column in columns)
+
+
+def trimmed(expression: str, missing: str, otherwise: str | None = None) -> str:
+    """The text without surrounding spaces, replaced where that is null, empty or ``missing``."""
+    text, replacement = f"trim({expression})", "NULL" if otherwise is None else string(otherwise)
+    return f"if({text} NOT IN ('', {string(missing)}), {text}, {replacement})"

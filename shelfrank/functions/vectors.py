@@ -15,13 +15,10 @@ _SPARSE_VECTOR_TAG = 0
 
 
 def is_complete(vector: str, size: int) -> Column:
-    """True if the array has exactly ``size`` values, all finite and none null."""
-    return (
-        (F.array_size(vector) == size)
-        & (F.array_size(F.array_compact(vector)) == size)
-        & (F.array_max(vector) < math.inf)
-        & (F.array_min(vector) > -math.inf)
-    )
+    """Whether the array has exactly ``size`` values, all finite and none null."""
+    # NaN is above infinity, and array_contains gives null for an array that holds one.
+    all_finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
+    return F.coalesce((F.array_size(vector) == size) & all_finite, F.lit(False))
 
 
 def random_vector(size: int, bound: float, seed: int, key: str) -> Column:

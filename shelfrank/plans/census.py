@@ -11,7 +11,7 @@ from shelfrank.features.binning import Bins
 from shelfrank.features.scaling import Scaler
 from shelfrank.features.vocabulary import Vocabulary
 from shelfrank.jobs import income
-from shelfrank.operators.rows import with_mapped
+from shelfrank.operators.rows import spread, with_mapped
 from shelfrank.sources.census import CENSUS_SCHEMA, parse_census_lines
 from shelfrank.sources.tables import read_table
 from shelfrank.storage import checkpoint, scratch_path
@@ -26,9 +26,14 @@ def census_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "census_records")
 
 
+def census_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw lines of the census files."""
+    return spread(read_table(spark, sf_dir, "census_lines"), "line_no")
+
+
 def load_census_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The valid lines of the census files as typed rows; the others are quarantined."""
-    parsed = parse_census_lines(read_table(spark, sf_dir, "census_lines"))
+    parsed = parse_census_lines(census_lines(spark, sf_dir))
     rows = parsed.quarantine(scratch_path(spark, "quarantine"))
     return rows.select("line_no", "is_train", *CENSUS_SCHEMA)
 
@@ -106,19 +111,19 @@ def income_cross_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def income_logistic_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out census lines scored by a cross-validated logistic regression."""
-    lines = read_table(spark, sf_dir, "census_lines")
+    lines = census_lines(spark, sf_dir)
     return income.run_logistic(lines, scratch_path(spark, "quarantine")).scores
 
 
 def income_wide_deep_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out census lines scored by Wide & Deep."""
-    lines = read_table(spark, sf_dir, "census_lines")
+    lines = census_lines(spark, sf_dir)
     return income.run_deep(lines, scratch_path(spark, "quarantine"), income.WIDE_AND_DEEP).scores
 
 
 def income_deepfm_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out census lines scored by DeepFM."""
-    lines = read_table(spark, sf_dir, "census_lines")
+    lines = census_lines(spark, sf_dir)
     return income.run_deep(lines, scratch_path(spark, "quarantine"), income.DEEP_FM).scores
 
 

@@ -129,8 +129,11 @@ def one_hot_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assemble_click_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One sparse vector per impression: its measures, then its one-hot categories."""
     log, index = impression_log(spark, sf_dir), categories(spark, sf_dir)
-    known = clicks.attach_categories(spread(log, "line_no"), index)
-    vectors = assemble(known, feature_columns(log), index.blocks())
+    measures = feature_columns(log)
+    numbers = f"{sql.finite_array(measures, 0.0)} AS numbers"
+    rows = log.selectExpr("line_no", "label", *CATEGORY_FIELDS, numbers)
+    known = clicks.attach_categories(spread(rows, "line_no"), index)
+    vectors = assemble(known, "numbers", len(measures), index.blocks())
     return vectors.select("line_no", "label", "width", "positions", "amounts")
 
 

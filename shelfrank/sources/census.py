@@ -41,7 +41,7 @@ def parse_census_lines(lines: DataFrame, null_token: str = UNKNOWN) -> ParsedLin
         lines = lines.withColumn("is_train", ~F.col("file_name").endswith(".test"))
     split = with_columns_once(lines, {"fields": F.split("line", ",")})
     texts = {
-        name: f"nullif(nullif(trim(get(fields, {index})), ''), {sql.string(null_token)})"
+        name: sql.trimmed(f"get(fields, {index})", null_token)
         for index, name in enumerate(CENSUS_SCHEMA)
     }
     integers = [name for name, kind in CENSUS_SCHEMA.items() if kind == "int"]

@@ -50,7 +50,7 @@ def parse_click_lines(lines: DataFrame) -> ParsedLines:
         F.when(F.col("line").startswith(_HEADER_START), HEADER)
         .when(F.size("fields") != len(SHARD_FIELDS), "field_count")
         .when(F.isnull("pid"), "bad_pid")
-        .when(F.isnull("numbers") | ~is_complete("numbers", len(SHARD_NUMBERS)), "bad_number")
+        .when(~is_complete("numbers", len(SHARD_NUMBERS)), "bad_number")
         .when(F.isnull("label"), "bad_label")
         .otherwise(OK)
     )
