@@ -12,7 +12,9 @@ from shelfrank.session import build_session
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser with every sub-command."""
-    parser = argparse.ArgumentParser("shelfrank", description="Recommendation and click jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        "shelfrank", description="Recommendation and click jobs on Spark."
+    )
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for module in (clicks, baskets, ratings, income, streams, queries):

@@ -10,7 +10,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.cli.common import Commands, add_command
-from shelfrank.jobs.baskets import PER_ORDER, RULES, WEEKLY, Mining, publish_affinities, publish_rules
+from shelfrank.jobs.baskets import (
+    PER_ORDER,
+    RULES,
+    WEEKLY,
+    Mining,
+    publish_affinities,
+    publish_rules,
+)
 from shelfrank.recall.rules import MIN_CONFIDENCE, MIN_SUPPORT
 from shelfrank.sources.baskets import read_basket_files
 from shelfrank.sources.database import Database
@@ -32,17 +39,25 @@ def register(commands: Commands) -> None:
         description = f"the {kind} baskets, as a Parquet path or a SELECT, and where to publish"
         both.add_argument(option, nargs=2, metavar=("SOURCE", "OUTPUT"), help=description)
     both.add_argument("--jdbc-url", help="take the sources as queries on this database")
-    both.add_argument("--jdbc-properties", type=Path, help="a JSON file with user, password and so on")
+    both.add_argument(
+        "--jdbc-properties", type=Path, help="a JSON file with user, password and so on"
+    )
     both.add_argument("--split-by", help="a number or time column by which to read in parallel")
 
     for parser in (mining, both):
-        parser.add_argument("--min-support", type=float, default=MIN_SUPPORT, help="share of baskets")
-        parser.add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE, help="of a rule")
+        parser.add_argument(
+            "--min-support", type=float, default=MIN_SUPPORT, help="share of baskets"
+        )
+        parser.add_argument(
+            "--min-confidence", type=float, default=MIN_CONFIDENCE, help="of a rule"
+        )
 
 
 def rules(spark: SparkSession, args: Namespace) -> None:
     """Mine association rules and publish them as one CSV file."""
-    publish_rules(read_basket_files(spark, args.baskets), args.output, _with_thresholds(RULES, args))
+    publish_rules(
+        read_basket_files(spark, args.baskets), args.output, _with_thresholds(RULES, args)
+    )
 
 
 def affinities(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +67,9 @@ def affinities(spark: SparkSession, args: Namespace) -> None:
     for locations, mining in ((args.weekly, WEEKLY), (args.orders, PER_ORDER)):
         if locations:
             source, output = locations
-            publish_affinities(_read_source(spark, source, args), output, _with_thresholds(mining, args))
+            publish_affinities(
+                _read_source(spark, source, args), output, _with_thresholds(mining, args)
+            )
 
 
 def _read_source(spark: SparkSession, source: str, args: Namespace) -> DataFrame:

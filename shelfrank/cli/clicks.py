@@ -26,8 +26,12 @@ def register(commands: Commands) -> None:
         category_index="where the category index is published",
         quarantine=QUARANTINE_HELP,
     )
-    training.add_argument("--scores", metavar="PATH", help="also write every line's score as Parquet")
-    training.add_argument("--positive-rate", type=float, default=0.1, help="share of clicks sampled")
+    training.add_argument(
+        "--scores", metavar="PATH", help="also write every line's score as Parquet"
+    )
+    training.add_argument(
+        "--positive-rate", type=float, default=0.1, help="share of clicks sampled"
+    )
 
     trial = add_command(
         commands,
@@ -36,11 +40,15 @@ def register(commands: Commands) -> None:
         impressions="the typed click log, as Parquet",
         scores="where the held-out scores are written as Parquet",
     )
-    trial.add_argument("--as-of", required=True, type=datetime.fromisoformat, help="when the log ends")
+    trial.add_argument(
+        "--as-of", required=True, type=datetime.fromisoformat, help="when the log ends"
+    )
 
     for parser, boosting in ((training, click_model.BOOSTING), (trial, click_experiment.BOOSTING)):
         parser.add_argument("--n-trees", type=int, default=boosting.n_trees, help="trees to boost")
-        parser.add_argument("--max-depth", type=int, default=boosting.max_depth, help="depth of a tree")
+        parser.add_argument(
+            "--max-depth", type=int, default=boosting.max_depth, help="depth of a tree"
+        )
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -60,5 +68,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def experiment(spark: SparkSession, args: Namespace) -> None:
     """Compare penalty strengths of the click model on a hold-out."""
     boosting = replace(click_experiment.BOOSTING, n_trees=args.n_trees, max_depth=args.max_depth)
-    outcome = click_experiment.run_experiment(spark.read.parquet(args.impressions), args.as_of, boosting)
+    outcome = click_experiment.run_experiment(
+        spark.read.parquet(args.impressions), args.as_of, boosting
+    )
     outcome.scores.write.parquet(args.scores, mode="overwrite")

@@ -17,9 +17,14 @@ def add_command(
 ) -> ArgumentParser:
     """Add a sub-command that is described by ``run``'s docstring and requires the given paths."""
     parser = commands.add_parser(
-        name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        name,
+        help=run.__doc__,
+        description=run.__doc__,
+        formatter_class=ArgumentDefaultsHelpFormatter,
     )
     parser.set_defaults(run=run)
     for option, description in paths.items():
-        parser.add_argument("--" + option.replace("_", "-"), required=True, metavar="PATH", help=description)
+        parser.add_argument(
+            "--" + option.replace("_", "-"), required=True, metavar="PATH", help=description
+        )
     return parser

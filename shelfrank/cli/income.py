@@ -57,7 +57,9 @@ def _add_network_options(parser: ArgumentParser, recipe: DeepRecipe) -> None:
     option("--layers", type=int, nargs="+", default=tower.hidden, help="units of the hidden layers")
     option("--dropout", type=float, default=tower.dropout, help="after each hidden layer")
     option("--loss", choices=list(LOSSES), default=tower.loss, help="what is minimised")
-    option("--metric", choices=METRICS, default=tower.metric, help="what is reported beside the loss")
+    option(
+        "--metric", choices=METRICS, default=tower.metric, help="what is reported beside the loss"
+    )
     option("--optimizer", choices=OPTIMIZERS, default=schedule.optimizer, help="the update rule")
     option("--learning-rate", type=float, default=schedule.learning_rate, help="of the optimizer")
     option("--batch-size", type=int, default=schedule.batch_size, help="rows per update")
@@ -65,7 +67,9 @@ def _add_network_options(parser: ArgumentParser, recipe: DeepRecipe) -> None:
 
 
 def _run_network(spark: SparkSession, args: Namespace, recipe: DeepRecipe) -> None:
-    tower = replace(recipe.tower, hidden=args.layers, dropout=args.dropout, loss=args.loss, metric=args.metric)
+    tower = replace(
+        recipe.tower, hidden=args.layers, dropout=args.dropout, loss=args.loss, metric=args.metric
+    )
     schedule = replace(
         recipe.schedule,
         epochs=args.epochs,

@@ -14,7 +14,9 @@ def register(commands: Commands) -> None:
     """Add this module's sub-command."""
     parser = add_command(commands, "query", query, data="the folder of Parquet tables")
     parser.add_argument("name", help="module and function, such as recall.swing_top_neighbours")
-    parser.add_argument("--output", metavar="PATH", help="write Parquet instead of showing some rows")
+    parser.add_argument(
+        "--output", metavar="PATH", help="write Parquet instead of showing some rows"
+    )
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -42,7 +42,9 @@ def register(commands: Commands) -> None:
         vectors="where the item vectors are written as Parquet",
         quarantine=QUARANTINE_HELP,
     )
-    vectors.add_argument("--approximate", action="store_true", help="search neighbours approximately")
+    vectors.add_argument(
+        "--approximate", action="store_true", help="search neighbours approximately"
+    )
 
     machine = add_command(
         commands,
@@ -55,8 +57,12 @@ def register(commands: Commands) -> None:
         quarantine=QUARANTINE_HELP,
     )
     defaults = FactorizationMachine()
-    machine.add_argument("--factors", type=int, default=defaults.n_factors, help="per user and item")
-    machine.add_argument("--epochs", type=int, default=defaults.schedule.epochs, help="passes over the data")
+    machine.add_argument(
+        "--factors", type=int, default=defaults.n_factors, help="per user and item"
+    )
+    machine.add_argument(
+        "--epochs", type=int, default=defaults.schedule.epochs, help="passes over the data"
+    )
 
     network = add_command(
         commands,
@@ -77,7 +83,9 @@ def split(spark: SparkSession, args: Namespace) -> None:
 
 def item2vec(spark: SparkSession, args: Namespace) -> None:
     """Learn item vectors from a ratings dump, recommend from them and evaluate."""
-    run = run_item2vec(read_lines(spark, args.ratings), args.quarantine, approximate=args.approximate)
+    run = run_item2vec(
+        read_lines(spark, args.ratings), args.quarantine, approximate=args.approximate
+    )
     run.vectors.write.parquet(args.vectors, mode="overwrite")
     run.recommendations.write.parquet(args.recommendations, mode="overwrite")
 
@@ -86,14 +94,18 @@ def factorization(spark: SparkSession, args: Namespace) -> None:
     """Train a factorization machine and predict the test ratings."""
     schedule = replace(FactorizationMachine().schedule, epochs=args.epochs)
     machine = FactorizationMachine(n_factors=args.factors, schedule=schedule)
-    run = run_factorization(read_train_and_heldout(spark, args.train, args.test), args.quarantine, machine)
+    run = run_factorization(
+        read_train_and_heldout(spark, args.train, args.test), args.quarantine, machine
+    )
     run.model.save(args.model)
     run.predictions.write.parquet(args.predictions, mode="overwrite")
 
 
 def autoencoder(spark: SparkSession, args: Namespace) -> None:
     """Train a rating autoencoder and predict the held-out ratings."""
-    architecture = Architecture(args.layers, args.activation, args.tied, args.dropout, not args.linear_output)
+    architecture = Architecture(
+        args.layers, args.activation, args.tied, args.dropout, not args.linear_output
+    )
     run = run_autoencoder(
         ratings_of_split_file(read_lines(spark, args.train)),
         ratings_of_split_file(read_lines(spark, args.heldout)),
@@ -106,12 +118,22 @@ def autoencoder(spark: SparkSession, args: Namespace) -> None:
 
 def _add_autoencoder_options(parser: ArgumentParser) -> None:
     shape, schedule, option = Architecture(), DEFAULT_SCHEDULE, parser.add_argument
-    option("--layers", type=int, nargs="+", default=shape.layers, help="encoder layers, down to the code")
-    option("--activation", choices=list(ACTIVATIONS), default=shape.activation, help="of every layer")
+    option(
+        "--layers",
+        type=int,
+        nargs="+",
+        default=shape.layers,
+        help="encoder layers, down to the code",
+    )
+    option(
+        "--activation", choices=list(ACTIVATIONS), default=shape.activation, help="of every layer"
+    )
     option("--linear-output", action="store_true", help="leave the activation off the last layer")
     option("--tied", action="store_true", help="let the decoder reuse the encoder's weights")
     option("--dropout", type=float, default=shape.dropout, help="on the code")
-    option("--learning-rate", type=float, default=schedule.learning_rate, help="of SGD with momentum")
+    option(
+        "--learning-rate", type=float, default=schedule.learning_rate, help="of SGD with momentum"
+    )
     option("--epochs", type=int, default=schedule.epochs, help="passes over the data")
     option("--refeed-steps", type=int, default=0, help="extra updates on the model's own output")
     option("--refeed-noise", type=float, default=0.5, help="dropout on the re-fed output")

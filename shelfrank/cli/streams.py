@@ -13,7 +13,10 @@ from shelfrank.streaming import baskets, clicks, ratings
 
 def register(commands: Commands) -> None:
     """Add this module's sub-commands."""
-    model = {"category_index": "the published category index", "coefficients": "its logistic weights"}
+    model = {
+        "category_index": "the published category index",
+        "coefficients": "its logistic weights",
+    }
     streams = (
         ("stream-ingest", ingest, {"quarantine": QUARANTINE_HELP}),
         ("stream-counters", counters, {}),
@@ -31,12 +34,15 @@ def register(commands: Commands) -> None:
             progress="the stream's checkpoint; reuse it to resume",
             **extra_paths,
         )
-        parser.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+        parser.add_argument(
+            "--interval", help="such as '1 minute'; without it, stop when caught up"
+        )
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate, de-duplicate and store click-log shards as they arrive."""
-    table, quarantine = clicks.impression_table(args.table), clicks.quarantine_table(args.quarantine)
+    table = clicks.impression_table(args.table)
+    quarantine = clicks.quarantine_table(args.quarantine)
     lines = stream_lines(spark, args.arrivals)
     clicks.ingest_shards(lines, table, quarantine, args.progress, args.interval).awaitTermination()
 

@@ -31,4 +31,5 @@ def predict_item_means(train: DataFrame, requests: DataFrame) -> DataFrame:
     sums = materialize(per_item.agg(F.sum("rating").alias("_sum"), F.count("*").alias("_count")))
     [(overall,)] = sums.frame.selectExpr("nvl(sum(_sum) / sum(_count), 0)").collect()
     prediction = F.coalesce(F.expr("_sum / _count"), F.lit(overall))
-    return lookup(requests, sums, ["item_id"]).withColumn("prediction", prediction).drop("_sum", "_count")
+    with_sums = lookup(requests, sums, ["item_id"])
+    return with_sums.select(*requests.columns, prediction.alias("prediction"))

@@ -72,7 +72,7 @@ def binned_one_hot(complete: DataFrame) -> tuple[DataFrame, int]:
 
 
 def wide_one_hot(tidy: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``positions``: one-hot categorical fields, age group and crosses. Also gives the width."""
+    """Add ``positions``: one-hot fields, age group and crosses. Also gives the width."""
     crossed = with_crosses(tidy)
     vocabulary = Vocabulary.fit_sorted(crossed, [*CATEGORICAL, *CROSSES])
 
@@ -118,7 +118,7 @@ class DeepEncoder:
         return [*self.vocabulary.blocks(), *(f"{column}_z" for column in self.scaler.scales)]
 
     def transform(self, tidy: DataFrame) -> DataFrame:
-        """Add ``<field>_idx`` and ``<column>_z``. Unseen categories share the index after the last."""
+        """Add ``<field>_idx`` and ``<column>_z``. Unseen values get the next free index."""
         indices = {
             column: F.expr(f"int(coalesce({sql.name(column)}, {size}))")
             for column, size in self.vocabulary.blocks().items()

@@ -14,7 +14,7 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def list_offsets(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Where each row starts in :func:`flat_values`, followed by the total length."""
-    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

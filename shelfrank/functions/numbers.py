@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept padding, "Infinity", "1d" and hexadecimal, which deliveries must not use.
+# Spark's casts also accept padding, "Infinity", "1d" and hexadecimal, which are malformed here.
 INTEGER_PATTERN = r"[+-]?+[0-9]++"
 NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 

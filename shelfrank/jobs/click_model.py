@@ -68,7 +68,9 @@ def train_click_model(
     """
     spark, categories = lines.sparkSession, category_index(codes)
     valid = parse_click_lines(lines).stored().quarantine(quarantine)
-    usable = attach_categories(valid, categories).select("line_no", "label", "numbers", *CATEGORY_FIELDS)
+    usable = attach_categories(valid, categories).select(
+        "line_no", "label", "numbers", *CATEGORY_FIELDS
+    )
     marked = usable.withColumn("in_sample", in_sample(balancing_rates(usable, positive_rate)))
     sample = tree_examples(marked.where("in_sample"), F.col("numbers"), CATEGORY_FIELDS)
     negatives, positives = class_sizes(sample)

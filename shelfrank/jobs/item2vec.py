@@ -21,7 +21,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Item2VecRun:
-    """(user_id, rank, item_id, score, hit) ``recommendations``, item ``vectors`` and ``metrics``."""
+    """``recommendations`` holds (user_id, rank, item_id, score, hit)."""
 
     recommendations: DataFrame
     vectors: DataFrame

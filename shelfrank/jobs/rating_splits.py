@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 from shelfrank.features.ratings import fit_id_maps, with_dense_ids
 from shelfrank.functions.times import from_epoch
 from shelfrank.jobs.reporting import report
-from shelfrank.operators.interactions import interaction_stats, temporal_split, with_validation_split
+from shelfrank.operators.interactions import (
+    interaction_stats,
+    temporal_split,
+    with_validation_split,
+)
 from shelfrank.operators.rows import union_all
 from shelfrank.session import run_together
 from shelfrank.sources.ratings import DUMP, SPLITS, parse_rating_lines, write_rating_splits
@@ -41,6 +45,8 @@ def split_ratings(lines: DataFrame, prefix: str, quarantine: str) -> RatingSplit
         "first_date": F.to_date(from_epoch("min_epoch_s")),
         "last_date": F.to_date(from_epoch("max_epoch_s")),
     }
-    statistics = report(logger, "ratings", counts.withColumns(dates).drop("min_epoch_s", "max_epoch_s"))
+    statistics = report(
+        logger, "ratings", counts.withColumns(dates).drop("min_epoch_s", "max_epoch_s")
+    )
     columns = ["line_no", "user_idx", "item_idx", "rating", "is_train", "split"]
     return RatingSplits(rows.select(columns), statistics)

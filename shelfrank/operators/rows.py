@@ -45,7 +45,9 @@ def with_every_group(df: DataFrame, column: str, values: Sequence[str]) -> DataF
     return df.unionByName(df.sparkSession.sql(f"SELECT {every_value}"), allowMissingColumns=True)
 
 
-def with_mapped(df: DataFrame, key: str, numbers: Mapping[float, float | None], name: str) -> DataFrame:
+def with_mapped(
+    df: DataFrame, key: str, numbers: Mapping[float, float | None], name: str
+) -> DataFrame:
     """Add the number that belongs to each row's numeric ``key``, from a handful of known ones."""
     entries = ", ".join(f"{sql.double(k)}, {sql.double(number)}" for k, number in numbers.items())
     table = f"CAST(map({entries}) AS map<double, double>)"

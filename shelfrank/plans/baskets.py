@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.baskets import PER_ORDER, RULES, WEEKLY, Mining, publish_affinities, publish_rules
+from shelfrank.jobs.baskets import (
+    PER_ORDER,
+    RULES,
+    WEEKLY,
+    Mining,
+    publish_affinities,
+    publish_rules,
+)
 from shelfrank.recall.rules import category_affinities, recommend_categories
 from shelfrank.sources.exports import read_affinities, read_rules
 from shelfrank.sources.tables import read_table

@@ -2,13 +2,15 @@
 
 from shelfrank.plans.common_sql import recommendations
 
+_DATE = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?"
+
 
 def parsed_baskets(table: str) -> str:
     """The table ``parsed``: basket rows with ``created_at`` and sorted ``categories``."""
-    return rf"""
+    return f"""
     parsed AS (
         SELECT *,
-               CASE WHEN regexp_full_match(create_date, '\d{{4}}-\d\d-\d\d( ([01]\d|2[0-3]):\d\d:\d\d)?')
+               CASE WHEN regexp_full_match(create_date, '{_DATE}')
                     THEN try_cast(create_date AS TIMESTAMP) END AS created_at,
                list_sort(list_distinct(list_filter(
                    string_split(coalesce(category_list, ''), ','), lambda piece: piece != ''
@@ -31,7 +33,8 @@ def _mined(table: str, max_categories: int, newest: str = "") -> str:
         SELECT a.items AS antecedent, consequent, whole.n_baskets / a.n_baskets AS confidence,
                confidence * n / c.n_baskets AS lift, whole.n_baskets / n AS support
         FROM total, (
-            SELECT n_baskets, consequent, list_filter(items, lambda item: item != consequent) AS rest
+            SELECT n_baskets, consequent, list_filter(items, lambda item: item != consequent)
+                AS rest
             FROM (SELECT *, unnest(items) AS consequent FROM itemsets)
         ) whole
         JOIN itemsets a ON a.items = rest JOIN itemsets c ON c.items = [consequent]
@@ -61,7 +64,8 @@ ORDER_AFFINITIES = f"WITH {_mined('order_baskets', 9)} FROM affinities"
 
 CATEGORY_RECOMMENDATIONS = f"""
 WITH {_mined("order_baskets", 9)},
-bought AS (SELECT DISTINCT user_id, unnest(categories) AS item_id FROM parsed WHERE user_id IS NOT NULL),
+bought AS (SELECT DISTINCT user_id, unnest(categories) AS item_id FROM parsed
+    WHERE user_id IS NOT NULL),
 scores AS (SELECT category AS item_id, target AS neighbour_id, score FROM affinities),
 {recommendations("bought", "scores", 9)}
 SELECT user_id, rank, item_id AS category, score FROM recommended"""

@@ -28,7 +28,8 @@ tidy AS (
 _COMPLETE = f"""{TIDY},
 complete AS (
     SELECT *, (income_bracket IN ('>50K', '>50K.'))::INT AS label FROM trimmed
-    WHERE {each("{x} != '?'", TEXT_COLUMNS, " AND ")} AND {each("{x} IS NOT NULL", _NUMBERS, " AND ")}
+    WHERE {each("{x} != '?'", TEXT_COLUMNS, " AND ")}
+        AND {each("{x} IS NOT NULL", _NUMBERS, " AND ")}
 )"""
 
 _LOW, _SPAN = "min({x}::DOUBLE) OVER ()", "(max({x}::DOUBLE) OVER () - min({x}::DOUBLE) OVER ())"
@@ -40,7 +41,9 @@ _TEXT_BLOCK = ("dense_rank() OVER (ORDER BY {x}) - 1", "count(DISTINCT {x}) OVER
 
 
 def _one_hot(table: str, groups: Sequence[tuple[Sequence[str], tuple[str, str]]]) -> str:
-    blocks = [(slot.format(x=x), size.format(x=x)) for columns, (slot, size) in groups for x in columns]
+    blocks = [
+        (slot.format(x=x), size.format(x=x)) for columns, (slot, size) in groups for x in columns
+    ]
     return f"""
     SELECT line_no, is_train, label,
            list_filter(
@@ -48,7 +51,8 @@ def _one_hot(table: str, groups: Sequence[tuple[Sequence[str], tuple[str, str]]]
                lambda place: place IS NOT NULL
            )::INT[] AS positions,
            list_sum(sizes)::INT AS width
-    FROM (SELECT *, [{each("{x[0]}", blocks)}] AS slots, [{each("{x[1]}", blocks)}] AS sizes FROM {table})"""
+    FROM (SELECT *, [{each("{x[0]}", blocks)}] AS slots, [{each("{x[1]}", blocks)}] AS sizes
+        FROM {table})"""
 
 
 def _deep_encoding(fitted_on: str, applied_to: str, columns: str) -> str:
@@ -65,6 +69,7 @@ def _deep_encoding(fitted_on: str, applied_to: str, columns: str) -> str:
     FROM moments, tidy {each(first_seen, CATEGORICAL, " ")} WHERE {applied_to}"""
 
 
+_IS_READABLE = f"(texts.{{x}} IS NULL OR {integer('texts.{x}', 'INT')} IS NOT NULL)"
 PARSED_CENSUS_LINES = f"""
 WITH texts AS (
     SELECT line_no, NOT ends_with(file_name, '.test') AS is_train,
@@ -73,7 +78,7 @@ WITH texts AS (
     WHERE len(f) = 15 AND NOT starts_with(line, '|')
 )
 SELECT * REPLACE ({each(integer("{x}", "INT") + " AS {x}", _NUMBERS)}) FROM texts
-WHERE {each(f"(texts.{{x}} IS NULL OR {integer('texts.{x}', 'INT')} IS NOT NULL)", _NUMBERS, " AND ")}"""
+WHERE {each(_IS_READABLE, _NUMBERS, " AND ")}"""
 
 COMPLETE_ROWS = f"WITH {_COMPLETE} SELECT * EXCLUDE (fnlwgt, income_bracket) FROM complete"
 

@@ -122,7 +122,9 @@ def one_hot_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The positions of product, shopper and categories in one sparse feature space."""
     ids = impression_log(spark, sf_dir).select("line_no", *ID_FIELDS)
     vocabulary = Vocabulary.fit_sorted(ids, ID_FIELDS)
-    positions = (f"{field}_idx + {start} AS {field}_pos" for field, start in vocabulary.offsets.items())
+    positions = (
+        f"{field}_idx + {start} AS {field}_pos" for field, start in vocabulary.offsets.items()
+    )
     return vocabulary.encode(ids).selectExpr("line_no", *positions, f"{vocabulary.width}L AS width")
 
 

@@ -17,9 +17,9 @@ dictionary AS (
 
 KNOWN_IMPRESSIONS = f"""{DICTIONARY},
 known AS (
-    SELECT log.*, {each("{x}_index.idx AS {x}_idx", CATEGORY_FIELDS)}
+    SELECT log.*, {each("d{i}.idx AS {x}_idx", CATEGORY_FIELDS)}
     FROM impression_log log
-    {each("JOIN dictionary {x}_index ON {x}_index.field = '{x}' AND {x}_index.code = {x}", CATEGORY_FIELDS, " ")}
+    {each("JOIN dictionary d{i} ON d{i}.field = '{x}' AND d{i}.code = {x}", CATEGORY_FIELDS, " ")}
 )"""
 
 JUDGED_LINES = f"""
@@ -37,14 +37,17 @@ judged AS (
 
 ID_POSITIONS = f"""
 ids AS (
-    {each("SELECT DISTINCT {i} AS field, {x}::VARCHAR AS id FROM impression_log", ID_FIELDS, " UNION ALL ")}
+    SELECT DISTINCT unnest(range(5)) AS field, unnest([{each("{x}::VARCHAR", ID_FIELDS)}]) AS id
+    FROM impression_log
 ),
 space AS (
-    SELECT *, row_number() OVER (ORDER BY field, if(field = 0, try_cast(id AS BIGINT), 0), id) - 1 AS place
+    SELECT *, row_number() OVER (ORDER BY field, if(field = 0, try_cast(id AS BIGINT), 0), id) - 1
+        AS place
     FROM ids WHERE id IS NOT NULL
 ),
 positioned AS (
-    SELECT line_no, {each("s{i}.place AS {x}_pos", ID_FIELDS)}, (SELECT count(*) FROM space) AS width
+    SELECT line_no, {each("s{i}.place AS {x}_pos", ID_FIELDS)}, (SELECT count(*)
+        FROM space) AS width
     FROM impression_log
     {each("LEFT JOIN space s{i} ON s{i}.field = {i} AND s{i}.id = {x}::VARCHAR", ID_FIELDS, " ")}
 )"""
@@ -58,12 +61,12 @@ scores AS (
 ),
 score_columns AS (SELECT unnest(['ctr_1d', 'ctr_7d']) AS score_column)"""
 
+_IS_LISTED = "f[3 + {i}] IN (SELECT code FROM dictionary WHERE field = '{x}')"
 SHARD_AUDIT = f"""
 WITH {DICTIONARY}, {JUDGED_LINES}
 SELECT file_name,
-       if(form != 'ok' OR (
-           {each("f[3 + {i}] IN (SELECT code FROM dictionary WHERE field = '{x}')", CATEGORY_FIELDS, " AND ")}
-       ), form, 'unknown_category') AS verdict,
+       if(form != 'ok' OR ({each(_IS_LISTED, CATEGORY_FIELDS, " AND ")}), form, 'unknown_category')
+           AS verdict,
        count(*) AS n_lines, min(line_no) AS first_line_no
 FROM judged GROUP BY 1, 2"""
 
@@ -104,6 +107,7 @@ CATEGORY_INDICES = f"""
 WITH {KNOWN_IMPRESSIONS}
 SELECT line_no, pid, label, catid1_idx, catid2_idx, catid3_idx FROM known"""
 
+_REPLACED = "if(s{i} > 0 AND abs({x} - m{i}) > 3 * s{i}, sign({x}) * q{i}, {x}) AS {x}"
 OUTLIERS_REPLACED = f"""
 WITH finite AS (
     SELECT line_no, {each("if(isfinite({x}), {x}, NULL) AS {x}", OUTLIER_PRONE)} FROM impression_log
@@ -112,9 +116,7 @@ fitted AS (
     SELECT {each("avg({x}) AS m{i}, stddev_samp({x}) AS s{i}, median({x}) AS q{i}", OUTLIER_PRONE)}
     FROM finite
 )
-SELECT line_no,
-       {each("if(s{i} > 0 AND abs({x} - m{i}) > 3 * s{i}, sign({x}) * q{i}, {x}) AS {x}", OUTLIER_PRONE)}
-FROM finite, fitted"""
+SELECT line_no, {each(_REPLACED, OUTLIER_PRONE)} FROM finite, fitted"""
 
 _DECAY = "exp(-floor((epoch_us(TIMESTAMP '2024-03-29') - epoch_us({x})) / 86400e6) / 30) AS {x}_ts"
 RECENCY_DECAY = f"SELECT line_no, {each(_DECAY, LAST_ACTIONS)} FROM impression_log"
@@ -126,7 +128,8 @@ WITH {KNOWN_IMPRESSIONS},
 sizes AS (SELECT {each("count(*) FILTER (field = '{x}') AS n{i}", CATEGORY_FIELDS)} FROM dictionary)
 SELECT line_no, label, (106 + n0 + n1 + n2)::INT AS width,
        (list_filter(range(106), lambda i: numbers[i + 1] != 0)
-        || [106 + catid1_idx, 106 + n0 + catid2_idx, 106 + n0 + n1 + catid3_idx])::INT[] AS positions,
+        || [106 + catid1_idx, 106 + n0 + catid2_idx, 106 + n0 + n1 + catid3_idx])::INT[]
+            AS positions,
        list_filter(numbers, lambda x: x != 0) || [1, 1, 1] AS amounts
 FROM (SELECT *, {_NUMBERS_OR_ZERO} AS numbers FROM known), sizes"""
 

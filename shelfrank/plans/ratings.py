@@ -50,7 +50,9 @@ def rating_split_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rating_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings, users, items and time range of the log and of both sides of its temporal split."""
     log = rating_log(spark, sf_dir)
-    sides = interactions.temporal_split(log).selectExpr("*", "if(is_train, 'train', 'heldout') AS scope")
+    sides = interactions.temporal_split(log).selectExpr(
+        "*", "if(is_train, 'train', 'heldout') AS scope"
+    )
     scoped = union_all([log.withColumn("scope", F.lit("all")), sides.drop("is_train")])
     return interactions.interaction_stats(scoped, ["all", "train", "heldout"])
 
@@ -114,14 +116,16 @@ def masked_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fm_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """User and item indicators of all fold lines, in the space that the training lines fix."""
-    rows = checkpoint(parse_rating_lines(fold_lines(spark, sf_dir), FOLD).rows.where(interactions.is_rated()))
+    valid = parse_rating_lines(fold_lines(spark, sf_dir), FOLD).rows
+    rows = checkpoint(valid.where(interactions.is_rated()))
     encoded = encoding.with_indicator_positions(rows, encoding.fit_id_maps(rows.where("is_train")))
     return encoded.select("line_no", "is_train", "rating", "user_pos", "item_pos", "width")
 
 
 def fm_rating_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The test ratings predicted by a factorization machine fitted on the training file."""
-    return run_factorization(fold_lines(spark, sf_dir), scratch_path(spark, "quarantine")).predictions
+    run = run_factorization(fold_lines(spark, sf_dir), scratch_path(spark, "quarantine"))
+    return run.predictions
 
 
 def autoencoder_rating_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,7 +135,9 @@ def autoencoder_rating_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def autoencoder_refeeding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Like :func:`autoencoder_rating_job`, with one dense re-feeding step after each update."""
-    return _autoencoder_predictions(spark, sf_dir, AutoencoderLearner(Architecture(), refeed_steps=1))
+    return _autoencoder_predictions(
+        spark, sf_dir, AutoencoderLearner(Architecture(), refeed_steps=1)
+    )
 
 
 def autoencoder_top_items(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,6 +152,9 @@ def _split_latest_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return interactions.temporal_split(latest)
 
 
-def _autoencoder_predictions(spark: SparkSession, sf_dir: str, learner: AutoencoderLearner) -> DataFrame:
+def _autoencoder_predictions(
+    spark: SparkSession, sf_dir: str, learner: AutoencoderLearner
+) -> DataFrame:
     split, path = _split_latest_ratings(spark, sf_dir), scratch_path(spark, "autoencoder")
-    return run_autoencoder(split.where("is_train"), split.where("NOT is_train"), path, learner).predictions
+    run = run_autoencoder(split.where("is_train"), split.where("NOT is_train"), path, learner)
+    return run.predictions

@@ -5,12 +5,14 @@ from shelfrank.plans.common_sql import integer, number
 LATEST = """
 latest AS (
     FROM ratings WHERE isfinite(rating) AND rating != 0
-    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, line_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id
+        ORDER BY epoch_s DESC, line_no DESC) = 1
 )"""
 
 LAST_FIVE = """
 marked AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY epoch_s DESC, line_no DESC) <= 5 AS is_test
+    SELECT *,
+        row_number() OVER (PARTITION BY user_id ORDER BY epoch_s DESC, line_no DESC) <= 5 AS is_test
     FROM ratings
 ),
 train AS (FROM marked WHERE NOT is_test),
@@ -18,7 +20,8 @@ test AS (FROM marked WHERE is_test)"""
 
 _FIRSTS = """
 firsts AS (
-    FROM ratings QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, line_no) = 1
+    FROM ratings
+        QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, line_no) = 1
 )"""
 
 _PARSED = f"""
@@ -84,7 +87,8 @@ FROM (SELECT unnest(['all', 'train', 'heldout']) AS scope) LEFT JOIN scoped USIN
 GROUP BY scope"""
 
 SORTED_LOG = """
-SELECT line_no, row_number() OVER (ORDER BY user_id, epoch_s, line_no) AS position, user_id, item_id,
+SELECT line_no,
+    row_number() OVER (ORDER BY user_id, epoch_s, line_no) AS position, user_id, item_id,
        rated_at, rated_at::DATE AS rated_date, month(rated_at)::INT AS rated_month,
        day(rated_at)::INT AS rated_day, hour(rated_at)::INT AS rated_hour,
        minute(rated_at)::INT AS rated_minute, second(rated_at)::INT AS rated_second
@@ -95,7 +99,8 @@ FROM (
 )"""
 
 LEAVE_LAST_FIVE = f"""
-WITH {LAST_FIVE} SELECT line_no, user_id, item_id, if(is_test, 'test', 'train') AS split FROM marked"""
+WITH {LAST_FIVE} SELECT line_no, user_id, item_id, if(is_test, 'test', 'train') AS split
+    FROM marked"""
 
 TEMPORAL_SPLIT = f"WITH {_by_time('ratings')} SELECT line_no, user_id, item_id, is_train FROM split"
 
@@ -108,7 +113,8 @@ FROM firsts GROUP BY user_id"""
 ITEM_TRANSITIONS = f"""
 WITH {_FIRSTS}
 SELECT src, item_id AS dst, count(*) AS weight
-FROM (SELECT *, lag(item_id) OVER (PARTITION BY user_id ORDER BY epoch_s, line_no) AS src FROM firsts)
+FROM (SELECT *, lag(item_id) OVER (PARTITION BY user_id ORDER BY epoch_s, line_no) AS src
+    FROM firsts)
 WHERE src IS NOT NULL GROUP BY 1, 2"""
 
 ITEM_POPULARITY = f"""

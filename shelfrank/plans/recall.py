@@ -89,7 +89,8 @@ def item2vec_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item2vec_recommend_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five unseen items per user from vectors learned on the dumps, marked if held out."""
-    return run_item2vec(dump_lines(spark, sf_dir), scratch_path(spark, "quarantine")).recommendations
+    run = run_item2vec(dump_lines(spark, sf_dir), scratch_path(spark, "quarantine"))
+    return run.recommendations
 
 
 def transition_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

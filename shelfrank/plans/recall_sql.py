@@ -33,7 +33,8 @@ hits AS (
 
 _COMPLETE = """
 complete AS (
-    FROM item_vectors WHERE len(vector) = 64 AND len(list_filter(vector, lambda x: isfinite(x))) = 64
+    FROM item_vectors
+        WHERE len(vector) = 64 AND len(list_filter(vector, lambda x: isfinite(x))) = 64
 )"""
 
 _COSINES = f"""{_COMPLETE},
@@ -48,7 +49,8 @@ seen AS (SELECT DISTINCT user_id, item_id FROM ratings),
 SWING_SIMILARITY = f"""
 WITH {_swing("ratings")} SELECT item_id, neighbour_id AS other_item_id, score FROM swing"""
 
-SWING_NEIGHBOURS = f"WITH {_swing('ratings')} SELECT item_id, rank, neighbour_id, score FROM neighbours"
+SWING_NEIGHBOURS = f"""
+WITH {_swing("ratings")} SELECT item_id, rank, neighbour_id, score FROM neighbours"""
 
 USER_OVERLAP = f"""
 WITH {_swing("ratings")}
@@ -59,32 +61,41 @@ SWING_RECOMMENDATIONS = f"WITH {_SWING_HITS} FROM hits"
 
 SWING_EVALUATION = f"""
 WITH {_SWING_HITS},
-popularity AS (SELECT item_id, count(*) AS n FROM held GROUP BY item_id)
-SELECT (SELECT count(DISTINCT user_id) FROM ratings) AS n_users,
-       count(*) AS n_recommendations, count(*) FILTER (hit) AS n_hits,
-       round_even(count(*) FILTER (hit) / nullif((SELECT 5 * count(DISTINCT user_id) FROM ratings), 0), 2)
-           AS "precision",
-       round_even(count(*) FILTER (hit) / nullif((SELECT count(DISTINCT (user_id, item_id)) FROM test), 0), 2)
-           AS recall,
-       round_even(count(DISTINCT item_id) / nullif((SELECT count(*) FROM popularity), 0), 2) AS coverage,
-       round_even(avg(ln(1 + n)), 2) AS popularity
-FROM hits JOIN popularity USING (item_id)"""
-
-NEAREST_ITEMS = f"WITH {_COSINES} SELECT item_id, rank, neighbour_id, score AS cosine FROM neighbours"
+popularity AS (SELECT item_id, count(*) AS n FROM held GROUP BY item_id),
+listed AS (
+    SELECT count(*) AS n_recommendations, count(*) FILTER (hit) AS n_hits,
+           count(DISTINCT item_id) AS n_items, avg(ln(1 + n)) AS fame
+    FROM hits JOIN popularity USING (item_id)
+),
+tested AS (
+    SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT (user_id, item_id)) AS n_pairs
+    FROM test
+)
+SELECT n_users, n_recommendations, n_hits,
+       round_even(n_hits / nullif(5 * n_users, 0), 2) AS "precision",
+       round_even(n_hits / nullif(n_pairs, 0), 2) AS recall,
+       round_even(n_items / nullif((SELECT count(*) FROM popularity), 0), 2) AS coverage,
+       round_even(fame, 2) AS popularity
+FROM listed, tested"""
+
+NEAREST_ITEMS = f"""
+WITH {_COSINES} SELECT item_id, rank, neighbour_id, score AS cosine FROM neighbours"""
 
 VECTOR_RECOMMENDATIONS = f"WITH {_COSINES} FROM recommended"
 
 EDGE_EMBEDDINGS = f"""
 WITH {_COMPLETE}
 SELECT src, dst,
-       coalesce(a.vector, repeat([0::FLOAT], 64)) || coalesce(b.vector, repeat([0::FLOAT], 64)) AS features,
+       coalesce(a.vector, repeat([0::FLOAT], 64)) || coalesce(b.vector, repeat([0::FLOAT], 64))
+           AS features,
        (a.vector IS NOT NULL)::INT + (b.vector IS NOT NULL)::INT AS n_found
 FROM (SELECT DISTINCT src, dst FROM item_edges)
 LEFT JOIN complete a ON a.item_id = src LEFT JOIN complete b ON b.item_id = dst"""
 
 TRANSITION_PROBABILITIES = """
 SELECT *, weight / sum(weight) OVER (PARTITION BY src) AS probability,
-       sum(weight) OVER (PARTITION BY src ORDER BY dst) / sum(weight) OVER (PARTITION BY src) AS cumulative
+       sum(weight) OVER (PARTITION BY src ORDER BY dst) / sum(weight) OVER (PARTITION BY src)
+           AS cumulative
 FROM (
     SELECT src, dst, sum(weight) AS weight FROM item_edges
     WHERE isfinite(item_edges.weight) AND item_edges.weight > 0 GROUP BY src, dst

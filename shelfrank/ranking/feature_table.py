@@ -38,7 +38,7 @@ class FeatureTable:
     def attach(
         self, df: DataFrame, fields: Sequence[str], embedded: Sequence[str] = (), size: int = 0
     ) -> DataFrame:
-        """Add ``linear``, summed over ``fields``, and the ``embeddings`` of ``embedded``, end to end.
+        """Add ``linear``, summed over ``fields``, and the joined ``embeddings`` of some.
 
         A value that is null, or that the model never saw, contributes zeros.
         """
@@ -80,7 +80,7 @@ class FeatureIds:
         return cls(checkpoint(names.selectExpr("*", "xxhash64(name) AS feature")))
 
     def initial_table(self, size: int, bound: float, seed: int) -> DataFrame:
-        """(feature, weights): a linear weight of 0, then a random embedding if it will be trained."""
+        """(feature, weights): a linear weight of 0, then an embedding, random if trained."""
         zeros = F.expr(f"array_repeat(0F, {size})")
         embedding = F.when(F.col("is_trained"), random_vector(size, bound, seed, "feature"))
         weights = F.array_prepend(embedding.otherwise(zeros), F.expr("0F"))
@@ -90,7 +90,9 @@ class FeatureIds:
         """Give trained (feature, weights) rows their names back."""
         named = self.names.where("is_trained AND name IS NOT NULL").join(table, "feature")
         embedding = "CAST(slice(weights, 2, size(weights)) AS array<double>) AS embedding"
-        return FeatureTable(checkpoint(named.selectExpr("name", "double(weights[0]) AS linear", embedding)))
+        return FeatureTable(
+            checkpoint(named.selectExpr("name", "double(weights[0]) AS linear", embedding))
+        )
 
 
 def _name(field: str) -> str:

@@ -43,7 +43,8 @@ def newest_baskets(baskets: DataFrame, limit: int) -> DataFrame:
             cutoff = F.expr(f"DATE '{last_day.isoformat()}'")
             order = [F.desc_nulls_last("created_at"), "category_list"]
             ranked = with_position(baskets.where(day == cutoff), order, "_place")
-            return baskets.where(day > cutoff).union(ranked.where(f"_place < {room}").drop("_place"))
+            fitting = ranked.where(f"_place < {room}").drop("_place")
+            return baskets.where(day > cutoff).union(fitting)
         room -= n_baskets
     return baskets
 
@@ -88,7 +89,11 @@ class FrequentSets:
             itemsets.where("contains(itemset, ',')")
             .selectExpr("split(itemset, ',') AS items", "n_baskets AS together")
             .selectExpr("*", "explode(items) AS consequent")
-            .selectExpr("array_join(array_remove(items, consequent), ',') AS itemset", "consequent", "together")
+            .selectExpr(
+                "array_join(array_remove(items, consequent), ',') AS itemset",
+                "consequent",
+                "together",
+            )
         )
         confident = (
             candidates.join(itemsets.hint("shuffle_hash"), "itemset")
@@ -107,7 +112,9 @@ class FrequentSets:
 
 def category_affinities(rules: DataFrame) -> DataFrame:
     """(category, target, score): the mean confidence of the rules from a category to a target."""
-    triggers = rules.selectExpr("explode(antecedent) AS category", "consequent AS target", "confidence")
+    triggers = rules.selectExpr(
+        "explode(antecedent) AS category", "consequent AS target", "confidence"
+    )
     return triggers.groupBy("category", "target").agg(F.avg("confidence").alias("score"))
 
 
@@ -126,7 +133,9 @@ def _count_subsets(distinct: DataFrame, largest: int) -> DataFrame:
         "*", "explode(sequence(1, shiftleft(1, size(categories)) - 1)) AS mask"
     )
     members = ", ".join(f"if((mask & {1 << i}) > 0, categories[{i}], NULL)" for i in range(largest))
-    subsets = masks.where("size(categories) > 0").groupBy(F.expr(f"concat_ws(',', {members}) AS itemset"))
+    subsets = masks.where("size(categories) > 0").groupBy(
+        F.expr(f"concat_ws(',', {members}) AS itemset")
+    )
     return subsets.agg(F.sum("count").alias("n_baskets"))
 
 
@@ -135,4 +144,6 @@ def _grow_patterns(baskets: DataFrame, support: float) -> DataFrame:
         itemsCol="categories", minSupport=support, numPartitions=shuffle_width(baskets.sparkSession)
     )
     found = miner.fit(baskets).freqItemsets
-    return found.select(join_itemset("items", ",").alias("itemset"), F.col("freq").alias("n_baskets"))
+    return found.select(
+        join_itemset("items", ",").alias("itemset"), F.col("freq").alias("n_baskets")
+    )

@@ -52,7 +52,9 @@ class Swing:
         if len(holdings.popular) >= 2:
             terms = terms.union(self._profile_pair_terms(holdings))
         scores = terms.groupBy("low", "high").agg(F.sum("term").alias("score"))
-        return scores.selectExpr("stack(2, low, high, high, low) AS (item_id, other_item_id)", "score")
+        return scores.selectExpr(
+            "stack(2, low, high, high, low) AS (item_id, other_item_id)", "score"
+        )
 
     def neighbours(self, log: DataFrame, k: int = 5) -> DataFrame:
         """Each item's ``k`` most similar items as (item_id, rank, neighbour_id, score)."""
@@ -76,7 +78,9 @@ class Swing:
         crowded = held.groupBy("item_id").count().where(f"count > {self.max_paired_users}")
         top = crowded.orderBy(F.desc("count"), "item_id").limit(MAX_POPULAR_ITEMS).collect()
         popular = sorted(row.item_id for row in top)
-        bit = " + ".join(["0", *(f"if(item_id = {i}L, {1 << n}, 0)" for n, i in enumerate(popular))])
+        bit = " + ".join(
+            ["0", *(f"if(item_id = {i}L, {1 << n}, 0)" for n, i in enumerate(popular))]
+        )
         marked = held.selectExpr("*", f"{bit} AS bit")
         weight = f"pow(n_items + {sql.double(self.size_offset)}, -{sql.double(self.size_exponent)})"
         users = (

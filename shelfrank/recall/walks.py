@@ -152,7 +152,9 @@ class _Graph:
         edges = stored.frame
         ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
         nodes = materialize(
-            ends.groupBy("node").agg(F.expr("count(weight) AS degree"), F.expr("sum(weight) AS total"))
+            ends.groupBy("node").agg(
+                F.expr("count(weight) AS degree"), F.expr("sum(weight) AS total")
+            )
         )
         sources = nodes.view(nodes.frame.toDF("src", "degree", "total"))
         targets = nodes.view(nodes.frame.selectExpr("node AS dst", "degree AS dst_degree"))
@@ -161,7 +163,9 @@ class _Graph:
         intervals = with_running_totals(
             checkpoint(shares.selectExpr("*", units)), ["src"], ["dst"], ["units"]
         ).selectExpr(
-            "*", "(running_units - units) / total_units AS low", "running_units / total_units AS high"
+            "*",
+            "(running_units - units) / total_units AS low",
+            "running_units / total_units AS high",
         )
         slot = "explode(sequence(floor(low * degree), floor(high * degree))) AS slot"
         slots = materialize(intervals.selectExpr("src", slot, "low", "high", "dst", "dst_degree"))

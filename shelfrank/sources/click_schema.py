@@ -34,12 +34,13 @@ SHOPPER_MEASURES = """
 
 SHOPPER_NUMBERS = ["lifecycle_label", *LAST_ACTIONS, *SHOPPER_MEASURES]
 SHARD_NUMBERS = [*PRODUCT_MEASURES, *SHOPPER_NUMBERS]
-SHARD_FIELDS = [
-    "log_date",
-    "pid",
-    *CATEGORY_FIELDS,
-    *PRODUCT_MEASURES,
-    "cid",
-    *SHOPPER_NUMBERS,
-    "label",
-]
+SHARD_TYPES = {
+    "log_date": "string",
+    "pid": "bigint",
+    **dict.fromkeys(CATEGORY_FIELDS, "string"),
+    **dict.fromkeys(PRODUCT_MEASURES, "double"),
+    "cid": "string",
+    **dict.fromkeys(SHOPPER_NUMBERS, "double"),
+    "label": "int",
+}
+SHARD_FIELDS = list(SHARD_TYPES)

@@ -49,7 +49,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
     splits = sorted(sizes.collect())
     first_numbers = accumulate((row.n_lines for row in splits), initial=1)
-    shifts = [(row.split, n - row.first_row_id) for row, n in zip(splits, first_numbers, strict=False)]
+    shifts = [
+        (row.split, n - row.first_row_id) for row, n in zip(splits, first_numbers, strict=False)
+    ]
     table = local_frame(spark, shifts, "split bigint, shift bigint")
     numbered = lookup(raw, Measured(table, len(shifts), len(shifts) * _SPLIT_ROW_BYTES), ["split"])
     return numbered.selectExpr("row_id + shift AS line_no", _file_name("file_path"), "line")

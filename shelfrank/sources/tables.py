@@ -1,10 +1,42 @@
-"""Parquet tables in a data folder."""
+"""The Parquet tables of a data folder, and their declared schemas.
+
+``line_no`` is a row's place in order of arrival: unique within its table, but not dense.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.sources.census import CENSUS_SCHEMA
+from shelfrank.sources.click_schema import LAST_ACTIONS, SHARD_TYPES
+
+
+def as_ddl(types: Mapping[str, str]) -> str:
+    """Column types by name as schema text."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
+_RAW_LINES = "line_no bigint, file_name string, line string"
+_LOG_TYPES = SHARD_TYPES | {"log_date": "date"} | dict.fromkeys(LAST_ACTIONS, "timestamp_ntz")
+_BASKET = "create_date string, order_week string, category_list string"
+
+SCHEMAS = {
+    "impression_log": f"line_no bigint, {as_ddl(_LOG_TYPES)}",
+    "impression_lines": _RAW_LINES,
+    "category_codes": "line_no bigint, code string",
+    "ratings": "line_no bigint, user_id bigint, item_id bigint, rating double, epoch_s bigint",
+    "rating_lines": _RAW_LINES,
+    "item_edges": "src bigint, dst bigint, weight double",
+    "item_vectors": "item_id bigint, vector array<float>",
+    "week_baskets": f"user_id string, {_BASKET}",
+    "order_baskets": f"user_id string, order_name string, {_BASKET}",
+    "census_records": f"line_no bigint, is_train boolean, {as_ddl(CENSUS_SCHEMA)}",
+    "census_lines": _RAW_LINES,
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")

@@ -30,7 +30,9 @@ def count_pairs(
     lows = minable_baskets(rows, max_categories).selectExpr(
         "categories", "posexplode(array_append(categories, NULL)) AS (place, low)"
     )
-    pairs = lows.selectExpr("low", "explode_outer(slice(categories, place + 1, size(categories))) AS high")
+    pairs = lows.selectExpr(
+        "low", "explode_outer(slice(categories, place + 1, size(categories))) AS high"
+    )
     changed = pairs.groupBy("low", "high").agg(F.count("*").alias("n_baskets"))
     return for_each_batch(changed, counts.write, checkpoint_path, interval, "update")
 
@@ -44,7 +46,9 @@ def pair_rules(
     """
     [(n_baskets,)] = counts.where("low IS NULL").selectExpr("nvl(sum(n_baskets), 0)").collect()
     frequent = counts.where(f"n_baskets >= {minimum_count(min_support, n_baskets)}")
-    singles = frequent.where("low = high").selectExpr("low AS category", "n_baskets AS with_category")
+    singles = frequent.where("low = high").selectExpr(
+        "low AS category", "n_baskets AS with_category"
+    )
     both_ways = frequent.where("low < high").selectExpr(
         "stack(2, low, high, high, low) AS (category, target)", "n_baskets"
     )

@@ -10,21 +10,19 @@ from shelfrank.features.clicks import attach_categories
 from shelfrank.functions.times import parse_timestamp
 from shelfrank.operators.sampling import labelled
 from shelfrank.ranking.logistic import LinearModel
-from shelfrank.sources.click_schema import CATEGORY_FIELDS, SHARD_FIELDS, SHARD_NUMBERS
+from shelfrank.sources.click_schema import CATEGORY_FIELDS, SHARD_TYPES
 from shelfrank.sources.clicks import parse_click_lines, shard_columns
 from shelfrank.sources.exports import read_index
 from shelfrank.sources.lines import ParsedLines
+from shelfrank.sources.tables import as_ddl
 from shelfrank.streaming.tables import AppendTable, UpsertTable, for_each_batch
 
 WEEK_DAYS = 7
 
-_FIELD_TYPES = {"pid": "bigint", "label": "int"} | dict.fromkeys(SHARD_NUMBERS, "double")
-
 
 def impression_table(path: str) -> AppendTable:
     """Typed impressions, partitioned by ``log_day``: their ``log_date``, or null if unreadable."""
-    fields = ", ".join(f"{name} {_FIELD_TYPES.get(name, 'string')}" for name in SHARD_FIELDS)
-    return AppendTable(path, f"{fields}, log_day date", partition_by=["log_day"])
+    return AppendTable(path, f"{as_ddl(SHARD_TYPES)}, log_day date", partition_by=["log_day"])
 
 
 def quarantine_table(path: str) -> AppendTable:
@@ -84,14 +82,18 @@ def count_products(
     days it affects.
     """
     usable = labelled(impressions).where("log_date IS NOT NULL")
-    reach = usable.selectExpr("pid", "log_date", "label", f"explode(sequence(0, {WEEK_DAYS - 1})) AS age")
+    reach = usable.selectExpr(
+        "pid", "log_date", "label", f"explode(sequence(0, {WEEK_DAYS - 1})) AS age"
+    )
     totals = reach.groupBy("pid", F.expr("date_add(log_date, age) AS log_date")).agg(
         F.expr("count_if(age = 0) AS shown_day"),
         F.expr("count_if(age = 0 AND label = 1) AS clicked_day"),
         F.expr("count(*) AS shown_week"),
         F.expr("count_if(label = 1) AS clicked_week"),
     )
-    changed = totals.where("shown_day > 0").selectExpr("*", "clicked_week / shown_week AS click_rate_week")
+    changed = totals.where("shown_day > 0").selectExpr(
+        "*", "clicked_week / shown_week AS click_rate_week"
+    )
     return for_each_batch(changed, counters.write, checkpoint_path, interval, "update")
 
 
@@ -111,7 +113,9 @@ def score_impressions(
     categories = read_index(spark, index_path, CATEGORY_FIELDS)
     linear = LinearModel.read(spark, weights_path)
     if linear.weights.n_rows != categories.width:
-        raise ValueError(f"{linear.weights.n_rows} weights do not fit {categories.width} categories")
+        raise ValueError(
+            f"{linear.weights.n_rows} weights do not fit {categories.width} categories"
+        )
     model = linear.by_value(categories)
 
     def write(batch: DataFrame, batch_id: int) -> None:

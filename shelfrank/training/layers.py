@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.random import Generator
 
 _SELU_SCALE = 1.0507009874
 _SELU_FLOOR = 1.7580993408
@@ -34,7 +35,7 @@ ACTIVATIONS = {
 }
 
 
-def dropout_mask(like: np.ndarray, rate: float, rng: np.random.Generator | None) -> np.ndarray | int:
+def dropout_mask(like: np.ndarray, rate: float, rng: Generator | None) -> np.ndarray | int:
     """Factors that zero a share of the values and keep the mean; 1 when not training."""
     if rng is None or rate == 0:
         return 1

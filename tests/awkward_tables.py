@@ -31,13 +31,21 @@ def _lines(file_name: str, *lines: str) -> list[dict]:
 
 
 def _baskets() -> list[dict]:
-    lists = [None, "", ",,", 'say "a", b ', "x|y,back\\slash", ",".join(LATE_LETTERS), "#1,two\nlines"]
+    lists = [
+        None,
+        "",
+        ",,",
+        'say "a", b ',
+        "x|y,back\\slash",
+        ",".join(LATE_LETTERS),
+        "#1,two\nlines",
+    ]
     dates = ["2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05 25:00:00", " 2024-01-05", "", None]
     rows = [{"category_list": c, "create_date": d} for c, d in zip(lists, dates, strict=True)]
     return [*rows, {"user_id": "", "create_date": "2024-03-10 02:30:00"}, {"user_id": None}]
 
 
-_CENSUS_LINE = "30, Company, 1, Diploma, 9, Single, Retail, Head, Group-A, F, 0, 0, 40, Veldmark, >50K"
+_CENSUS_LINE = "30, Company, 1, Diploma, 9, Single, Retail, Head, A, F, 0, 0, 40, Veldmark, >50K"
 
 # Each added row is the table's first row with these fields changed.
 _CHANGES = {
@@ -54,7 +62,10 @@ _CHANGES = {
     "impression_lines": _lines(
         "shard-odd.txt",
         *(shard_line(pid=pid) for pid in ("+5", "-5", " 5", "5.0", "9223372036854775808", "٥")),
-        *(shard_line(cnt=n) for n in ("1e999", "1e-999", ".5", "5.", "-1E+3", "1d", "0x1", "NaN", " 1")),
+        *(
+            shard_line(cnt=n)
+            for n in ("1e999", "1e-999", ".5", "5.", "-1E+3", "1d", "0x1", "NaN", " 1")
+        ),
         *(shard_line(label=label) for label in ("01", "2", "1 ", "")),
         shard_line(log_date=""),
         shard_line(log_date="a/b=c" * 80),
@@ -73,8 +84,12 @@ _CHANGES = {
         {"user_id": 4, "epoch_s": 1_710_037_800},
     ],
     "rating_lines": [
-        *_lines("odd.dat", "+1::-2::.5e1::-3", "1::2::3", "1::2::3::", "1:: 2::3::4", "1::2::1e999::4"),
-        *_lines("odd.base", " 5\t5\t0\t1 ", "5\t6\t4.\t2", "\t5\t6\t4\t2", "5\t7\t3", "6\t5\t-0\t1"),
+        *_lines(
+            "odd.dat", "+1::-2::.5e1::-3", "1::2::3", "1::2::3::", "1:: 2::3::4", "1::2::1e999::4"
+        ),
+        *_lines(
+            "odd.base", " 5\t5\t0\t1 ", "5\t6\t4.\t2", "\t5\t6\t4\t2", "5\t7\t3", "6\t5\t-0\t1"
+        ),
         *_lines("odd.test", "5\t99\t3\t1", "99\t6\t3\t1", "5\t6\t0\t1"),
         *_lines("odd.txt", "8\t8\t1\t1"),
     ],
@@ -91,13 +106,33 @@ _CHANGES = {
         {"item_id": 6, "vector": None},
         *({"item_id": -copy} for copy in range(1, 10)),
     ],
-    "week_baskets": [*_baskets(), dict.fromkeys(["user_id", "create_date", "order_week", "category_list"])],
+    "week_baskets": [
+        *_baskets(),
+        dict.fromkeys(["user_id", "create_date", "order_week", "category_list"]),
+    ],
     "order_baskets": _baskets(),
     "census_records": [
-        {"age": -(2**31), "capital_gain": 2**31 - 1, "capital_loss": -(2**31), "race": LATE_LETTERS[0]},
+        {
+            "age": -(2**31),
+            "capital_gain": 2**31 - 1,
+            "capital_loss": -(2**31),
+            "race": LATE_LETTERS[0],
+        },
         {"age": 90, "race": LATE_LETTERS[1], "workclass": "\tCompany", "income_bracket": "x>50Ky"},
-        {"age": None, "education": "", "occupation": "  ", "is_train": False, "income_bracket": None},
-        {"age": 25, "education": "a-b", "occupation": "c", "native_country": "it's", "is_train": False},
+        {
+            "age": None,
+            "education": "",
+            "occupation": "  ",
+            "is_train": False,
+            "income_bracket": None,
+        },
+        {
+            "age": 25,
+            "education": "a-b",
+            "occupation": "c",
+            "native_country": "it's",
+            "is_train": False,
+        },
         {"age": 65, "education": "a", "occupation": "b-c", "fnlwgt": None},
     ],
     "census_lines": _lines(

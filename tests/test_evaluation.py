@@ -13,7 +13,16 @@ from tests.support import rows_of
 
 @pytest.fixture
 def scored(spark):
-    rows = [(1, 0.8), (0, 0.4), (1, 0.4), (0, 0.2), (None, 0.9), (-1, 0.9), (1, math.nan), (0, None)]
+    rows = [
+        (1, 0.8),
+        (0, 0.4),
+        (1, 0.4),
+        (0, 0.2),
+        (None, 0.9),
+        (-1, 0.9),
+        (1, math.nan),
+        (0, None),
+    ]
     return scores_by_column(local_frame(spark, rows, "label int, p double"), ["p"])
 
 
@@ -29,7 +38,8 @@ def test_tied_scores_count_half(scored):
 
 def test_losses(scored):
     expected = ("p", 4, 0.75, 0.468351, 0.15, 0.35, 0.675687, 0.692321)
-    assert tuple(loss_metrics(scored, ["score_column"]).first()) == pytest.approx(expected, abs=1e-6)
+    [metrics] = rows_of(loss_metrics(scored, ["score_column"]))
+    assert metrics == pytest.approx(expected, abs=1e-6)
 
 
 def test_one_class_has_no_auc_or_normalized_entropy(scored):
@@ -45,7 +55,9 @@ def test_a_score_without_rows_is_still_listed(spark):
 
 
 def test_unrated_cells_add_no_error(spark):
-    predicted = local_frame(spark, [(5, 4), (0, 9), (3, 3), (None, 1)], "rating double, prediction double")
+    predicted = local_frame(
+        spark, [(5, 4), (0, 9), (3, 3), (None, 1)], "rating double, prediction double"
+    )
     assert tuple(masked_rmse(predicted).first()) == pytest.approx((2, 2, math.sqrt(0.5)))
     assert masked_rmse(predicted, average_over_all=True).first().rmse == 0.5
 
@@ -55,7 +67,9 @@ def test_top_n_metrics(spark):
     recommended = pairs(spark, {1: "cd", 2: "b"})
     metrics = evaluate_recommendations(recommended, train, test, n=2, digits=6)
     assert rows_of(metrics) == [(2, 3, 1, 0.25, 0.5, 1.0, 0.693147)]
-    assert evaluate_recommendations(recommended, train, test, count_offset=-1).first().popularity == 0
+    assert evaluate_recommendations(
+        recommended, train, test, count_offset=-1
+    ).first().popularity == 0
 
 
 def test_top_n_metrics_without_a_divisor_are_null(spark):

@@ -38,14 +38,16 @@ def test_a_constant_column_scales_to_zero_and_an_empty_one_to_null(spark, fit):
 
 def test_a_value_on_a_quartile_goes_up(spark):
     rows = column(spark, QUARTERS)
-    assert values_of(Bins.fit_quartiles(rows, ["x"]).transform(rows), "x_bin") == [1, 2, 3, 4, 4, None]
+    bins = Bins.fit_quartiles(rows, ["x"])
+    assert values_of(bins.transform(rows), "x_bin") == [1, 2, 3, 4, 4, None]
     half_open = Bins.fit_quartiles(rows, ["x"], include_max=False)
     assert values_of(half_open.transform(rows), "x_bin") == [1, 2, 3, 4, None, None]
 
 
 def test_a_value_on_an_equal_width_edge_goes_down(spark):
     rows = column(spark, QUARTERS)
-    assert values_of(Bins.fit_equal_width(rows, ["x"]).transform(rows), "x_bin") == [1, 1, 2, 3, 4, None]
+    bins = Bins.fit_equal_width(rows, ["x"])
+    assert values_of(bins.transform(rows), "x_bin") == [1, 1, 2, 3, 4, None]
 
 
 def test_equal_edges_leave_bins_empty(spark):
@@ -78,7 +80,9 @@ def test_integers_sort_by_size_and_text_by_code_point(spark):
 
 def test_a_saved_vocabulary_encodes_new_rows(spark, tmp_path):
     Vocabulary.fit_first_seen(column(spark, ["b", "a", "b"], "string"), ["x"]).save(str(tmp_path))
-    vocabulary, new = Vocabulary.load(spark, str(tmp_path)), column(spark, ["a", "A", "b"], "string")
+    vocabulary, new = Vocabulary.load(spark, str(tmp_path)), column(
+        spark, ["a", "A", "b"], "string"
+    )
     assert values_of(vocabulary.encode(new), "x_idx") == [1, None, 0]
     assert values_of(vocabulary.encode(new, how="inner")) == ["a", "b"]
 

@@ -28,7 +28,8 @@ def test_integers_are_a_sign_and_ascii_digits(spark):
 
 def test_numbers_are_finite_decimals(spark):
     texts = ["4", "-.5", "5.", "1E+2", "1e999", "Infinity", "NaN", "1,5", "1d", "0x10", "."]
-    assert evaluate(spark, parse_number(F.col("x")), "string", texts) == [4, -0.5, 5, 100] + [None] * 7
+    numbers = evaluate(spark, parse_number(F.col("x")), "string", texts)
+    assert numbers == [4, -0.5, 5, 100] + [None] * 7
 
 
 def test_sql_literals_survive_quoting(spark):
@@ -54,7 +55,10 @@ def test_only_two_date_formats_parse(spark):
 
 
 def test_epochs_are_read_in_utc_in_either_unit(spark):
-    assert evaluate(spark, from_epoch("x"), "bigint", [61, -1]) == [datetime(1970, 1, 1, 0, 1, 1), None]
+    assert evaluate(spark, from_epoch("x"), "bigint", [61, -1]) == [
+        datetime(1970, 1, 1, 0, 1, 1),
+        None,
+    ]
     in_milliseconds = evaluate(spark, from_epoch("x", "millisecond"), "bigint", [61_000])
     assert in_milliseconds == [datetime(1970, 1, 1, 0, 1, 1)]
     with pytest.raises(ValueError, match="unit"):
@@ -69,7 +73,9 @@ def test_recency_counts_whole_periods_not_calendar_days(spark):
 
 def test_draws_are_uniform_and_independent_across_purposes(spark):
     draws = spark.range(100_000).select(uniform("a", 1, "id"), uniform("b", 1, "id")).toDF("a", "b")
-    low, high, mean, correlation = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
+    low, high, mean, correlation = draws.selectExpr(
+        "min(a)", "max(a)", "avg(a)", "corr(a, b)"
+    ).first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert (mean, correlation) == pytest.approx((0.5, 0), abs=0.01)
 

@@ -37,14 +37,22 @@ def test_a_late_row_is_placed_by_its_time_and_cold_items_are_dropped(spark):
 
 
 def test_an_unrated_row_does_not_replace_a_rating(spark):
-    rows = [(1, 1, 1, 2.0, 5), (2, 1, 1, 4.0, 5), (3, 1, 1, 1.0, 4), (4, 1, 1, 0.0, 9), (5, 1, 2, None, 9)]
-    assert rows_of(interactions.latest_ratings(local_frame(spark, rows, LOG_SCHEMA))) == [(1, 1, 4.0, 5, 2)]
+    rows = [
+        (1, 1, 1, 2.0, 5),
+        (2, 1, 1, 4.0, 5),
+        (3, 1, 1, 1.0, 4),
+        (4, 1, 1, 0.0, 9),
+        (5, 1, 2, None, 9),
+    ]
+    latest = interactions.latest_ratings(local_frame(spark, rows, LOG_SCHEMA))
+    assert rows_of(latest) == [(1, 1, 4.0, 5, 2)]
 
 
 def test_id_maps_can_encode_other_data(spark):
     id_maps = fit_id_maps(local_frame(spark, [(1, 9, 5, 1.0, 0), (2, 3, 5, 1.0, 0)], LOG_SCHEMA))
     other = local_frame(spark, [(1, 3, 5, 4.0, 0), (2, 3, 6, 2.0, 0)], LOG_SCHEMA)
-    assert rows_of(with_dense_ids(other, id_maps).select("user_idx", "item_idx")) == [(1, 0), (1, None)]
+    indices = with_dense_ids(other, id_maps).select("user_idx", "item_idx")
+    assert rows_of(indices) == [(1, 0), (1, None)]
     assert rows_of(rating_vectors(other, id_maps, "users")) == [(3, 1, [0], [4.0], 1)]
     with pytest.raises(ValueError, match="orientation"):
         rating_vectors(other, id_maps, "ratings")

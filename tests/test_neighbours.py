@@ -11,7 +11,9 @@ from tests.support import data_folder, rows_of
 
 
 def as_vectors(spark, matrix):
-    return local_frame(spark, enumerate(np.asarray(matrix).tolist()), "item_id bigint, vector array<double>")
+    return local_frame(
+        spark, enumerate(np.asarray(matrix).tolist()), "item_id bigint, vector array<double>"
+    )
 
 
 def cosines(matrix):
@@ -50,7 +52,9 @@ def test_approximate_search_finds_most_neighbours_with_or_without_clusters(spark
 
 def test_a_long_history_is_cut_into_sentences_without_losing_items(spark):
     n_items = 2 * SENTENCE_LENGTH + 1
-    log = spark.range(n_items).selectExpr("id AS line_no", "1 AS user_id", "id AS item_id", "0 AS epoch_s")
+    log = spark.range(n_items).selectExpr(
+        "id AS line_no", "1 AS user_id", "id AS item_id", "0 AS epoch_s"
+    )
     sentences = sorted(row.sentence for row in history_sentences(log).collect())
     assert [len(sentence) for sentence in sentences] == [SENTENCE_LENGTH, SENTENCE_LENGTH, 1]
     assert np.concatenate(sentences).tolist() == list(range(n_items))
@@ -70,7 +74,9 @@ def test_items_that_occur_together_get_similar_vectors(spark):
 
 def test_linked_nodes_get_similar_vectors(spark):
     folder = data_folder("sf0.01")
-    nodes, vectors = map(np.array, zip(*sorted(recall.node2vec_vectors(spark, folder).collect()), strict=True))
+    nodes, vectors = map(
+        np.array, zip(*sorted(recall.node2vec_vectors(spark, folder).collect()), strict=True)
+    )
     edges = recall.transition_probabilities(spark, folder).where("src != dst").toPandas()
     similarity = cosines(vectors - vectors.mean(axis=0))
     linked = similarity[nodes.searchsorted(edges.src), nodes.searchsorted(edges.dst)]

@@ -31,7 +31,9 @@ def sparse(spark):
 def test_statistics_match_numpy(spark, values):
     [row] = profiling.describe(local_frame(spark, zip(values), "x double"), ["x"]).collect()
     quantiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
-    assert row[1:] == pytest.approx((len(values), np.mean(values), np.std(values, ddof=1), *quantiles))
+    assert row[1:] == pytest.approx(
+        (len(values), np.mean(values), np.std(values, ddof=1), *quantiles)
+    )
 
 
 def test_columns_with_few_values_are_still_described(sparse):

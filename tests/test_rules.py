@@ -29,7 +29,9 @@ def test_a_small_example_by_hand(spark):
     assert (dict(sets.itemsets.collect()), sets.n_baskets) == (COUNTS, 4)
     rules = sets.rules()
     assert rules.count() == 9
-    affinities = {category + target: score for category, target, score in category_affinities(rules).collect()}
+    affinities = {
+        category + target: score for category, target, score in category_affinities(rules).collect()
+    }
     expected = {"ab": 1, "cb": 1, "ac": 2 / 3, "ca": 2 / 3, "ba": 17 / 24, "bc": 17 / 24}
     assert affinities == pytest.approx(expected)
 

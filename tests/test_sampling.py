@@ -57,7 +57,9 @@ def test_the_holdout_is_independent_of_an_earlier_sample(rows):
 
 
 def test_random_folds_are_equally_likely(rows):
-    assert counts(sampling.with_random_folds(rows), "fold") == dict.fromkeys(range(1, 6), about(10_000))
+    assert counts(sampling.with_random_folds(rows), "fold") == dict.fromkeys(
+        range(1, 6), about(10_000)
+    )
 
 
 @pytest.mark.usefixtures("at_any_size")
@@ -73,5 +75,9 @@ def test_the_click_log_queries_draw_their_shares(spark):
     labels = counts(clicks.impression_log(spark, folder))
     expected = {label: about(labels[label] * rate) for label, rate in clicks.SAMPLE_RATES.items()}
     assert counts(clicks.stratified_sample(spark, folder)) == expected
-    assert counts(clicks.balanced_sample(spark, folder)) == dict.fromkeys((0, 1), about(labels[1] / 10))
-    assert counts(clicks.holdout_split(spark, folder), "split")["test"] == about(sum(labels.values()) / 5)
+    assert counts(clicks.balanced_sample(spark, folder)) == dict.fromkeys(
+        (0, 1), about(labels[1] / 10)
+    )
+    assert counts(clicks.holdout_split(spark, folder), "split")["test"] == about(
+        sum(labels.values()) / 5
+    )

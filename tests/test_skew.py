@@ -9,7 +9,13 @@ from shelfrank.operators.numbering import with_position
 from shelfrank.operators.skew import hot_key_filter, lookup
 from shelfrank.operators.windows import top_k, with_previous, with_rank, with_running_totals
 from shelfrank.session import HOT_KEY_ROWS
-from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, physical_plan, rows_of, session_settings
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    session_settings,
+)
 
 N_ROWS = 6_000
 
@@ -33,7 +39,8 @@ def by_id(df):
 
 
 def test_hot_keys_include_null(facts):
-    assert rows_of(facts.where(hot_key_filter(facts, ["key"])).select("key").distinct()) == [(7,), (None,)]
+    hot = facts.where(hot_key_filter(facts, ["key"]))
+    assert rows_of(hot.select("key").distinct()) == [(7,), (None,)]
     assert hot_key_filter(facts, ["id"]) is None
 
 

@@ -5,7 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from shelfrank.session import BROADCAST_BYTES, core_count, partition_count, run_concurrently
-from shelfrank.storage import materialize, read_document, scratch_path, shared_folder, write_document
+from shelfrank.storage import (
+    materialize,
+    read_document,
+    scratch_path,
+    shared_folder,
+    write_document,
+)
 from tests.support import session_settings
 
 
@@ -22,7 +28,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_measuring_counts_the_bytes_of_text_and_arrays(spark):
-    table = materialize(spark.range(10).selectExpr("repeat('x', 1000) AS a", "sequence(1, 500) AS b"))
+    table = materialize(
+        spark.range(10).selectExpr("repeat('x', 1000) AS a", "sequence(1, 500) AS b")
+    )
     assert table.n_rows == 10
     assert 50_000 < table.n_bytes < 51_000
     assert table.fits_broadcast

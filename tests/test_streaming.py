@@ -52,12 +52,18 @@ def stream(spark, tmp_path):
 
 def test_ingest_stores_each_valid_line_once(spark, stream, tmp_path):
     command = ("stream-ingest", f"--quarantine={tmp_path / 'bad'}")
-    stream.deliver_lines("log_date|pid|header", shard_line(pid="1"), shard_line(pid="1"), "cut|short")
+    stream.deliver_lines(
+        "log_date|pid|header", shard_line(pid="1"), shard_line(pid="1"), "cut|short"
+    )
     stream.catch_up(*command)
     stream.lose_last_commit()
-    stream.deliver_lines(shard_line(pid="1"), shard_line(pid="2", log_date="", label="1", cnt="2.5"))
+    stream.deliver_lines(
+        shard_line(pid="1"), shard_line(pid="2", log_date="", label="1", cnt="2.5")
+    )
     stream.catch_up(*command)
-    stored = clicks.impression_table(stream.table).read(spark).select("pid", "log_date", "log_day", "cnt")
+    stored = clicks.impression_table(stream.table).read(spark).select(
+        "pid", "log_date", "log_day", "cnt"
+    )
     assert rows_of(stored) == [(1, "2024-03-05", date(2024, 3, 5), 0.0), (2, "", None, 2.5)]
     assert (tmp_path / "table" / "log_day=2024-03-05").is_dir()
     quarantined = clicks.quarantine_table(str(tmp_path / "bad")).read(spark)
@@ -71,7 +77,11 @@ def test_a_late_impression_corrects_the_week_it_falls_in(spark, stream):
     stream.lose_last_commit()
     stream.deliver_rows([(1, days[1], 1)] * 3, schema)
     stream.catch_up("stream-counters")
-    expected = [(1, days[1], 3, 3, 3, 3, 1.0), (1, days[7], 1, 0, 4, 3, 0.75), (1, days[8], 1, 1, 2, 1, 0.5)]
+    expected = [
+        (1, days[1], 3, 3, 3, 3, 1.0),
+        (1, days[7], 1, 0, 4, 3, 0.75),
+        (1, days[8], 1, 1, 2, 1, 0.5),
+    ]
     assert rows_of(clicks.counter_table(stream.table).read(spark)) == expected
 
 
@@ -101,8 +111,12 @@ def test_pair_rules_follow_the_final_counts(spark, stream):
 def test_a_replayed_batch_is_scored_once(spark, stream, tmp_path):
     codes = local_frame(spark, [(1, "-1"), (2, "211")], "line_no bigint, code string")
     write_index(category_index(codes), str(tmp_path / "index"))
-    LinearModel.from_array(spark, np.array([0.0, 1.0, 0.5, 0.5]), -1.0).export(str(tmp_path / "weights"))
-    command = ("stream-scores", f"--category-index={tmp_path}/index", f"--coefficients={tmp_path}/weights")
+    LinearModel.from_array(spark, np.array([0.0, 1.0, 0.5, 0.5]), -1.0).export(
+        str(tmp_path / "weights")
+    )
+    command = (
+        "stream-scores", f"--category-index={tmp_path}/index", f"--coefficients={tmp_path}/weights"
+    )
     schema = "line_no bigint, pid bigint, catid1 string, catid2 string, catid3 string"
     stream.deliver_rows([(1, 7, "-1", "-1", "-1"), (2, 7, "-1", "211", "-1")], schema)
     stream.catch_up(*command)
@@ -115,7 +129,12 @@ def test_a_replayed_batch_is_scored_once(spark, stream, tmp_path):
 
 def test_snapshots_spare_readers_the_older_batches(spark, tmp_path):
     table = UpsertTable(str(tmp_path), "key int, value int", keys=["key"], snapshot_every=2)
-    for batch_id, rows in [(0, [(1, 1), (2, 1)]), (1, [(1, 2)]), (1, [(1, 2)]), (2, [(2, 3), (3, 3)])]:
+    for batch_id, rows in [
+        (0, [(1, 1), (2, 1)]),
+        (1, [(1, 2)]),
+        (1, [(1, 2)]),
+        (2, [(2, 3), (3, 3)]),
+    ]:
         table.write(local_frame(spark, rows, table.schema), batch_id)
     for superseded in (tmp_path / "changes" / "batch=0").glob("part-*"):
         superseded.write_text("unreadable on purpose")

@@ -59,7 +59,9 @@ def test_two_popular_items_of_a_single_user_are_not_related(spark):
 @pytest.mark.usefixtures("at_any_size")
 def test_overlaps_include_users_who_share_only_popular_items(spark, item_sets):
     shared = (
-        (u, v, sorted(set(own) & set(other))) for (u, own), (v, other) in combinations(enumerate(item_sets), 2)
+        (u, v, sorted(set(own) & set(other))) for (u, own), (v, other) in combinations(
+            enumerate(item_sets), 2
+        )
     )
     expected = [(u, v, len(items), items) for u, v, items in shared if len(items) >= 2]
     assert_same_rows(Swing(max_paired_users=20).user_overlap(as_log(spark, item_sets)), expected)
@@ -67,7 +69,9 @@ def test_overlaps_include_users_who_share_only_popular_items(spark, item_sets):
 
 def test_items_that_everyone_holds_cost_no_user_pairs(spark):
     n_users = 200_000
-    log = spark.range(n_users).selectExpr("id AS user_id", "explode(array(-1L, -2L, id)) AS item_id")
+    log = spark.range(n_users).selectExpr(
+        "id AS user_id", "explode(array(-1L, -2L, id)) AS item_id"
+    )
     score = n_users * (n_users - 1) * 8**-0.7 / 3
     assert_same_rows(Swing().similarity(log), [(-1, -2, score), (-2, -1, score)])
 
@@ -77,4 +81,7 @@ def test_an_item_reached_twice_is_recommended_once_at_its_best_score(spark):
     neighbours = local_frame(spark, scores, "item_id bigint, neighbour_id bigint, score double")
     history = as_log(spark, [[1, 2, 2], [9]])
     assert rows_of(recommend(history, neighbours, k=2)) == [(0, 1, 3, 0.7), (0, 2, 4, 0.1)]
-    assert rows_of(recommend(history, neighbours, k=2, dedupe=False)) == [(0, 1, 3, 0.7), (0, 2, 3, 0.5)]
+    assert rows_of(recommend(history, neighbours, k=2, dedupe=False)) == [
+        (0, 1, 3, 0.7),
+        (0, 2, 3, 0.5),
+    ]
