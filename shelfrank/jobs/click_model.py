@@ -19,7 +19,8 @@ from shelfrank.sources.exports import read_index, write_index
 
 logger = logging.getLogger(__name__)
 
-BOOSTING = Boosting(max_depth=9, learning_rate=0.05, column_share=0.8)
+# The linear model is fitted on the same rows as the trees, so tiny leaves would leak labels to it.
+BOOSTING = Boosting(max_depth=9, learning_rate=0.05, column_share=0.8, min_child_weight=20)
 LOGISTIC = Logistic(l2=0.3)
 
 

@@ -20,8 +20,9 @@ UNKNOWN_ROW = -1
 
 
 def into_shards(examples: DataFrame, n_shards: int) -> DataFrame:
-    """Add ``shard`` by a hash of the example's id, with one partition per shard."""
-    sharded = examples.withColumn("shard", bucket(n_shards, "example_id"))
+    """Add ``shard``, one per partition. Examples with the same ``shard_key`` stay together."""
+    key = "shard_key" if "shard_key" in examples.columns else "example_id"
+    sharded = examples.withColumn("shard", bucket(n_shards, key))
     return sharded.repartitionById(n_shards, F.col("shard"))
 
 
