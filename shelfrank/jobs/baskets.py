@@ -33,12 +33,14 @@ class Mining:
     min_support: float = MIN_SUPPORT
     min_confidence: float = MIN_CONFIDENCE
 
+    def baskets(self, rows: DataFrame) -> DataFrame:
+        """The parsed baskets that are mined among raw ``rows``."""
+        minable = minable_baskets(rows, self.max_categories)
+        return minable if self.newest is None else newest_baskets(minable, self.newest)
+
     def frequent_sets(self, rows: DataFrame) -> FrequentSets:
-        """Select the baskets among raw ``rows`` and mine them."""
-        baskets = minable_baskets(rows, self.max_categories)
-        if self.newest is not None:
-            baskets = newest_baskets(baskets, self.newest)
-        return FrequentSets.mine(baskets, self.min_support)
+        """Select the baskets and mine them."""
+        return FrequentSets.mine(self.baskets(rows), self.min_support)
 
 
 RULES = Mining(max_categories=10)

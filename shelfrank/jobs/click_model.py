@@ -40,6 +40,10 @@ class ClickModel:
     encoder: LeafAndIdEncoder
     linear: LinearModel
 
+    def __post_init__(self) -> None:
+        if self.linear.weights.n_rows != self.encoder.width:
+            raise ValueError("the published parts do not belong together; rerun the training job")
+
     @classmethod
     def load(cls, spark: SparkSession, paths: ClickModelPaths) -> ClickModel:
         """Read the parts that :func:`train_click_model` published."""

@@ -18,6 +18,12 @@ from shelfrank.sources.tables import read_table
 from shelfrank.storage import local_frame, scratch_path
 
 
+def recent_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the weekly affinities are mined from: the newest million baskets of a useful size."""
+    baskets = WEEKLY.baskets(read_table(spark, sf_dir, "week_baskets"))
+    return baskets.select("created_at", "categories")
+
+
 def frequent_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sets of categories that are often bought in the same week."""
     sets = RULES.frequent_sets(read_table(spark, sf_dir, "week_baskets"))

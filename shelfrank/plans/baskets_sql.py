@@ -48,6 +48,9 @@ def _mined(table: str, max_categories: int, newest: str = "") -> str:
 
 _NEWEST_MILLION = "ORDER BY created_at DESC NULLS LAST, category_list LIMIT 1000000"
 
+RECENT_BASKETS = f"""
+WITH {_mined("week_baskets", 9, _NEWEST_MILLION)} SELECT created_at, categories FROM baskets"""
+
 FREQUENT_ITEMSETS = f"""
 WITH {_mined("week_baskets", 10)}
 SELECT array_to_string(items, ',') AS itemset, len(items)::INT AS n_items, n_baskets,

@@ -121,6 +121,12 @@ def income_wide_deep_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return income.run_deep(lines, scratch_path(spark, "quarantine"), income.WIDE_AND_DEEP).scores
 
 
+def wide_deep_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The learning curves of Wide & Deep: training and held-out loss and accuracy per epoch."""
+    lines = census_lines(spark, sf_dir)
+    return income.run_deep(lines, scratch_path(spark, "quarantine"), income.WIDE_AND_DEEP).history
+
+
 def income_deepfm_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out census lines scored by DeepFM."""
     lines = census_lines(spark, sf_dir)

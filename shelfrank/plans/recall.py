@@ -93,6 +93,13 @@ def item2vec_recommend_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run.recommendations
 
 
+def item2vec_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The metrics of :func:`evaluate_recommender`, on the same split, for learned item vectors."""
+    train, test = train_and_last_k(rating_log(spark, sf_dir))
+    neighbours = nearest_items(SkipGram(VECTOR_SIZE).fit(history_sentences(train)), VECTOR_SIZE)
+    return evaluate_recommendations(recommend(train, neighbours), train, test)
+
+
 def transition_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each node's next-step probabilities and their running totals."""
     return walks.transition_probabilities(read_table(spark, sf_dir, "item_edges"))

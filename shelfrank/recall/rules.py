@@ -24,6 +24,7 @@ MIN_CONFIDENCE = 0.3
 
 _AFFINITY_RANKING_DIGITS = 9
 _MAX_ENUMERATED_CATEGORIES = 12
+_BASKETS_PER_TASK = 50_000
 
 
 def minable_baskets(rows: DataFrame, max_categories: int = 10) -> DataFrame:
@@ -74,11 +75,13 @@ class FrequentSets:
         in memory. Larger baskets do go to FP-Growth.
         """
         distinct = checkpoint(baskets.groupBy("categories").count())
-        sizes = distinct.selectExpr("nvl(sum(count), 0)", "nvl(max(size(categories)), 1)")
+        sizes = distinct.selectExpr("nvl(sum(count), 0)", "greatest(max(size(categories)), 1)")
         [(n_baskets, largest)] = sizes.collect()
         enough = minimum_count(min_support, n_baskets)
         if largest <= _MAX_ENUMERATED_CATEGORIES:
-            return cls(_count_subsets(distinct, largest).where(f"n_baskets >= {enough}"), n_baskets)
+            width = shuffle_width(baskets.sparkSession, n_baskets / _BASKETS_PER_TASK)
+            counts = _count_subsets(distinct.repartition(width, "categories"), largest)
+            return cls(counts.where(f"n_baskets >= {enough}"), n_baskets)
         # Half a basket below the exact count, so that MLlib's ceiling lands on it.
         return cls(_grow_patterns(baskets, (enough - 0.5) / n_baskets), n_baskets)
 
@@ -129,13 +132,11 @@ def recommend_categories(rows: DataFrame, affinities: DataFrame, k: int = 5) ->
 
 
 def _count_subsets(distinct: DataFrame, largest: int) -> DataFrame:
-    masks = distinct.repartition(shuffle_width(distinct.sparkSession), "categories").selectExpr(
+    masks = distinct.where("size(categories) > 0").selectExpr(
         "*", "explode(sequence(1, shiftleft(1, size(categories)) - 1)) AS mask"
     )
     members = ", ".join(f"if((mask & {1 << i}) > 0, categories[{i}], NULL)" for i in range(largest))
-    subsets = masks.where("size(categories) > 0").groupBy(
-        F.expr(f"concat_ws(',', {members}) AS itemset")
-    )
+    subsets = masks.groupBy(F.expr(f"concat_ws(',', {members}) AS itemset"))
     return subsets.agg(F.sum("count").alias("n_baskets"))
 
 

@@ -31,6 +31,8 @@ from shelfrank.storage import Measured, checkpoint, materialize
 # Profiles have at most this many bits, which bounds the number of different ones.
 MAX_POPULAR_ITEMS = 12
 
+_HOLDINGS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class Swing:
@@ -110,7 +112,8 @@ class Swing:
         own = stored.frame
         if stored.fits_broadcast:
             # Each user's pairs then arise in one partition and are grouped without a shuffle.
-            own = own.repartition(shuffle_width(own.sparkSession), "user_id")
+            width = shuffle_width(own.sparkSession, stored.n_rows / _HOLDINGS_PER_TASK)
+            own = own.repartition(width, "user_id")
         pairs = lookup(own, stored.view(others), keys, "inner", hot_above=self.max_paired_users)
         return pairs.where("user_id < other_user_id").selectExpr(
             "user_id",
@@ -127,7 +130,7 @@ class Swing:
             "n_ordinary",
             f"weight / ({smoothing} + size(items)) AS term",
             f"weight / ({smoothing} + greatest(bit_count(profile), 1)) AS profile_term",
-            "posexplode(items) AS (place, first)",
+            "posexplode_outer(items) AS (place, first)",
         )
         # Popular items come last in a list. For two of them, the profile pairs have already
         # counted these users as if they shared nothing else, so only the difference is due.

@@ -25,6 +25,7 @@ from shelfrank.storage import Measured, checkpoint, materialize
 # meet exactly, in whatever order they are added up.
 _PROBABILITY_UNITS = 2**48
 _STEPS_PER_CHECKPOINT = 5
+_WALKS_PER_TASK = 50_000
 _WALK = ("start_node", "walk_no")
 
 
@@ -75,12 +76,15 @@ class RandomWalks:
     def paths(self, edges: DataFrame) -> DataFrame:
         """One row (start_node, walk_no, path) per walk."""
         graph = _Graph.build(merge_edges(edges, self.directed))
+        width = shuffle_width(
+            edges.sparkSession, graph.nodes.n_rows * self.n_walks / _WALKS_PER_TASK
+        )
         walkers = graph.nodes.frame.selectExpr(
             "node AS start_node",
             f"explode(sequence(1, {self.n_walks})) AS walk_no",
             "array(node) AS path",
             "degree",
-        ).repartition(shuffle_width(edges.sparkSession), *_WALK)
+        ).repartition(width, *_WALK)
         # A shuffled lookup scans its input for hot nodes first, so that input must be stored.
         interval = _STEPS_PER_CHECKPOINT if graph.slots.fits_broadcast else 1
         for step in range(1, self.length):

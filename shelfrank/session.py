@@ -58,9 +58,14 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for a stage whose output is much larger than its input."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+def shuffle_width(spark: SparkSession, needed: float = math.inf) -> int:
+    """Partitions for a stage that does far more work than the size of its input suggests.
+
+    Adaptive execution would merge them by size. This gives every core one, and adds more, up
+    to the session's shuffle partitions, as far as they are ``needed``.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(core_count(spark), math.ceil(min(configured, needed)))
 
 
 def partition_count(spark: SparkSession, work: int, least: int, most: int) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.text import distinct_pieces
 from shelfrank.functions.times import parse_timestamp
+from shelfrank.operators.rows import with_columns_once
 
 BASKET_COLUMNS = ("user_id", "create_date", "order_week", "category_list")
 
@@ -33,12 +34,10 @@ def parse_baskets(rows: DataFrame, max_categories: int = 10) -> DataFrame:
     A single category says nothing about what goes together, and very large baskets come from
     resellers and would dominate the counts.
     """
-    categories = distinct_pieces("category_list")
-    return rows.withColumns(
+    return with_columns_once(rows, {"categories": distinct_pieces("category_list")}).withColumns(
         {
             "created_at": parse_timestamp("create_date"),
-            "categories": categories,
-            "n_categories": F.size(categories),
-            "minable": F.size(categories).between(2, max_categories),
+            "n_categories": F.size("categories"),
+            "minable": F.size("categories").between(2, max_categories),
         }
     )

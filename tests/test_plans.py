@@ -65,6 +65,7 @@ STATEMENTS = {
     recall.vector_recommendations: recall_sql.VECTOR_RECOMMENDATIONS,
     recall.embedding_lookup: recall_sql.EDGE_EMBEDDINGS,
     recall.transition_probabilities: recall_sql.TRANSITION_PROBABILITIES,
+    baskets.recent_baskets: baskets_sql.RECENT_BASKETS,
     baskets.frequent_itemsets: baskets_sql.FREQUENT_ITEMSETS,
     baskets.basket_rules_job: baskets_sql.ASSOCIATION_RULES,
     baskets.weekly_affinity_job: baskets_sql.WEEKLY_AFFINITIES,
