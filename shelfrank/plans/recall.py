@@ -31,10 +31,10 @@ def swing_top_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def swing_capped_users(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Swing neighbours for very large logs, where an item counts as popular from 100 users on.
+    """Swing neighbours for very large logs, pairing the users of an item only up to 100.
 
-    The users of the most popular items are not paired through them; their share of the score
-    comes from per-profile sums, so the tighter limit costs no accuracy.
+    What a more popular item adds to the scores comes from sums over users' profiles, so the
+    tighter limit costs no accuracy.
     """
     return Swing(max_paired_users=100).neighbours(rating_log(spark, sf_dir))
 

@@ -3,60 +3,59 @@
     score(i, j) = sum over ordered pairs of different users (u, v) who both hold i and j
                   of w(u) * w(v) / (smoothing + number of items that u and v share)
 
-Pairing the users of a popular item would be quadratic, so they are never paired through it.
-Instead each user carries a *profile*, a bit set of the popular items they hold:
+Pairing the users of a popular item would be quadratic, and mostly in vain, since one shared item
+scores nothing. So each user carries a *profile*, the list of their popular items, instead:
 
-* Users are paired only through ordinary items. The AND of two profiles then tells which
-  popular items the pair shares as well.
-* Users who share nothing but popular items matter only through their profiles, so their
-  weights are summed per profile and profiles are paired in their place.
+* Users are paired through the other items, each of which has few. Intersecting two profiles
+  then tells which popular items the pair shares as well.
+* Users who share nothing but popular items matter only through their profiles. Their weights
+  are summed per profile, and profiles are paired only where they have two items in common.
+* A *heavy* user, whose profile would be too long, gets none and is paired through every item.
 
-Both steps are exact: no user or item is sampled or left out.
+All three steps are exact: no user or item is sampled or left out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import sql
 from shelfrank.operators.skew import lookup
+from shelfrank.operators.windows import top_k
 from shelfrank.recall.recommend import top_neighbours
 from shelfrank.session import shuffle_width
 from shelfrank.storage import Measured, checkpoint, materialize
 
-# Profiles have at most this many bits, which bounds the number of different ones.
-MAX_POPULAR_ITEMS = 12
-
-_HOLDINGS_PER_TASK = 20_000
+_PAIRED_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
 class Swing:
     """The constants of the score. A user's weight is ``(items + size_offset) ** -size_exponent``.
 
-    ``max_paired_users`` changes the plan, never the result: the most popular items above it
-    become profile bits, and the pairing of any others above it is dealt over many tasks.
+    The two limits change the plan, never the result: an item with more than
+    ``max_paired_users`` users is popular, and a user with more than ``max_profile_items``
+    popular items is heavy.
     """
 
     size_offset: float = 5
     size_exponent: float = 0.35
     smoothing: float = 1
     max_paired_users: int = 500
+    max_profile_items: int = 200
 
     def similarity(self, log: DataFrame) -> DataFrame:
         """(item_id, other_item_id, score) for every two items held together by two users."""
         holdings = self._holdings(log)
         terms = self._user_pair_terms(holdings)
-        if len(holdings.popular) >= 2:
+        if holdings.n_popular >= 2:
             terms = terms.union(self._profile_pair_terms(holdings))
         scores = terms.groupBy("low", "high").agg(F.sum("term").alias("score"))
-        return scores.selectExpr(
-            "stack(2, low, high, high, low) AS (item_id, other_item_id)", "score"
-        )
+        both_ways = "stack(2, low, high, high, low) AS (item_id, other_item_id)"
+        return scores.selectExpr(both_ways, "score")
 
     def neighbours(self, log: DataFrame, k: int = 5) -> DataFrame:
         """Each item's ``k`` most similar items as (item_id, rank, neighbour_id, score)."""
@@ -65,12 +64,12 @@ class Swing:
     def user_overlap(self, log: DataFrame) -> DataFrame:
         """Every two users who share at least two items, smaller id first, with those items."""
         holdings = self._holdings(log)
-        meetings = self._meetings(holdings)
-        if len(holdings.popular) >= 2:
-            meetings = meetings.unionByName(self._popular_meetings(holdings))
-        return _shared_items(meetings, holdings).selectExpr(
-            "user_id",
-            "other_user_id",
+        meetings = self._item_meetings(holdings)
+        if holdings.n_popular >= 2:
+            meetings = meetings.unionByName(self._profile_meetings(holdings))
+        return _shared_items(meetings).selectExpr(
+            "least(user_id, other_user_id) AS user_id",
+            "greatest(user_id, other_user_id) AS other_user_id",
             "size(items) AS n_shared",
             "sort_array(items) AS shared_items",
         )
@@ -78,65 +77,66 @@ class Swing:
     def _holdings(self, log: DataFrame) -> _Holdings:
         held = checkpoint(log.select("user_id", "item_id").distinct())
         crowded = held.groupBy("item_id").count().where(f"count > {self.max_paired_users}")
-        top = crowded.orderBy(F.desc("count"), "item_id").limit(MAX_POPULAR_ITEMS).collect()
-        popular = sorted(row.item_id for row in top)
-        bit = " + ".join(
-            ["0", *(f"if(item_id = {i}L, {1 << n}, 0)" for n, i in enumerate(popular))]
-        )
-        marked = held.selectExpr("*", f"{bit} AS bit")
-        weight = f"pow(n_items + {sql.double(self.size_offset)}, -{sql.double(self.size_exponent)})"
-        users = (
-            marked.groupBy("user_id")
-            .agg(F.expr("count(*) AS n_items"), F.expr("bit_or(bit) AS profile"))
-            .where("n_items >= 2")
-            .selectExpr("user_id", f"{weight} AS weight", "profile")
-        )
-        return _Holdings(marked.where("bit = 0").drop("bit"), materialize(users), popular)
-
-    def _meetings(self, holdings: _Holdings) -> DataFrame:
-        """One row for each ordinary item that two users share."""
-        holders = lookup(holdings.ordinary, holdings.users, ["user_id"], "inner")
-        return self._pair_users(holders, ["item_id"])
-
-    def _popular_meetings(self, holdings: _Holdings) -> DataFrame:
-        """Rows without an item for users who share two popular items; each is an overlap."""
-        holders = holdings.with_popular_pairs(holdings.users.frame)
-        meetings = self._pair_users(holders, ["low", "high"])
-        return meetings.selectExpr("* EXCEPT (low, high)", "bigint(NULL) AS item_id")
-
-    def _pair_users(self, holders: DataFrame, keys: list[str]) -> DataFrame:
-        stored = materialize(holders)
-        others = stored.frame.selectExpr(
-            *keys, "user_id AS other_user_id", "weight AS other_weight", "profile AS other_profile"
+        popular = materialize(crowded.selectExpr("item_id", "true AS is_popular"))
+        marked = lookup(held, popular, ["item_id"])
+
+        # One item more than a profile may hold is enough to tell that the user is heavy.
+        profiles = (
+            top_k(marked.where("is_popular"), ["user_id"], ["item_id"], self.max_profile_items + 1)
+            .groupBy("user_id")
+            .agg(F.expr("sort_array(collect_list(item_id)) AS listed"))
         )
-        own = stored.frame
-        if stored.fits_broadcast:
-            # Each user's pairs then arise in one partition and are grouped without a shuffle.
-            width = shuffle_width(own.sparkSession, stored.n_rows / _HOLDINGS_PER_TASK)
-            own = own.repartition(width, "user_id")
-        pairs = lookup(own, stored.view(others), keys, "inner", hot_above=self.max_paired_users)
-        return pairs.where("user_id < other_user_id").selectExpr(
+        sizes = held.groupBy("user_id").count().where("count >= 2")
+        weight = f"pow(count + {sql.double(self.size_offset)}, -{sql.double(self.size_exponent)})"
+        users = sizes.join(profiles.hint("merge"), "user_id", "left").selectExpr(
             "user_id",
-            "other_user_id",
-            "2 * weight * other_weight AS weight",
-            "profile & other_profile AS profile",
-            *keys,
+            f"{weight} AS weight",
+            f"nvl(array_size(listed), 0) > {self.max_profile_items} AS is_heavy",
+            f"if(array_size(listed) <= {self.max_profile_items}, listed, array()) AS profile",
         )
+        return _Holdings(marked, materialize(users), popular.n_rows)
+
+    def _item_meetings(self, holdings: _Holdings) -> DataFrame:
+        """One row for each item that two users share outside their profiles."""
+        holders = lookup(holdings.items, holdings.users, ["user_id"], "inner")
+        pairs = self._pairs(holders.where("is_popular IS NULL"), ["item_id"], "user_id")
+        if holdings.n_popular > self.max_profile_items:
+            popular = holders.where("is_popular")
+            heavy = _as_others(popular.where("is_heavy"), ["item_id"])
+            with_heavy = lookup(popular, heavy, ["item_id"], "inner", keys_of=holdings.items)
+            pairs = pairs.unionByName(with_heavy)
+        return _as_meetings(pairs, "item_id")
+
+    def _profile_meetings(self, holdings: _Holdings) -> DataFrame:
+        """One row, without an item, for every two users whose profiles share two items."""
+        pairs = self._pairs(_with_item_pairs(holdings.users.frame), ["low", "high"], "user_id")
+        first_only = _as_meetings(pairs, "low", "high").where("high = get(common, 1)")
+        return first_only.selectExpr("* EXCEPT (low, high)", "bigint(NULL) AS item_id")
+
+    def _pairs(self, rows: DataFrame, keys: list[str], owner: str) -> DataFrame:
+        """Join the rows to themselves, dealing any crowded key over many tasks."""
+        stored = materialize(rows)
+        own, others = stored.frame, stored.view(_as_others(stored.frame, keys))
+        if stored.fits_broadcast:
+            # Each owner's pairs then arise in one partition and are grouped without a shuffle.
+            width = shuffle_width(rows.sparkSession, stored.n_rows / _PAIRED_ROWS_PER_TASK)
+            own = own.repartition(width, owner)
+        return lookup(own, others, keys, "inner", hot_above=self.max_paired_users)
 
     def _user_pair_terms(self, holdings: _Holdings) -> DataFrame:
         smoothing = sql.double(self.smoothing)
-        firsts = _shared_items(self._meetings(holdings), holdings).selectExpr(
+        firsts = _shared_items(self._item_meetings(holdings)).selectExpr(
             "items",
-            "n_ordinary",
+            "size(items) - size(common) AS n_met",
             f"weight / ({smoothing} + size(items)) AS term",
-            f"weight / ({smoothing} + greatest(bit_count(profile), 1)) AS profile_term",
+            f"weight / ({smoothing} + greatest(size(common), 1)) AS profile_term",
             "posexplode_outer(items) AS (place, first)",
         )
-        # Popular items come last in a list. For two of them, the profile pairs have already
+        # Profile items come last in a list. For two of them, the profile pairs have already
         # counted these users as if they shared nothing else, so only the difference is due.
         seconds = firsts.selectExpr(
             "first",
-            "if(place < n_ordinary, term, term - profile_term) AS term",
+            "if(place < n_met, term, term - profile_term) AS term",
             "explode(slice(items, place + 2, size(items))) AS second",
         )
         return seconds.selectExpr(
@@ -144,55 +144,59 @@ class Swing:
         )
 
     def _profile_pair_terms(self, holdings: _Holdings) -> DataFrame:
-        profiles = holdings.with_popular_pairs(
-            holdings.users.frame.groupBy("profile").agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr("sum(weight * weight) AS self_pairs"),
-                F.expr("count(*) AS n_users"),
-            )
+        profiles = holdings.users.frame.groupBy("profile").agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight * weight) AS self_pairs"),
+            F.expr("count(*) AS n_users"),
+            F.expr("min(user_id) AS first_user"),
         )
-        others = profiles.selectExpr("low", "high", "profile AS other", "weight AS other_weight")
-        weight = "weight * other_weight - if(profile = other, self_pairs, 0)"
-        term = f"({weight}) / ({sql.double(self.smoothing)} + bit_count(profile & other)) AS term"
-        pairs = profiles.join(others, ["low", "high"]).where("profile != other OR n_users > 1")
-        return pairs.selectExpr("low", "high", term)
+        pairs = self._pairs(_with_item_pairs(profiles), ["low", "high"], "first_user").where(
+            "first_user < other_first_user OR (first_user = other_first_user AND n_users > 1)"
+        )
+        within, between = "weight * weight - self_pairs", "2 * weight * other_weight"
+        weight = f"if(first_user = other_first_user, {within}, {between})"
+        divisor = f"{sql.double(self.smoothing)} + size(array_intersect(profile, other_profile))"
+        return pairs.selectExpr("low", "high", f"{weight} / ({divisor}) AS term")
 
 
 @dataclass(frozen=True)
 class _Holdings:
-    """Who holds which ordinary item, each user's weight and profile, and the items behind it."""
+    """``items`` (user_id, item_id, is_popular); ``users`` (user_id, weight, is_heavy, profile)."""
 
-    ordinary: DataFrame
+    items: DataFrame
     users: Measured
-    popular: list[int]
-
-    def items_of_profile(self) -> list[str]:
-        """For each popular item, an array that holds it if ``profile`` does."""
-        return [
-            f"if(getbit(profile, {bit}) = 1, array({item}L), array())"
-            for bit, item in enumerate(self.popular)
-        ]
-
-    def with_popular_pairs(self, df: DataFrame) -> DataFrame:
-        """Repeat each row for every two popular items, ``low`` and ``high``, in its profile."""
-        pairs = sql.array(
-            f"({low}L, {high}L, {1 << low_bit | 1 << high_bit})"
-            for (low_bit, low), (high_bit, high) in combinations(enumerate(self.popular), 2)
-        )
-        several = df.where("bit_count(profile) >= 2")
-        expanded = several.selectExpr("*", f"inline({pairs}) AS (low, high, bits)")
-        return expanded.where("(profile & bits) = bits").drop("bits")
+    n_popular: int
 
 
-def _shared_items(meetings: DataFrame, holdings: _Holdings) -> DataFrame:
-    """User pairs with two or more shared ``items``: ``n_ordinary`` ones, then popular ones."""
+def _as_others(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
+
+
+def _as_meetings(pairs: DataFrame, *keep: str) -> DataFrame:
+    """Keep each two users in one order, heavy ones last, with their ``common`` profile items."""
+    in_order = "if(is_heavy = other_is_heavy, user_id < other_user_id, other_is_heavy)"
+    both_have_one = "size(profile) > 0 AND size(other_profile) > 0"
+    return pairs.where(in_order).selectExpr(
+        "user_id",
+        "other_user_id",
+        "2 * weight * other_weight AS weight",
+        f"if({both_have_one}, array_intersect(profile, other_profile), array()) AS common",
+        *keep,
+    )
+
+
+def _shared_items(meetings: DataFrame) -> DataFrame:
+    """User pairs with two or more shared ``items``: those they met through, then ``common``."""
     return (
-        meetings.groupBy("user_id", "other_user_id", "weight", "profile")
-        .agg(F.collect_list("item_id").alias("ordinary"))
-        .where("size(ordinary) + bit_count(profile) >= 2")
-        .selectExpr(
-            "* EXCEPT (ordinary)",
-            "size(ordinary) AS n_ordinary",
-            f"concat({', '.join(['ordinary', *holdings.items_of_profile()])}) AS items",
-        )
+        meetings.groupBy("user_id", "other_user_id", "weight", "common")
+        .agg(F.collect_list("item_id").alias("met"))
+        .where("size(met) + size(common) >= 2")
+        .selectExpr("* EXCEPT (met)", "concat(met, common) AS items")
     )
+
+
+def _with_item_pairs(df: DataFrame) -> DataFrame:
+    """Repeat each row for every two items, ``low`` and ``high``, of its bounded ``profile``."""
+    lows = df.selectExpr("*", "posexplode(profile) AS (place, low)")
+    highs = "explode(slice(profile, place + 2, size(profile))) AS high"
+    return lows.selectExpr("* EXCEPT (place)", highs)

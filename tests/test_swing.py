@@ -40,15 +40,16 @@ def test_a_small_example_by_hand(spark):
     assert upper == pytest.approx({(1, 2): 0.427640, (1, 3): 0.116629, (2, 3): 0.116629}, abs=1e-6)
 
 
-@pytest.mark.parametrize("max_paired_users", [1_000, 45, 20, 0])
-def test_scores_do_not_depend_on_which_items_count_as_popular(spark, item_sets, max_paired_users):
-    scores = Swing(max_paired_users=max_paired_users).similarity(as_log(spark, item_sets))
-    assert_same_rows(scores, swing_by_definition(item_sets))
+@pytest.mark.parametrize("limits", [(1_000, 9), (45, 9), (20, 3), (0, 99), (0, 6), (0, 0)])
+def test_scores_do_not_depend_on_who_counts_as_popular_or_heavy(spark, item_sets, limits):
+    swing = Swing(max_paired_users=limits[0], max_profile_items=limits[1])
+    assert_same_rows(swing.similarity(as_log(spark, item_sets)), swing_by_definition(item_sets))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_shuffled_plan_with_other_constants(spark, item_sets):
-    scores = Swing(2, 0.5, 0, max_paired_users=5).similarity(as_log(spark, item_sets))
+    swing = Swing(2, 0.5, 0, max_paired_users=5, max_profile_items=7)
+    scores = swing.similarity(as_log(spark, item_sets))
     assert_same_rows(scores, swing_by_definition(item_sets, 2, 0.5, 0))
 
 
@@ -64,7 +65,8 @@ def test_overlaps_include_users_who_share_only_popular_items(spark, item_sets):
         )
     )
     expected = [(u, v, len(items), items) for u, v, items in shared if len(items) >= 2]
-    assert_same_rows(Swing(max_paired_users=20).user_overlap(as_log(spark, item_sets)), expected)
+    swing = Swing(max_paired_users=12, max_profile_items=4)
+    assert_same_rows(swing.user_overlap(as_log(spark, item_sets)), expected)
 
 
 def test_items_that_everyone_holds_cost_no_user_pairs(spark):
@@ -76,6 +78,15 @@ def test_items_that_everyone_holds_cost_no_user_pairs(spark):
     assert_same_rows(Swing().similarity(log), [(-1, -2, score), (-2, -1, score)])
 
 
+def test_hundreds_of_popular_items_cost_no_user_pairs_either(spark):
+    # Each user has their own two of 800 items, which have 400 users each.
+    grid = spark.range(400 * 400).selectExpr("id", "explode(array(id % 400, 400 + id DIV 400))")
+    log = as_log(spark, [[]] * 160_000 + [[3, 401]]).union(grid)
+    score = 2 * 7**-0.7 / 3
+    scores = Swing(max_paired_users=100).similarity(log)
+    assert_same_rows(scores, [(3, 401, score), (401, 3, score)])
+
+
 def test_an_item_reached_twice_is_recommended_once_at_its_best_score(spark):
     scores = [(1, 2, 0.9), (1, 3, 0.5), (2, 3, 0.7), (1, 5, 0.1000001), (2, 4, 0.1)]
     neighbours = local_frame(spark, scores, "item_id bigint, neighbour_id bigint, score double")
