@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace, _SubParsersAction
+from argparse import (
+    SUPPRESS,
+    ArgumentDefaultsHelpFormatter,
+    ArgumentParser,
+    Namespace,
+    _SubParsersAction,
+)
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -24,7 +30,6 @@ def add_command(
     )
     parser.set_defaults(run=run)
     for option, description in paths.items():
-        parser.add_argument(
-            "--" + option.replace("_", "-"), required=True, metavar="PATH", help=description
-        )
+        flag = "--" + option.replace("_", "-")
+        parser.add_argument(flag, required=True, default=SUPPRESS, metavar="PATH", help=description)
     return parser

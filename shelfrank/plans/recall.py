@@ -10,7 +10,7 @@ from shelfrank.jobs.item2vec import run_item2vec
 from shelfrank.operators.interactions import item_popularity, train_and_last_k
 from shelfrank.plans.ratings import dump_lines, rating_log
 from shelfrank.recall import walks
-from shelfrank.recall.embedding import SkipGram, history_sentences
+from shelfrank.recall.embedding import SkipGram, history_sentences, walk_sentences
 from shelfrank.recall.neighbours import approximate_nearest_items, nearest_items
 from shelfrank.recall.recommend import recommend
 from shelfrank.recall.swing import Swing
@@ -113,4 +113,4 @@ def node2vec_walks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def node2vec_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A vector for every node, learned from biased random walks."""
     paths = walks.RandomWalks().paths(read_table(spark, sf_dir, "item_edges"))
-    return SkipGram(VECTOR_SIZE).fit(paths.selectExpr("path AS sentence")).toDF("node", "vector")
+    return SkipGram(VECTOR_SIZE).fit(walk_sentences(paths)).toDF("node", "vector")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,7 +73,8 @@ def ingest_shards(
             parsed.lines.unpersist()
 
     digested = lines.selectExpr("file_name", "line", "unhex(sha2(line, 256)) AS digest")
-    first_deliveries = digested.dropDuplicates(["digest"]).drop("digest")
+    thinned = digested.mapInArrow(_without_nearby_copies, digested.schema)
+    first_deliveries = thinned.dropDuplicates(["digest"]).drop("digest")
     return for_each_batch(first_deliveries, write, checkpoint_path, interval)
 
 
@@ -124,3 +129,9 @@ def score_impressions(
 
     needed = impressions.select("line_no", "pid", *CATEGORY_FIELDS)
     return for_each_batch(needed, write, checkpoint_path, interval)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streams de-duplicate only after the shuffle, where a flood of one line would hit one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))

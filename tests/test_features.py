@@ -5,10 +5,11 @@ from math import inf, nan
 import pytest
 
 from shelfrank.features.binning import Bins, fixed_bins
-from shelfrank.features.one_hot import index_categorical_slots
+from shelfrank.features.one_hot import assemble, index_categorical_slots
 from shelfrank.features.outliers import OutlierReplacer
 from shelfrank.features.scaling import Scaler
 from shelfrank.features.vocabulary import Vocabulary
+from shelfrank.functions.vectors import sparse_vector
 from shelfrank.storage import local_frame
 from tests.support import rows_of
 
@@ -99,3 +100,12 @@ def test_only_slots_with_few_values_are_indexed(spark):
     indexed = index_categorical_slots(rows, "x", max_categories=3)
     assert values_of(indexed) == [[1, 1], [0, 2], [2, 3], [2, 4]]
     assert rows_of(index_categorical_slots(rows.limit(0), "x")) == []
+
+
+def test_assembled_blocks_convert_to_a_vector_for_mllib(spark):
+    row = column(spark, [[0, 2.5]], "array<double>").selectExpr("x", "1 AS a", "int(NULL) AS b")
+    assembled = assemble(row, "x", 2, {"a": 3, "b": 2})
+    [(width, vector)] = assembled.select(
+        "width", sparse_vector(7, "positions", "amounts")
+    ).collect()
+    assert (width, vector.toArray().tolist()) == (7, [0, 2.5, 0, 1, 0, 0, 0])

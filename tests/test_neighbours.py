@@ -64,7 +64,8 @@ def test_a_long_history_is_cut_into_sentences_without_losing_items(spark):
 def test_items_that_occur_together_get_similar_vectors(spark):
     rng = np.random.default_rng(0)
     sentences = [(10 * (n % 6) + rng.permutation(10)[:6]).tolist() for n in range(900)] + [[60]]
-    learned = SkipGram(size=16).fit(local_frame(spark, zip(sentences), "sentence array<bigint>"))
+    rows = local_frame(spark, enumerate(sentences), "sentence_id bigint, sentence array<bigint>")
+    learned = SkipGram(size=16).fit(rows)
     ids, vectors = zip(*sorted(learned.collect()), strict=True)
     assert ids == tuple(range(61))
     assert np.any(vectors[60])
