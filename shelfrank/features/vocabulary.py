@@ -122,7 +122,9 @@ class Vocabulary:
         return {f"{field}_idx": size for field, size in self.sizes.items()}
 
 
-def _field_values(df: DataFrame, fields: Sequence[str], sort_key: Column | None = None):
+def _field_values(
+    df: DataFrame, fields: Sequence[str], sort_key: Column | None = None
+) -> DataFrame:
     pairs = ", ".join(f"{sql.string(field)}, string({sql.name(field)})" for field in fields)
     stacked = F.expr(f"stack({len(fields)}, {pairs}) AS (field, value)")
     extra = [] if sort_key is None else [sort_key.alias("sort_key")]

@@ -69,5 +69,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     It pays before CPU-heavy row work. A table of many files is left alone, and not shuffled.
     """
-    cores = core_count(df.sparkSession)
-    return df.repartition(cores, *keys) if 0 < len(df.inputFiles()) < cores else df
+    # DataFrame.inputFiles would fetch each of a million names from the JVM just to count them.
+    cores, n_files = core_count(df.sparkSession), len(df._jdf.inputFiles())
+    return df.repartition(cores, *keys) if 0 < n_files < cores else df

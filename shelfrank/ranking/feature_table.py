@@ -26,6 +26,12 @@ class FeatureTable:
 
     rows: DataFrame
 
+    @classmethod
+    def from_values(cls, weights: DataFrame) -> FeatureTable:
+        """Store rows of (field, value, linear, embedding) as a table."""
+        name = "concat(field, '=', value) AS name"
+        return cls(checkpoint(weights.selectExpr(name, "linear", "embedding")))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureTable:
         """Read a table stored by :meth:`save`."""
