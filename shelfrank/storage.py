@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="shelfrank-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -62,6 +62,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that later reads prune columns and rows."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A stored table with its counted size, so that joins need not trust an estimate."""
@@ -82,7 +89,7 @@ class Measured:
 
 def measure(stored: DataFrame) -> Measured:
     """Count the rows and bytes of a table that is cheap to read again."""
-    row_bytes = " + ".join(_field_bytes(field) for field in stored.schema)
+    row_bytes = _struct_bytes(stored.schema)
     [(n_rows, n_bytes)] = stored.selectExpr("count(*)", f"sum({row_bytes})").collect()
     return Measured(stored, n_rows, (n_bytes or 0) + n_rows * _ROW_OVERHEAD_BYTES)
 
@@ -92,8 +99,14 @@ def materialize(df: DataFrame) -> Measured:
     return measure(checkpoint(df))
 
 
-def _field_bytes(field: StructField) -> str:
-    name = sql.name(field.name)
+def _struct_bytes(struct: StructType, prefix: str = "") -> str:
+    return " + ".join(_field_bytes(field, prefix) for field in struct)
+
+
+def _field_bytes(field: StructField, prefix: str) -> str:
+    name = prefix + sql.name(field.name)
+    if isinstance(field.dataType, StructType):
+        return f"{_ROW_OVERHEAD_BYTES}L + {_struct_bytes(field.dataType, name + '.')}"
     if isinstance(field.dataType, StringType):
         return f"{_FIELD_BYTES}L + coalesce(octet_length({name}), 0)"
     if isinstance(field.dataType, ArrayType):
