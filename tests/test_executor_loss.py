@@ -3,15 +3,7 @@
 import pytest
 
 from shelfrank.plans import clicks, ratings, recall
-from tests.support import assert_same_rows, data_folder, rows_of
-
-
-def lose_executor(spark):
-    """Forget every shuffle output and cached block, as when the only executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
+from tests.support import assert_same_rows, data_folder, lose_executor, rows_of
 
 
 @pytest.mark.parametrize(
