@@ -64,8 +64,8 @@ def code_points(text: str) -> np.ndarray:
 def folding_table() -> np.ndarray:
     """By code point: the lower case of a letter, mark or digit, and a space for anything else."""
     characters = map(chr, range(sys.maxunicode + 1))
-    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else SPACE for c in characters)
-    return np.fromiter(folded, np.uint32)
+    folded = (c.lower()[0] if unicodedata.category(c)[0] in "LMN" else " " for c in characters)
+    return code_points("".join(folded))
 
 
 def gram_hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:

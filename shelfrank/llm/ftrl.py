@@ -23,7 +23,7 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Per-weight learning rates ``alpha / (beta + sqrt(squared gradients))``, and an elastic net."""
+    """An elastic net, with a rate of ``alpha / (beta + sqrt(squared gradients))`` per weight."""
 
     alpha: float = 1.0
     beta: float = 0.1

@@ -130,7 +130,8 @@ class GrayForest:
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of all close codes of a bucket, the earlier first, in bounded portions."""
         everyone = np.arange(len(self._codes))
-        pending = [(len(self._levels) - 1, everyone, self._roots, np.zeros(len(everyone), np.uint8))]
+        top = len(self._levels) - 1
+        pending = [(top, everyone, self._roots, np.zeros(len(everyone), np.uint8))]
         while pending:
             height, seekers, nodes, distances = pending.pop()
             level = self._levels[height]

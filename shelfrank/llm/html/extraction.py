@@ -145,12 +145,13 @@ class MainTextExtractor:
         return ExtractionModel(_as_arrays(nodes.sparkSession, fitted))
 
     def _sample(self, pages: DataFrame) -> DataFrame:
-        """The distinct pages with the lowest draws. A threshold keeps the rest out of the shuffle."""
+        """The distinct pages with the lowest draws. A threshold spares the rest the shuffle."""
         html = pages.select(decodable_text("html").alias("html")).where("html != ''")
         [(n_distinct,)] = html.select(F.approx_count_distinct("html")).collect()
         rate = (1.5 * self.sample_size + 30) / max(n_distinct, 1)
         drawn = html.withColumn("draw", uniform("layouts", self.seed, "html"))
-        lowest = drawn.where(F.col("draw") < rate).distinct().orderBy("draw").limit(self.sample_size)
+        likely = drawn.where(F.col("draw") < rate).distinct()
+        lowest = likely.orderBy("draw").limit(self.sample_size)
         part = F.pmod(F.hash("draw"), F.lit(_TRAINING_PARTITIONS))
         dealt = lowest.repartitionById(_TRAINING_PARTITIONS, part)
         return checkpoint(dealt.sortWithinPartitions("draw"))
@@ -181,6 +182,6 @@ def _as_arrays(spark: SparkSession, fitted: GBTClassificationModel) -> tuple[Tre
     for number, weight in enumerate(fitted.treeWeights):
         _, _, feature, threshold, left, right, value = table[table[:, 0] == number].T
         children = np.column_stack([left, right]).astype(np.intp).ravel()
-        depth = fitted.getMaxDepth()
-        trees.append(Tree(feature.astype(np.intp), threshold.copy(), children, weight * value, depth))
+        feature, depth = feature.astype(np.intp), fitted.getMaxDepth()
+        trees.append(Tree(feature, threshold.copy(), children, weight * value, depth))
     return tuple(trees)

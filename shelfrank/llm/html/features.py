@@ -74,7 +74,9 @@ def _sibling_features(
     ]
 
 
-def _headline_features(forest: Forest, is_headline: np.ndarray, plain: np.ndarray) -> list[np.ndarray]:
+def _headline_features(
+    forest: Forest, is_headline: np.ndarray, plain: np.ndarray
+) -> list[np.ndarray]:
     """Where a node stands relative to the page's last headline and to the box around that."""
     nodes, root = np.arange(len(forest)), forest.root
     last = np.zeros(len(forest), np.int64)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from html import escape
+from itertools import batched
 from random import Random
 
 # Every block of the article starts with this private-use character, which serves as its label.
@@ -51,7 +52,7 @@ class Layout:
             if self._chance(self._clutter / 3):
                 parts.insert(self._rng.randint(0, len(parts)), self._named(inset))
         if self._chance(0.1):
-            parts = [f"<section>{''.join(parts[i : i + 3])}</section>" for i in range(0, len(parts), 3)]
+            parts = [f"<section>{''.join(three)}</section>" for three in batched(parts, 3)]
         body = "".join(parts)
         if self._chance(0.3):
             body = self._box("div", "entry-content", body)
@@ -75,8 +76,8 @@ class Layout:
             return f"<table>{f'<tr>{cells}</tr>' * self._rng.randint(1, 3)}</table>"
         if draw < 0.25:
             text += f" {self._link()} {self._words(3, 30)}"
-        shape = ["<p>{}</p>"] * 17 + ["<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "{}<br>"]
-        return self._rng.choice(shape).format(text)
+        rarer = ["<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "{}<br>"]
+        return self._rng.choice(["<p>{}</p>"] * 17 + rarer).format(text)
 
     def _header(self) -> str:
         tag = self._rng.choice(["div", "div", "p", "h1"])

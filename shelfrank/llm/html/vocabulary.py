@@ -10,7 +10,7 @@ INLINE_TAGS = frozenset(
     q rb rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 # Elements without content or end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr input link meta param track".split())
 # Elements whose content is not text of the page.
 OPAQUE_TAGS = ("script", "style", "title", "textarea", "noscript", "template", "iframe")
 
@@ -58,7 +58,7 @@ HINT_KINDS = {
 KINDS = tuple(dict.fromkeys(["text", "hidden", *TAG_KINDS, *HINT_KINDS]))
 
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDING = re.compile(r"""\shidden(?:\s*$|\s*=|\s+[\w-]+=)|display:\s*none|aria-hidden=.true""", re.I)
+_HIDING = re.compile(r"\shidden(?:\s*$|\s*=|\s+[\w-]+=)|display:\s*none|aria-hidden=.true", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 

@@ -85,6 +85,6 @@ class LabelModel:
         start, for_good, for_bad = self.log_odds()
         evidence = (
             F.when(votes[rule] == GOOD, good).when(votes[rule] == BAD, bad).otherwise(0.0)
-            for rule, (good, bad) in enumerate(zip(for_good.tolist(), for_bad.tolist(), strict=True))
+            for rule, (good, bad) in enumerate(np.column_stack([for_good, for_bad]).tolist())
         )
         return sigmoid(sum(evidence, F.lit(start)))

@@ -96,7 +96,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add or replace ``lang_pred`` and its calibrated probability ``score``, from ``text`` alone.
+        """Add or replace ``lang_pred`` and its calibrated probability ``score``, from ``text``.
 
         A text that is null or has no letter gets ``und`` and 0, as do all texts if no language
         was learned. Ties go to the first language by name. Every row is predicted on its own.
@@ -182,7 +182,7 @@ class LanguageIdentifier:
         return LanguageModel(languages, grams, idf, weight_of, live, temperature)
 
     def _sample(self, labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
-        """The texts with the lowest draws. A generous threshold keeps the rest out of the shuffle."""
+        """The texts with the lowest draws. A generous threshold spares the rest the shuffle."""
         quota = max(1, self.sample_size // len(sizes))
         rates = [(1.5 * quota + 30) / max(size, 1) for size in sizes.values()]
         rate = F.map_from_arrays(F.lit(list(sizes)), F.lit(rates))[F.col("lang")]

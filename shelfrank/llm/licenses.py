@@ -61,8 +61,8 @@ class LicenseScanner:
         where a phrase counts as 1 and no finding as 0.
         """
         read = self._read(docs)
-        found = self._join(read).groupBy("row")
-        found = found.agg(F.collect_set("label").alias("labels"), F.max("containment").alias("best"))
+        summary = F.collect_set("label").alias("labels"), F.max("containment").alias("best")
+        found = self._join(read).groupBy("row").agg(*summary)
         phrase_labels = "array_distinct(scan.places.label)"
         all_labels = f"array_union({phrase_labels}, nvl(labels, array()))"
         return read.join(found.hint("merge"), "row", "left").selectExpr(
@@ -111,7 +111,8 @@ class LicenseScanner:
         index = (
             read.sparkSession.sql(f"SELECT inline({sql.array(entries)})")
             .toDF("template", "label", "wanted", "needed")
-            .selectExpr("*", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (at, rank)")
+            .selectExpr("*", "posexplode(wanted) AS (at, rank)")
+            .where("at <= size(wanted) - needed")
         )
 
         least_needed = min(map(self._needed, sets))

@@ -45,6 +45,10 @@ class MatchRule:
         if not len(lengths) or self.shared_grams(lengths).min() < 1:
             raise ValueError("some window could match without a shared q-gram; lower q")
 
+    def window_starts(self, start: int, end: int) -> list[int]:
+        """Where the windows of the passage from ``start`` to ``end`` begin."""
+        return [*range(start, end - self.window, self.stride), max(start, end - self.window)]
+
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in windows of these lengths."""
         return np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
@@ -95,7 +99,7 @@ class QGramIndex:
             (first, min(first + rule.window, end))
             for start, end in zip(folded.starts.tolist(), folded.ends.tolist(), strict=True)
             if end - start >= rule.min_length
-            for first in [*range(start, end - rule.window, rule.stride), max(start, end - rule.window)]
+            for first in rule.window_starts(start, end)
         ]
         self._window_starts, self._window_ends = np.array(windows, np.int64).reshape(-1, 2).T.copy()
         self._overlap = int(rule.budget(np.array(rule.window)))
@@ -142,12 +146,13 @@ class QGramIndex:
             else:
                 yield np.repeat(places + start, counts), self._places[expand_ranges(firsts, counts)]
 
-    def _candidates(self, texts: _Folded, text_places: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def _candidates(self, texts: _Folded, in_text: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Distinct (text, window, lowest diagonal) for bands with enough hits in the window."""
-        diagonals, keys = text_places - places, []
+        diagonals, keys = in_text - places, []
         for back in range(-(-self._overlap // _BAND_STEP) + 1):
             inside = (diagonals & (_BAND_STEP - 1)) + (back - 1) * _BAND_STEP < self._overlap
-            keys.append((((diagonals[inside] >> _BAND_BITS) - back) << _PLACE_BITS) + places[inside])
+            bands = (diagonals[inside] >> _BAND_BITS) - back
+            keys.append((bands << _PLACE_BITS) + places[inside])
         keys = np.sort(np.concatenate(keys))
 
         # In (band, place) order, n hits share a window only if hit i + n - 1 is near hit i.

@@ -88,7 +88,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 ids, with a checksum of its ids."""
+    """Where each piece of a document lies in sequences of 2048 ids, with a checksum of its ids."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     packer = Packer(tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     digests = packer.cut(docs).selectExpr(

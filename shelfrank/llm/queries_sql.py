@@ -16,7 +16,8 @@ WITH texts AS (
     SELECT row, start FROM windows WHERE len(five) = 5
     QUALIFY count(*) OVER (PARTITION BY row, five) > 1
 ), covered AS (
-    SELECT row, count(DISTINCT start + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY row
+    SELECT row, count(DISTINCT start + step) AS n
+    FROM repeated, range(5) AS steps(step) GROUP BY row
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -61,7 +61,8 @@ class SimHash:
             .where("NOT stays OR count > 1")
             .drop("count")
         )
-        marked = lookup(docs.select(F.struct("*").alias("doc"), row_key.alias("id")), surplus, ["id"])
+        keyed = docs.select(F.struct("*").alias("doc"), row_key.alias("id"))
+        marked = lookup(keyed, surplus, ["id"])
         kept = marked.where("stays IS NULL")
         if surplus.frame.where("stays").count():
             kept = kept.union(marked.where("stays").dropDuplicates(["id"]))

@@ -42,7 +42,8 @@ class LengthHistogram:
         ``total_tokens - tokens_at_least + L * docs_at_least`` tokens.
         """
         amounts = self.counts.selectExpr("*", "n_tokens * n_docs AS tokens", "0 AS corpus")
-        summed = with_running_totals(amounts, ["corpus"], [F.desc("n_tokens")], ["n_docs", "tokens"])
+        longest_first = [F.desc("n_tokens")]
+        summed = with_running_totals(amounts, ["corpus"], longest_first, ["n_docs", "tokens"])
         return summed.selectExpr(
             "n_tokens",
             "n_docs",

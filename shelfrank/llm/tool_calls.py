@@ -107,7 +107,10 @@ class ToolCallFormatter:
             return F.transform(calls, event)
 
         def in_waves(calls: Column) -> Column:
-            return let(calls["id"], lambda ids: let(_waves(calls, ids), lambda w: events(calls, ids, w)))
+            def with_ids(ids: Column) -> Column:
+                return let(_waves(calls, ids), lambda waves: events(calls, ids, waves))
+
+            return let(calls["id"], with_ids)
 
         said = F.btrim(F.regexp_replace(text, _CALL, ""), F.lit(" \t\r\n"))
         spoken = F.filter(F.array(_event(kind=F.lit("text"), body=said)), lambda e: e["body"] != "")
@@ -212,8 +215,10 @@ def _linked(events: DataFrame) -> DataFrame:
         rank = F.col("rank") * F.when(F.isnull("call_id"), sign).otherwise(1)
         return rows.select("link", rank.alias("rank"), F.struct("*").alias(name))
 
-    pairs = side(calls, "call", 1).join(side(results, "result", -1).hint("shuffle_hash"), _LINK, "full")
-    call_fault = """CASE WHEN call.is_unmet THEN 'unknown_dependency' WHEN rank > 1 THEN 'duplicate_id'
+    hashed = side(results, "result", -1).hint("shuffle_hash")
+    pairs = side(calls, "call", 1).join(hashed, _LINK, "full")
+    call_fault = """CASE WHEN call.is_unmet THEN 'unknown_dependency'
+                         WHEN rank > 1 THEN 'duplicate_id'
                          WHEN result IS NULL THEN 'no_result' END"""
     own = "{0}.turn, {0}.role, {0}.kind, {0}.body, nvl({0}.fault, {1})".format
     both = f"""{own("call", call_fault)}, {own("result", "if(call IS NULL, 'no_call', NULL)")}"""
