@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ R = TypeVar("R")
 HOT_KEY_ROWS = "spark.shelfrank.hotKeyRows"
 BROADCAST_BYTES = "spark.shelfrank.broadcastBytes"
 
+USUAL_FIT_PARTITIONS = 8
+
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
@@ -43,6 +46,22 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows one key may have before its work is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
@@ -68,13 +87,14 @@ def shuffle_width(spark: SparkSession, needed: float = math.inf) -> int:
     return max(core_count(spark), math.ceil(min(configured, needed)))
 
 
-def partition_count(spark: SparkSession, work: int, least: int, most: int) -> int:
-    """Partitions for ``work`` units: one per core, each with ``least`` to ``most`` units.
+def partition_count(work: int, least: int, most: int) -> int:
+    """Partitions for a fit on ``work`` units: a few, each with ``least`` to ``most`` units.
 
-    Iterative fits launch every task hundreds of times, so tiny partitions cost more than
-    they save, while oversized ones do not fit in memory.
+    Iterative fits launch every task hundreds of times, so tiny partitions cost more than they
+    save, while oversized ones do not fit in memory. The count shapes the model, so it follows
+    from the data alone and is the same on every cluster.
     """
-    return max(1, math.ceil(work / most), min(core_count(spark), math.ceil(work / least)))
+    return max(1, math.ceil(work / most), min(USUAL_FIT_PARTITIONS, math.ceil(work / least)))
 
 
 def run_concurrently(

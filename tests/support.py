@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -28,22 +27,6 @@ LARGE_DATA_SETTINGS = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -126,6 +109,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_of_a_step(df: DataFrame) -> int:
+    """Run the plan, and count the rows of the operator that gives the most."""
+
+    def most(node) -> int:
+        name, counter = node.nodeName(), node.metrics().get("numOutputRows")
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return most(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        below = (most(node.children().apply(n)) for n in range(node.children().size()))
+        return max([counter.get().value() if counter.isDefined() else 0, *below])
+
+    df.collect()
+    return most(df._jdf.queryExecution().executedPlan())
+
+
 def lose_executor(spark: SparkSession) -> None:
     """Forget every shuffle output and cached block, as when the only executor dies."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfrank.session import BROADCAST_BYTES, core_count, partition_count, run_concurrently
+from shelfrank.session import BROADCAST_BYTES, partition_count, run_concurrently, session_settings
 from shelfrank.storage import (
     materialize,
     read_document,
@@ -12,7 +12,6 @@ from shelfrank.storage import (
     shared_folder,
     write_document,
 )
-from tests.support import session_settings
 
 
 def test_scratch_paths_are_new_and_lie_in_the_configured_folder(spark):
@@ -44,10 +43,8 @@ def test_a_document_replaces_the_one_before(spark, tmp_path):
         assert read_document(spark, str(tmp_path / "document")) == document
 
 
-def test_partitions_follow_the_cores_within_their_size_limits(spark):
-    cores = core_count(spark)
-    counts = [partition_count(spark, work, 10, 100) for work in (0, 10, 50 * cores, 300 * cores)]
-    assert counts == [1, 1, cores, 3 * cores]
+def test_partitions_follow_the_data_within_their_size_limits():
+    assert [partition_count(work, 10, 100) for work in (0, 10, 30, 400, 2_400)] == [1, 1, 3, 8, 24]
 
 
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):

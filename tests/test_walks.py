@@ -7,8 +7,9 @@ from itertools import pairwise
 import pytest
 
 from shelfrank.recall.walks import RandomWalks
+from shelfrank.session import session_settings
 from shelfrank.storage import local_frame
-from tests.support import LARGE_DATA_SETTINGS, rows_of, session_settings
+from tests.support import LARGE_DATA_SETTINGS, rows_of
 
 GRAPH = {
     1: {2: 3.0, 3: 1.0},
