@@ -39,21 +39,26 @@ def penalties(logistic, ones):
 
 
 @pytest.mark.parametrize("logistic", [Logistic(c=0.5), Logistic(l2=0.3)])
+@pytest.mark.usefixtures("at_any_size")
 def test_both_conventions_reach_their_optimum(problem, logistic):
     design, ones, labels = problem
     optimum = newton_logistic(ones, labels, penalties(logistic, ones))
     assert coefficients(logistic.fit(design)) == pytest.approx(optimum, abs=1e-3)
 
 
-@pytest.mark.parametrize("logistic", [Logistic(c=0.5), Logistic(l2=0.3)])
-@pytest.mark.usefixtures("as_if_large")
-def test_a_model_too_wide_to_broadcast_comes_close(problem, logistic):
-    design, ones, labels = problem
-    optimum = newton_logistic(ones, labels, penalties(logistic, ones))
-    scored = design.scored_by(logistic.fit(design)).toPandas().sort_values("line_no")
-    assert np.abs(
-        scored.probability - 1 / (1 + np.exp(-ones @ optimum[:-1] - optimum[-1]))
-    ).mean() < 0.01
+@pytest.mark.usefixtures("at_any_size")
+def test_positions_may_hold_amounts_and_constant_or_unused_ones_weigh_nothing(spark):
+    rng = np.random.default_rng(0)
+    numbers = rng.normal([3, 0], [10, 0.1], (400, 2))
+    labels = (rng.logistic(size=400) < numbers @ [0.1, 9]).astype(int)
+    rows = [(n, int(labels[n]), [0, 1, 2], [*numbers[n], 7.0]) for n in range(400)]
+    schema = "line_no bigint, label int, positions array<int>, amounts array<double>"
+    design, logistic = DesignMatrix.store(local_frame(spark, rows, schema), 4), Logistic(l2=0.3)
+    model = logistic.fit(design)
+    *weights, intercept = newton_logistic(numbers, labels, penalties(logistic, numbers))
+    assert coefficients(model) == pytest.approx([*weights, 0, 0, intercept], abs=1e-3)
+    scores = [row.probability for row in sorted(design.scored_by(model).collect())]
+    assert scores == pytest.approx(1 / (1 + np.exp(-numbers @ weights - intercept)), abs=1e-3)
 
 
 def test_one_class_gives_no_model_and_null_scores(problem):
@@ -73,6 +78,7 @@ def test_an_exported_model_has_its_intercept_last_and_scores_from_the_file(spark
     assert_same_rows(scored, [(1, 1 / (1 + np.exp(-1.5))), (2, 1 / (1 + np.exp(1)))])
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_exported_category_weights_are_the_optimum(spark, awkward_folder):
     *weights, intercept = sorted(click_models.logistic_weights(spark, awkward_folder).collect())
     assert (intercept.position, intercept.field, intercept.code) == (
