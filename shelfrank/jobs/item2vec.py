@@ -42,7 +42,7 @@ def run_item2vec(
     skip_gram = skip_gram or SkipGram()
     log = parse_rating_lines(lines, DUMP).stored().quarantine(quarantine)
     train, test = train_and_last_k(log, k)
-    vectors = skip_gram.fit(history_sentences(train))
+    vectors = skip_gram.fit(history_sentences(train, skip_gram.window))
     search = approximate_nearest_items if approximate else nearest_items
     neighbours = search(vectors, skip_gram.size, k)
     recommendations = checkpoint(recommend(train, neighbours, k, digits=None))

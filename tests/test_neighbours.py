@@ -3,8 +3,14 @@
 import numpy as np
 import pytest
 
+from shelfrank.functions.arrow import flat_values
 from shelfrank.plans import recall
-from shelfrank.recall.embedding import SENTENCE_LENGTH, SkipGram, history_sentences
+from shelfrank.recall.embedding import (
+    SENTENCE_LENGTH,
+    NegativeSampling,
+    SkipGram,
+    history_sentences,
+)
 from shelfrank.recall.neighbours import approximate_nearest_items, nearest_items
 from shelfrank.storage import local_frame
 from tests.support import data_folder, rows_of
@@ -50,17 +56,19 @@ def test_approximate_search_finds_most_neighbours_with_or_without_clusters(spark
     assert (found.score >= fifth_best[found.item_id] - 1e-9).sum() >= 0.9 * 5 * len(matrix)
 
 
-def test_a_long_history_is_cut_into_sentences_without_losing_items(spark):
+def test_every_window_pair_of_a_long_history_is_trained_exactly_once(spark):
     n_items = 2 * SENTENCE_LENGTH + 1
     log = spark.range(n_items).selectExpr(
         "id AS line_no", "1 AS user_id", "id AS item_id", "0 AS epoch_s"
     )
-    sentences = sorted(row.sentence for row in history_sentences(log).collect())
-    assert [len(sentence) for sentence in sentences] == [SENTENCE_LENGTH, SENTENCE_LENGTH, 1]
-    assert np.concatenate(sentences).tolist() == list(range(n_items))
+    batch = history_sentences(log).withColumnRenamed("sentence", "features").toArrow()
+    items, pairs = flat_values(batch["features"]), []
+    for gap, is_pair in NegativeSampling(window=5).pairs(batch):
+        pairs += zip(items[:-gap][is_pair], items[gap:][is_pair], strict=True)
+    assert len(batch) == 3
+    assert sorted(pairs) == [(i, j) for i in range(n_items) for j in range(n_items)[i + 1 : i + 6]]
 
 
-@pytest.mark.usefixtures("at_any_size")
 def test_items_that_occur_together_get_similar_vectors(spark):
     rng = np.random.default_rng(0)
     sentences = [(10 * (n % 6) + rng.permutation(10)[:6]).tolist() for n in range(900)] + [[60]]
