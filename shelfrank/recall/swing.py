@@ -8,16 +8,19 @@ scores nothing. So each user carries a *profile*, the list of their popular item
 
 * Users are paired through the other items, each of which has few. Intersecting two profiles
   then tells which popular items the pair shares as well.
-* Users who share nothing but popular items matter only through their profiles. Their weights
-  are summed per profile, and profiles are paired only where they have two items in common.
+* Users who share nothing but popular items matter only through their profiles. For short
+  profiles nothing is paired: 1 / (smoothing + shared items) is an alternating sum over the
+  subsets that two users share, so summing weights per subset gives the scores in linear time.
+* A long profile has too many subsets, and is paired with those that have two items in common.
 * A *heavy* user, whose profile would be too long, gets none and is paired through every item.
 
-All three steps are exact: no user or item is sampled or left out.
+All steps are exact: no user or item is sampled or left out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +33,16 @@ from shelfrank.session import shuffle_width
 from shelfrank.storage import Measured, checkpoint, materialize
 
 _PAIRED_ROWS_PER_TASK = 20_000
+_SUBSETS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Swing:
     """The constants of the score. A user's weight is ``(items + size_offset) ** -size_exponent``.
 
-    The two limits change the plan, never the result: an item with more than
-    ``max_paired_users`` users is popular, and a user with more than ``max_profile_items``
-    popular items is heavy.
+    The limits change the plan, never the result: an item with more than ``max_paired_users``
+    users is popular, a profile of more than ``max_summed_items`` is long, and a user with more
+    than ``max_profile_items`` popular items is heavy.
     """
 
     size_offset: float = 5
@@ -46,13 +50,14 @@ class Swing:
     smoothing: float = 1
     max_paired_users: int = 500
     max_profile_items: int = 200
+    max_summed_items: int = 12
 
     def similarity(self, log: DataFrame) -> DataFrame:
         """(item_id, other_item_id, score) for every two items held together by two users."""
         holdings = self._holdings(log)
         terms = self._user_pair_terms(holdings)
         if holdings.n_popular >= 2:
-            terms = terms.union(self._profile_pair_terms(holdings))
+            terms = terms.union(self._profile_terms(holdings))
         scores = terms.groupBy("low", "high").agg(F.sum("term").alias("score"))
         both_ways = "stack(2, low, high, high, low) AS (item_id, other_item_id)"
         return scores.selectExpr(both_ways, "score")
@@ -113,10 +118,12 @@ class Swing:
         first_only = _as_meetings(pairs, "low", "high").where("high = get(common, 1)")
         return first_only.selectExpr("* EXCEPT (low, high)", "bigint(NULL) AS item_id")
 
-    def _pairs(self, rows: DataFrame, keys: list[str], owner: str) -> DataFrame:
-        """Join the rows to themselves, dealing any crowded key over many tasks."""
+    def _pairs(
+        self, rows: DataFrame, keys: list[str], owner: str, among: str = "true"
+    ) -> DataFrame:
+        """Join the rows to those ``among`` them, dealing any crowded key over many tasks."""
         stored = materialize(rows)
-        own, others = stored.frame, stored.view(_as_others(stored.frame, keys))
+        own, others = stored.frame, stored.view(_as_others(stored.frame.where(among), keys))
         if stored.fits_broadcast:
             # Each owner's pairs then arise in one partition and are grouped without a shuffle.
             width = shuffle_width(rows.sparkSession, stored.n_rows / _PAIRED_ROWS_PER_TASK)
@@ -132,7 +139,7 @@ class Swing:
             f"weight / ({smoothing} + greatest(size(common), 1)) AS profile_term",
             "posexplode_outer(items) AS (place, first)",
         )
-        # Profile items come last in a list. For two of them, the profile pairs have already
+        # Profile items come last in a list. For two of them, the profile terms have already
         # counted these users as if they shared nothing else, so only the difference is due.
         seconds = firsts.selectExpr(
             "first",
@@ -143,15 +150,52 @@ class Swing:
             "least(first, second) AS low", "greatest(first, second) AS high", "term"
         )
 
-    def _profile_pair_terms(self, holdings: _Holdings) -> DataFrame:
-        profiles = holdings.users.frame.groupBy("profile").agg(
-            F.expr("sum(weight) AS weight"),
-            F.expr("sum(weight * weight) AS self_pairs"),
-            F.expr("count(*) AS n_users"),
-            F.expr("min(user_id) AS first_user"),
+    def _profile_terms(self, holdings: _Holdings) -> DataFrame:
+        """What all users add to pairs of popular items, as if they shared only profile items."""
+        profiles = checkpoint(
+            holdings.users.frame.where("size(profile) >= 2")
+            .groupBy("profile")
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr("sum(weight * weight) AS self_pairs"),
+                F.expr("count(*) AS n_users"),
+                F.expr("min(user_id) AS first_user"),
+            )
+            .withColumn("is_long", F.size("profile") > self.max_summed_items)
         )
-        pairs = self._pairs(_with_item_pairs(profiles), ["low", "high"], "first_user").where(
-            "first_user < other_first_user OR (first_user = other_first_user AND n_users > 1)"
+        subsets = "nvl(sum(if(is_long, 0, pow(2, size(profile)))), 0)"
+        [(n_long, n_subsets)] = profiles.selectExpr("count_if(is_long)", subsets).collect()
+        width = shuffle_width(profiles.sparkSession, n_subsets / _SUBSETS_PER_TASK)
+        terms = self._subset_terms(profiles.where("NOT is_long").repartition(width, "first_user"))
+        return terms.union(self._long_profile_terms(profiles)) if n_long else terms
+
+    def _subset_terms(self, profiles: DataFrame) -> DataFrame:
+        """Each set S of items adds c(|S| - 2) (W ** 2 - Q) to all its pairs.
+
+        W and Q sum the weights and squared weights of its holders, so W ** 2 - Q covers their
+        ordered pairs. With a = smoothing + 2 and c(m) = (-1) ** m m! / (a (a + 1) ... (a + m)),
+        the c of all subsets of n further shared items add up to exactly 1 / (a + n).
+        """
+        a, places = self.smoothing + 2, range(max(self.max_summed_items, 2))
+        factors = accumulate(places[1:], lambda c, m: -c * m / (a + m), initial=1 / a)
+        members = (f"if((mask & {2**i}) > 0, slice(profile, {i + 1}, 1), array())" for i in places)
+        masks = "explode(sequence(3, shiftleft(1, size(profile)) - 1)) AS mask"
+        sums = ("pow(sum(weight), 2) - sum(self_pairs) AS pairs", "sum(n_users) AS n")
+        shared = (
+            profiles.selectExpr("*", masks)
+            .where("bit_count(mask) >= 2")
+            .groupBy(F.expr(f"concat({', '.join(members)}) AS profile"))
+            .agg(*map(F.expr, sums))
+            .where("n >= 2")
+        )
+        term = f"pairs * {sql.array(map(sql.double, factors))}[size(profile) - 2] AS term"
+        return _with_item_pairs(shared.selectExpr("profile", term)).select("low", "high", "term")
+
+    def _long_profile_terms(self, profiles: DataFrame) -> DataFrame:
+        pairs = self._pairs(_with_item_pairs(profiles), ["low", "high"], "first_user", "is_long")
+        pairs = pairs.where(
+            "NOT is_long OR first_user < other_first_user"
+            " OR (first_user = other_first_user AND n_users > 1)"
         )
         within, between = "weight * weight - self_pairs", "2 * weight * other_weight"
         weight = f"if(first_user = other_first_user, {within}, {between})"

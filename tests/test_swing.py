@@ -9,7 +9,7 @@ import pytest
 from shelfrank.recall.recommend import recommend
 from shelfrank.recall.swing import Swing
 from shelfrank.storage import local_frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, most_rows_of_a_step, rows_of
 
 
 def as_log(spark, item_sets):
@@ -40,9 +40,11 @@ def test_a_small_example_by_hand(spark):
     assert upper == pytest.approx({(1, 2): 0.427640, (1, 3): 0.116629, (2, 3): 0.116629}, abs=1e-6)
 
 
-@pytest.mark.parametrize("limits", [(1_000, 9), (45, 9), (20, 3), (0, 99), (0, 6), (0, 0)])
-def test_scores_do_not_depend_on_who_counts_as_popular_or_heavy(spark, item_sets, limits):
-    swing = Swing(max_paired_users=limits[0], max_profile_items=limits[1])
+@pytest.mark.parametrize(
+    "limits", [(1_000, 9, 9), (45, 9, 9), (20, 3, 2), (0, 99, 12), (0, 99, 0), (0, 6, 4), (0, 0, 0)]
+)
+def test_scores_do_not_depend_on_who_counts_as_popular_heavy_or_long(spark, item_sets, limits):
+    swing = Swing(5, 0.35, 1, *limits)
     assert_same_rows(swing.similarity(as_log(spark, item_sets)), swing_by_definition(item_sets))
 
 
@@ -87,6 +89,16 @@ def test_hundreds_of_popular_items_cost_no_user_pairs_either(spark):
     assert_same_rows(scores, [(3, 401, score), (401, 3, score)])
 
 
+def test_work_is_linear_in_the_users_of_popular_items(spark):
+    def work(n_users, swing):
+        draws = np.random.default_rng(0).integers(40, size=(n_users, 4)).tolist()
+        return most_rows_of_a_step(swing.similarity(as_log(spark, [[-1, -2, *d] for d in draws])))
+
+    smaller, larger = (work(n_users, Swing(max_paired_users=100)) for n_users in (2_000, 4_000))
+    assert larger < 2.1 * smaller
+    assert smaller < work(2_000, Swing(max_paired_users=500)) / 10
+
+
 def test_an_item_reached_twice_is_recommended_once_at_its_best_score(spark):
     scores = [(1, 2, 0.9), (1, 3, 0.5), (2, 3, 0.7), (1, 5, 0.1000001), (2, 4, 0.1)]
     neighbours = local_frame(spark, scores, "item_id bigint, neighbour_id bigint, score double")
