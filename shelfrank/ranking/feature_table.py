@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import sql
 from shelfrank.functions.vectors import random_vector
 from shelfrank.operators.skew import lookup
-from shelfrank.storage import Measured, checkpoint, measure
+from shelfrank.storage import Measured, checkpoint, measure_parts
 
 _SCHEMA = "name string, linear double, embedding array<double>"
 
@@ -50,8 +50,8 @@ class FeatureTable:
         """
         named = df.selectExpr("*", *(f"{_name(f)} AS _name{i}" for i, f in enumerate(fields)))
         joined = named
-        for i in range(len(fields)):
-            view = self._measured.view(self.rows.toDF(f"_name{i}", f"_linear{i}", f"_embedding{i}"))
+        for i, own in enumerate(self._by_field(tuple(fields))):
+            view = own.view(own.frame.toDF(f"_name{i}", f"_linear{i}", f"_embedding{i}"))
             joined = lookup(joined, view, [f"_name{i}"], keys_of=named)
         linear = " + ".join(f"nvl(_linear{i}, 0)" for i in range(len(fields)))
         vectors = (f"nvl(_embedding{fields.index(f)}, array_repeat(0D, {size}))" for f in embedded)
@@ -59,9 +59,16 @@ class FeatureTable:
         kept = map(sql.name, df.columns)
         return joined.selectExpr(*kept, f"{linear} AS linear", f"{embeddings} AS embeddings")
 
+    def _by_field(self, fields: tuple[str, ...]) -> list[Measured]:
+        """Each field's rows under their own size, so that a large field alone is shuffled."""
+        if fields not in self._measured:
+            owns = [f"startswith(name, {sql.string(field + '=')})" for field in fields]
+            self._measured[fields] = measure_parts(self.rows, owns)
+        return self._measured[fields]
+
     @cached_property
-    def _measured(self) -> Measured:
-        return measure(self.rows)
+    def _measured(self) -> dict[tuple[str, ...], list[Measured]]:
+        return {}
 
 
 @dataclass(frozen=True)

@@ -89,9 +89,15 @@ class Measured:
 
 def measure(stored: DataFrame) -> Measured:
     """Count the rows and bytes of a table that is cheap to read again."""
-    row_bytes = _struct_bytes(stored.schema)
-    [(n_rows, n_bytes)] = stored.selectExpr("count(*)", f"sum({row_bytes})").collect()
-    return Measured(stored, n_rows, (n_bytes or 0) + n_rows * _ROW_OVERHEAD_BYTES)
+    return measure_parts(stored, ["true"])[0]
+
+
+def measure_parts(stored: DataFrame, conditions: Sequence[str]) -> list[Measured]:
+    """Like :func:`measure` for the rows that meet each condition, all in one pass."""
+    row_bytes = f"{_ROW_OVERHEAD_BYTES}L + {_struct_bytes(stored.schema)}"
+    sums = (f"struct(count_if({c}), nvl(sum(if({c}, {row_bytes}, 0)), 0))" for c in conditions)
+    [sizes] = stored.selectExpr(*sums).collect()
+    return [Measured(stored.where(c), *size) for c, size in zip(conditions, sizes, strict=True)]
 
 
 def materialize(df: DataFrame) -> Measured:
@@ -110,6 +116,9 @@ def _field_bytes(field: StructField, prefix: str) -> str:
     if isinstance(field.dataType, StringType):
         return f"{_FIELD_BYTES}L + coalesce(octet_length({name}), 0)"
     if isinstance(field.dataType, ArrayType):
+        if isinstance(field.dataType.elementType, StringType | StructType):
+            each = _field_bytes(StructField("element", field.dataType.elementType), "")
+            return f"nvl(aggregate({name}, {2 * _FIELD_BYTES}L, (n, element) -> n + {each}), 0)"
         return f"{_FIELD_BYTES}L * (2 + coalesce(array_size({name}), 0))"
     return f"{_FIELD_BYTES}L"
 
