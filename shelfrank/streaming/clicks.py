@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.features.clicks import attach_categories
 from shelfrank.functions.times import parse_timestamp
+from shelfrank.operators.rows import union_tagged
 from shelfrank.operators.sampling import labelled
+from shelfrank.operators.skew import lookup
 from shelfrank.ranking.logistic import LinearModel
 from shelfrank.sources.click_schema import CATEGORY_FIELDS, SHARD_TYPES
 from shelfrank.sources.clicks import parse_click_lines, shard_columns
 from shelfrank.sources.exports import read_index
 from shelfrank.sources.lines import ParsedLines
 from shelfrank.sources.tables import as_ddl
+from shelfrank.storage import materialize
 from shelfrank.streaming.tables import AppendTable, UpsertTable, for_each_batch
 
 WEEK_DAYS = 7
@@ -58,7 +60,7 @@ def ingest_shards(
     """Append each valid line once, however late or often it is delivered.
 
     No watermark can bound that promise, so the stream remembers a 32-byte digest of every
-    line. Use the RocksDB state store once those outgrow the executors' memory.
+    line, on the executors' disks.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +75,7 @@ def ingest_shards(
             parsed.lines.unpersist()
 
     digested = lines.selectExpr("file_name", "line", "unhex(sha2(line, 256)) AS digest")
-    thinned = digested.mapInArrow(_without_nearby_copies, digested.schema)
+    thinned = digested.where(_is_first_nearby("digest"))
     first_deliveries = thinned.dropDuplicates(["digest"]).drop("digest")
     return for_each_batch(first_deliveries, write, checkpoint_path, interval)
 
@@ -83,23 +85,21 @@ def count_products(
 ) -> StreamingQuery:
     """Keep the one-day and seven-day counters of every product day current.
 
-    A row counts towards its own day and the six after it, so a late one corrects exactly the
-    days it affects.
+    The state holds one entry per product and day. Weeks are summed from those days, so a late
+    row corrects its own day and the six after it.
     """
-    usable = labelled(impressions).where("log_date IS NOT NULL")
-    reach = usable.selectExpr(
-        "pid", "log_date", "label", f"explode(sequence(0, {WEEK_DAYS - 1})) AS age"
-    )
-    totals = reach.groupBy("pid", F.expr("date_add(log_date, age) AS log_date")).agg(
-        F.expr("count_if(age = 0) AS shown_day"),
-        F.expr("count_if(age = 0 AND label = 1) AS clicked_day"),
-        F.expr("count(*) AS shown_week"),
-        F.expr("count_if(label = 1) AS clicked_week"),
-    )
-    changed = totals.where("shown_day > 0").selectExpr(
-        "*", "clicked_week / shown_week AS click_rate_week"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = counters.versions_before(batch.sparkSession, batch_id)
+        counters.write(_corrected_weeks(batch, earlier), batch_id)
+
+    days = (
+        labelled(impressions)
+        .where("log_date IS NOT NULL")
+        .groupBy("pid", "log_date")
+        .agg(F.expr("count(*) AS shown_day"), F.expr("count_if(label = 1) AS clicked_day"))
     )
-    return for_each_batch(changed, counters.write, checkpoint_path, interval, "update")
+    return for_each_batch(days, write, checkpoint_path, interval, "update")
 
 
 def score_impressions(
@@ -131,7 +131,39 @@ def score_impressions(
     return for_each_batch(needed, write, checkpoint_path, interval)
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams de-duplicate only after the shuffle, where a flood of one line would hit one task."""
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
+def _corrected_weeks(changed_days: DataFrame, stored: DataFrame) -> DataFrame:
+    """The counters of every day whose week holds a changed day."""
+    changed, reach = materialize(changed_days), WEEK_DAYS - 1
+    [(first, last)] = changed.frame.selectExpr("min(log_date)", "max(log_date)").collect()
+    earliest, latest = F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach)
+    nearby = stored.where(F.col("log_date").between(earliest, latest)).select(changed_days.columns)
+    context = lookup(nearby, changed.view(changed.frame.select("pid")), ["pid"], "left_semi")
+    week = f"OVER (PARTITION BY pid ORDER BY unix_date(log_date) RANGE {reach} PRECEDING)"
+    return (
+        union_tagged({True: changed.frame, False: context}, "is_changed")
+        .repartition("pid")
+        .groupBy("pid", "log_date")
+        # Counts only grow, so a day's highest version is its current one.
+        .agg(*(F.max(name).alias(name) for name in ("shown_day", "clicked_day", "is_changed")))
+        .selectExpr(
+            "* EXCEPT (is_changed)",
+            f"sum(shown_day) {week} AS shown_week",
+            f"sum(clicked_day) {week} AS clicked_week",
+            f"max(is_changed) {week} AS is_affected",
+        )
+        .where("is_affected")
+        .selectExpr("* EXCEPT (is_affected)", "clicked_week / shown_week AS click_rate_week")
+    )
+
+
+def _is_first_nearby(digest: str) -> Column:
+    """Whether a digest is the first of its kind in its Arrow batch; nothing else leaves the JVM.
+
+    Streams de-duplicate only after the shuffle, where a flood of one line would hit one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(digests: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(digests, digests).to_numpy() == np.arange(len(digests)))
+
+    return is_first.asNondeterministic()(digest)

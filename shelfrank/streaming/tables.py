@@ -13,10 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.storage import finished_outputs
+from shelfrank.session import session_settings
+from shelfrank.storage import finished_outputs, local_frame
 
 BATCH = "batch"
 
+# Late rows are never dropped, so state only grows. RocksDB keeps it on disk rather than on the
+# heap, and a batch then checkpoints its changes rather than all of it.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -28,7 +38,8 @@ def for_each_batch(
     """Start a stream that runs every ``interval``, or else stops once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint_path).start()
+    with session_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint_path).start()
 
 
 @dataclass(frozen=True)
@@ -78,15 +89,28 @@ class UpsertTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
+        versions = self._versions(spark)
+        columns = [column for column in versions.columns if column != BATCH]
+        current = F.max_by(F.struct(*columns), F.struct(*self.version)).alias("current")
+        return versions.groupBy(*self.keys).agg(current).select("current.*")
+
+    def versions_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that were current before a batch, unmerged with some other versions.
+
+        Those are rows that they replaced and, if the batch is replayed, the batch's own.
+        """
+        if batch_id == 0:
+            return local_frame(spark, [], self.schema)
+        return self._versions(spark).drop(BATCH)
+
+    def _versions(self, spark: SparkSession) -> DataFrame:
         versions = self._changes.read_batches(spark)
         newest = self._newest_snapshot(spark)
         if newest is not None:
             snapshot = spark.read.schema(self.schema).parquet(f"{self.path}/snapshots/{newest}")
             later = versions.where(F.col(BATCH) > newest)
             versions = later.unionByName(snapshot.withColumn(BATCH, F.lit(newest)))
-        columns = [column for column in versions.columns if column != BATCH]
-        current = F.max_by(F.struct(*columns), F.struct(*self.version)).alias("current")
-        return versions.groupBy(*self.keys).agg(current).select("current.*")
+        return versions
 
     @property
     def _changes(self) -> AppendTable:

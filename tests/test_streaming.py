@@ -10,12 +10,13 @@ import pytest
 from shelfrank.cli import main
 from shelfrank.features.clicks import category_index
 from shelfrank.ranking.logistic import LinearModel
+from shelfrank.session import session_settings
 from shelfrank.sources.exports import write_index
 from shelfrank.storage import local_frame
 from shelfrank.streaming import baskets, clicks, ratings
 from shelfrank.streaming.tables import UpsertTable
 from tests.awkward_tables import shard_line
-from tests.support import LOG_SCHEMA, assert_same_rows, rows_of, session_settings
+from tests.support import LOG_SCHEMA, assert_same_rows, rows_of
 
 
 class Stream:
@@ -85,6 +86,18 @@ def test_a_late_impression_corrects_the_week_it_falls_in(spark, stream):
     assert rows_of(clicks.counter_table(stream.table).read(spark)) == expected
 
 
+def test_counter_state_is_one_entry_per_product_day_in_rocksdb(spark, stream, tmp_path):
+    schema = "pid bigint, log_date date, label int"
+    stream.deliver_rows([(n % 3, date(2024, 3, 1 + n % 2), 0) for n in range(60)], schema)
+    arrivals = spark.readStream.schema(schema).parquet(str(tmp_path / "arrivals"))
+    query = clicks.count_products(arrivals, clicks.counter_table(stream.table), str(tmp_path / "p"))
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 6
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert list((tmp_path / "p" / "state").rglob("*.changelog"))
+
+
 def test_a_late_rating_never_replaces_a_newer_one(spark, stream):
     stream.deliver_rows([(1, 1, 1, 4.0, 20), (2, 1, 2, 3.0, 20)], LOG_SCHEMA)
     stream.catch_up("stream-ratings")
