@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.features.vocabulary import Vocabulary
 from shelfrank.operators.interactions import latest_ratings
+from shelfrank.operators.windows import sorted_lists
+from shelfrank.storage import checkpoint
 
 _ORIENTATIONS = {"items": ("item", "user"), "users": ("user", "item")}
 
@@ -46,29 +48,26 @@ def rating_vectors(
     if orientation not in _ORIENTATIONS:
         raise ValueError(f"orientation must be 'items' or 'users', not {orientation!r}")
     major, minor = _ORIENTATIONS[orientation]
-    blocks = [F.expr(f"{minor}_idx DIV {block_size}")] if block_size else []
-    return (
-        with_dense_ids(latest_ratings(log), id_maps, how="inner")
-        .groupBy(f"{major}_id", f"{major}_idx", *blocks)
-        .agg(F.sort_array(F.collect_list(F.struct(f"{minor}_idx", "rating"))).alias("cells"))
-        .selectExpr(
-            f"{major}_id",
-            f"{major}_idx",
-            f"cells.{minor}_idx AS {minor}_indices",
-            f"cells.rating AS {minor}_ratings",
-            f"{id_maps.sizes[f'{minor}_id']}L AS width",
-        )
+    block = F.expr(f"{minor}_idx DIV {block_size}") if block_size else F.lit(0)
+    cells = checkpoint(with_dense_ids(latest_ratings(log), id_maps, how="inner"))
+    keys, fields = [f"{major}_id", f"{major}_idx", "block"], [f"{minor}_idx", "rating"]
+    return sorted_lists(cells.withColumn("block", block), keys, fields).selectExpr(
+        f"{major}_id",
+        f"{major}_idx",
+        f"entries.{minor}_idx AS {minor}_indices",
+        f"entries.rating AS {minor}_ratings",
+        f"{id_maps.sizes[f'{minor}_id']}L AS width",
     )
 
 
 def heldout_profiles(split: DataFrame) -> DataFrame:
     """Pair each user's held-out ratings with their training ratings, both in item order."""
-    cells = "sort_array(collect_list(struct(item_id, rating)) FILTER (WHERE {}))"
     return (
-        split.groupBy("user_id")
-        .agg(
-            F.expr(cells.format("is_train")).alias("train"),
-            F.expr(cells.format("NOT is_train")).alias("heldout"),
+        sorted_lists(checkpoint(split), ["user_id"], ["item_id", "rating", "is_train"])
+        .selectExpr(
+            "user_id",
+            "filter(entries, entry -> entry.is_train) AS train",
+            "filter(entries, entry -> NOT entry.is_train) AS heldout",
         )
         .where("size(heldout) > 0")
         .selectExpr(

@@ -17,7 +17,7 @@ from shelfrank.functions.times import calendar_fields, from_epoch
 from shelfrank.operators.numbering import with_position
 from shelfrank.operators.rows import with_every_group
 from shelfrank.operators.skew import lookup
-from shelfrank.operators.windows import with_previous, with_rank
+from shelfrank.operators.windows import sorted_lists, with_previous, with_rank
 from shelfrank.storage import checkpoint
 
 TIME_ORDER = ("epoch_s", "line_no")
@@ -53,15 +53,11 @@ def user_sequences(log: DataFrame) -> DataFrame:
 
     Repeats are removed before a user's rows meet, so a list is never longer than the catalogue.
     """
-    return (
-        first_occurrences(log)
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*TIME_ORDER, "item_id"))).alias("history"))
-        .selectExpr(
-            "user_id",
-            "CAST(history.item_id AS array<string>) AS item_sequence",
-            "size(history) AS n_items",
-        )
+    firsts = checkpoint(first_occurrences(log))
+    return sorted_lists(firsts, ["user_id"], [*TIME_ORDER, "item_id"]).selectExpr(
+        "user_id",
+        "CAST(entries.item_id AS array<string>) AS item_sequence",
+        "size(entries) AS n_items",
     )
 
 

@@ -90,6 +90,23 @@ def with_previous(
     return result.union(carried.select(result.columns))
 
 
+def sorted_lists(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per group with ``entries``, the structs of its ``fields`` in ascending order.
+
+    A hot group is sorted in slices side by side. Its one task only joins their ends.
+    """
+
+    def gathered(rows: DataFrame, *by: str) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct(*fields)))
+        return rows.groupBy(*keys, *by).agg(entries.alias("entries"))
+
+    ordinary, hot = _separate_hot_groups(df.select(*keys, *fields), keys, fields)
+    if hot is None:
+        return gathered(ordinary)
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "entries")))["entries"])
+    return gathered(ordinary).union(gathered(hot, SLICE).groupBy(*keys).agg(joined))
+
+
 def _separate_hot_groups(
     df: DataFrame, keys: Sequence[str], order: Order
 ) -> tuple[DataFrame, DataFrame | None]:

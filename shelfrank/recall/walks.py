@@ -108,6 +108,8 @@ class RandomWalks:
             "degree = 0 OR (draw >= low AND draw < high)"
         )
         if least < most:
+            if not graph.links.fits_broadcast:
+                proposals = checkpoint(proposals)
             proposals = lookup(proposals, graph.links, ["previous", "dst"])
             bias = F.expr(
                 f"CASE WHEN dst = previous THEN {sql.double(1 / self.p)}"

@@ -12,11 +12,13 @@ from shelfrank.operators.rows import with_columns_once
 BASKET_COLUMNS = ("user_id", "create_date", "order_week", "category_list")
 
 
-def read_basket_files(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
+def read_basket_files(
+    spark: SparkSession, path: str, quoted: bool = False, line_breaks: bool = False
+) -> DataFrame:
     """Read headerless, pipe-separated basket files as text, keeping spaces; empty is null.
 
-    ``quoted`` files may hold pipes and line breaks inside double quotes, at the price of being
-    read by one task each.
+    ``quoted`` files may hold pipes inside double quotes. Files are split over tasks, unless
+    quoted values may hold ``line_breaks`` too: only then is each file read by one task.
     """
     return spark.read.csv(
         path,
@@ -24,7 +26,7 @@ def read_basket_files(spark: SparkSession, path: str, quoted: bool = False) -> D
         sep="|",
         quote='"' if quoted else "",
         escape='"',
-        multiLine=quoted,
+        multiLine=line_breaks,
     )
 
 

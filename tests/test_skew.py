@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.numbering import with_position
 from shelfrank.operators.skew import hot_key_filter, lookup
-from shelfrank.operators.windows import top_k, with_previous, with_rank, with_running_totals
-from shelfrank.session import HOT_KEY_ROWS
-from tests.support import (
-    LARGE_DATA_SETTINGS,
-    assert_same_rows,
-    physical_plan,
-    rows_of,
-    session_settings,
+from shelfrank.operators.windows import (
+    sorted_lists,
+    top_k,
+    with_previous,
+    with_rank,
+    with_running_totals,
 )
+from shelfrank.session import HOT_KEY_ROWS, session_settings
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, physical_plan, rows_of
 
 N_ROWS = 6_000
 
@@ -58,6 +58,13 @@ def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_the_list_of_a_hot_group_is_sorted_in_slices(facts):
+    lists = sorted_lists(facts, ["key"], ["amount", "id"])
+    in_one_step = facts.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("amount", "id"))))
+    assert rows_of(lists) == rows_of(in_one_step)
+    assert "_slice" in physical_plan(lists)
+
+
 def test_running_totals_carry_over_the_slices_of_a_hot_group(facts):
     totals = with_running_totals(facts, ["key"], ["id"], ["amount"])
     actual = by_id(totals)
