@@ -16,11 +16,11 @@ from shelfrank.ranking.trees import Boosting, TreeModel, tree_examples, with_tre
 from shelfrank.sources.click_schema import CATEGORY_FIELDS
 from shelfrank.sources.clicks import parse_click_lines
 from shelfrank.sources.exports import read_index, write_index
+from shelfrank.storage import scratch_path
 
 logger = logging.getLogger(__name__)
 
-# The linear model is fitted on the same rows as the trees, so tiny leaves would leak labels to it.
-BOOSTING = Boosting(max_depth=9, learning_rate=0.05, column_share=0.8, min_child_weight=20)
+BOOSTING = Boosting(max_depth=9, learning_rate=0.05, column_share=0.8)
 LOGISTIC = Logistic(l2=0.3)
 
 
@@ -51,6 +51,12 @@ class ClickModel:
         encoder = LeafAndIdEncoder(TreeModel.load(paths.trees), categories)
         return cls(encoder, LinearModel.read(spark, paths.coefficients))
 
+    def publish(self, paths: ClickModelPaths) -> None:
+        """Replace all three parts."""
+        self.encoder.trees.save(paths.trees)
+        write_index(self.encoder.ids, paths.category_index)
+        self.linear.export(paths.coefficients)
+
     def predict(self, impressions: DataFrame) -> DataFrame:
         """Replace the ``numbers`` and categories of parsed shard lines by a ``probability``."""
         vectors = with_tree_features(impressions, F.col("numbers")).drop("numbers")
@@ -68,8 +74,8 @@ def train_click_model(
     """Train on a class-balanced sample of the shard ``lines`` and publish the model.
 
     Returns every usable line as (line_no, label, in_sample, probability), scored by the parts
-    as read back from ``paths``. A sample without both classes publishes nothing, which keeps
-    the earlier model whole, and scores 0.5.
+    as read back from ``paths``. Nothing is published before all parts are fitted, so a fit that
+    fails leaves the earlier model whole. So does a sample without both classes, which scores 0.5.
     """
     spark, categories = lines.sparkSession, category_index(codes)
     valid = parse_click_lines(lines).stored().quarantine(quarantine)
@@ -84,11 +90,9 @@ def train_click_model(
         logger.warning("the sample lacks a class; no model was published")
         return marked.selectExpr("line_no", "label", "in_sample", "0.5D AS probability")
 
-    boosting.fit(sample).save(paths.trees)
-    write_index(categories, paths.category_index)
-    encoder = LeafAndIdEncoder(
-        TreeModel.load(paths.trees), read_index(spark, paths.category_index, CATEGORY_FIELDS)
-    )
-    design = DesignMatrix.store(encoder.transform(sample), encoder.width)
-    LOGISTIC.fit(design).export(paths.coefficients)
-    return ClickModel(encoder, LinearModel.read(spark, paths.coefficients)).predict(marked)
+    draft = scratch_path(spark, "trees")
+    boosting.fit(sample).save(draft)
+    encoder = LeafAndIdEncoder(TreeModel.load(draft), categories)
+    linear = LOGISTIC.fit(DesignMatrix.store(encoder.transform(sample), encoder.width))
+    ClickModel(encoder, linear).publish(paths)
+    return ClickModel.load(spark, paths).predict(marked)
