@@ -16,7 +16,9 @@ from shelfrank.jobs.baskets import (
     WEEKLY,
     Mining,
     publish_affinities,
+    publish_completions,
     publish_rules,
+    store_rules,
 )
 from shelfrank.recall.rules import MIN_CONFIDENCE, MIN_SUPPORT
 from shelfrank.sources.baskets import read_basket_files
@@ -34,6 +36,18 @@ def register(commands: Commands) -> None:
         output="where the rules are published as CSV",
     )
 
+    completing = add_command(
+        commands,
+        "complete-baskets",
+        completions,
+        orders="the order baskets, as Parquet",
+        rules="where the rules are stored as Parquet",
+        output="where the suggestions are written as Parquet",
+    )
+    completing.add_argument(
+        "--baskets", metavar="PATH", help="first mine the rules anew from these Parquet baskets"
+    )
+
     both = add_command(commands, "affinities", affinities)
     for option, kind in (("--weekly", "weekly"), ("--orders", "order")):
         description = f"the {kind} baskets, as a Parquet path or a SELECT, and where to publish"
@@ -44,7 +58,7 @@ def register(commands: Commands) -> None:
     )
     both.add_argument("--split-by", help="a number or time column by which to read in parallel")
 
-    for parser in (mining, both):
+    for parser in (mining, completing, both):
         parser.add_argument(
             "--min-support", type=float, default=MIN_SUPPORT, help="share of baskets"
         )
@@ -60,6 +74,13 @@ def rules(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def completions(spark: SparkSession, args: Namespace) -> None:
+    """Suggest the categories that would complete each order, by stored association rules."""
+    if args.baskets:
+        store_rules(spark.read.parquet(args.baskets), args.rules, _with_thresholds(RULES, args))
+    publish_completions(spark.read.parquet(args.orders), args.rules, args.output)
+
+
 def affinities(spark: SparkSession, args: Namespace) -> None:
     """Publish category affinities from weekly baskets, order baskets or both."""
     if not (args.weekly or args.orders):

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from shelfrank.cli.common import QUARANTINE_HELP, Commands, add_command
 from shelfrank.jobs import click_experiment, click_model
+from shelfrank.jobs.click_backtest import Backtest
+from shelfrank.ranking.stacking import LEAF_ENCODINGS
 from shelfrank.sources.lines import read_lines
 
 
@@ -50,6 +52,20 @@ def register(commands: Commands) -> None:
             "--max-depth", type=int, default=boosting.max_depth, help="depth of a tree"
         )
 
+    by_date = add_command(
+        commands,
+        "click-backtest",
+        backtest,
+        impressions="the typed click log, as Parquet",
+        trees="where the kept trees are saved",
+        coefficients="where the logistic coefficients are saved",
+        scores="where all scores are written as Parquet",
+    )
+    usual, option = Backtest(), by_date.add_argument
+    option("--patience", type=int, default=usual.patience, help="rounds without a better AUC")
+    option("--max-rounds", type=int, default=usual.boosting.n_trees, help="the most trees to boost")
+    option("--leaf-encoding", choices=LEAF_ENCODINGS, default=usual.leaf_encoding, help="of leaves")
+
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and publish the click model from raw log shards."""
@@ -72,3 +88,11 @@ def experiment(spark: SparkSession, args: Namespace) -> None:
         spark.read.parquet(args.impressions), args.as_of, boosting
     )
     outcome.scores.write.parquet(args.scores, mode="overwrite")
+
+
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Fit the click model on early days, stop boosting on later ones, and score the last."""
+    boosting = replace(Backtest().boosting, n_trees=args.max_rounds)
+    job = Backtest(boosting, args.patience, args.leaf_encoding)
+    scores = job.run(spark.read.parquet(args.impressions), args.trees, args.coefficients)
+    scores.write.parquet(args.scores, mode="overwrite")

@@ -11,11 +11,13 @@ from shelfrank.cli.common import QUARANTINE_HELP, Commands, add_command
 from shelfrank.jobs.item2vec import run_item2vec
 from shelfrank.jobs.rating_models import ratings_of_split_file, run_autoencoder, run_factorization
 from shelfrank.jobs.rating_splits import split_ratings
+from shelfrank.jobs.two_stage import recall_and_rank
 from shelfrank.ranking.factorization import FactorizationMachine
 from shelfrank.recall.autoencoder import DEFAULT_SCHEDULE
 from shelfrank.recall.autoencoder_learner import Architecture, AutoencoderLearner
 from shelfrank.sources.lines import read_lines, read_train_and_heldout
 from shelfrank.training.layers import ACTIVATIONS
+from shelfrank.training.optimizers import OPTIMIZERS
 
 _DUMP_HELP = "rating files of the form user::item::rating::seconds"
 _MODEL_HELP = "where the model is saved"
@@ -33,6 +35,14 @@ def register(commands: Commands) -> None:
         quarantine=QUARANTINE_HELP,
     )
 
+    add_command(
+        commands,
+        "recall-and-rank",
+        two_stage,
+        ratings="the rating log, as Parquet",
+        recommendations="where each user's best five are written as Parquet",
+    )
+
     vectors = add_command(
         commands,
         "item2vec",
@@ -81,6 +91,11 @@ def split(spark: SparkSession, args: Namespace) -> None:
     split_ratings(read_lines(spark, args.ratings), args.prefix, args.quarantine)
 
 
+def two_stage(spark: SparkSession, args: Namespace) -> None:
+    """Gather candidates by Swing, rank them by a factorization machine and publish the best."""
+    recall_and_rank(spark.read.parquet(args.ratings), args.recommendations)
+
+
 def item2vec(spark: SparkSession, args: Namespace) -> None:
     """Learn item vectors from a ratings dump, recommend from them and evaluate."""
     run = run_item2vec(
@@ -104,14 +119,30 @@ def factorization(spark: SparkSession, args: Namespace) -> None:
 def autoencoder(spark: SparkSession, args: Namespace) -> None:
     """Train a rating autoencoder and predict the held-out ratings."""
     architecture = Architecture(
-        args.layers, args.activation, args.tied, args.dropout, not args.linear_output
+        args.layers,
+        args.activation,
+        args.tied,
+        args.dropout,
+        activate_output=not args.linear_output,
+        normalise_input=not args.raw_input,
+    )
+    learner = AutoencoderLearner(
+        architecture, args.refeed_steps, args.refeed_noise, weight_decay=args.weight_decay
+    )
+    schedule = replace(
+        DEFAULT_SCHEDULE,
+        epochs=args.epochs,
+        optimizer=args.optimizer,
+        learning_rate=args.learning_rate,
+        # The rate falls by the same factor over a run of any length.
+        decay=DEFAULT_SCHEDULE.decay ** (DEFAULT_SCHEDULE.epochs / max(args.epochs, 1)),
     )
     run = run_autoencoder(
         ratings_of_split_file(read_lines(spark, args.train)),
         ratings_of_split_file(read_lines(spark, args.heldout)),
         args.model,
-        AutoencoderLearner(architecture, args.refeed_steps, args.refeed_noise),
-        replace(DEFAULT_SCHEDULE, epochs=args.epochs, learning_rate=args.learning_rate),
+        learner,
+        schedule,
     )
     run.predictions.write.parquet(args.predictions, mode="overwrite")
 
@@ -130,10 +161,11 @@ def _add_autoencoder_options(parser: ArgumentParser) -> None:
     )
     option("--linear-output", action="store_true", help="leave the activation off the last layer")
     option("--tied", action="store_true", help="let the decoder reuse the encoder's weights")
+    option("--raw-input", action="store_true", help="feed ratings as they are, not centred")
+    option("--weight-decay", type=float, default=0.0, help="L2 penalty on the weights")
     option("--dropout", type=float, default=shape.dropout, help="on the code")
-    option(
-        "--learning-rate", type=float, default=schedule.learning_rate, help="of SGD with momentum"
-    )
+    option("--optimizer", choices=OPTIMIZERS, default=schedule.optimizer, help="the update rule")
+    option("--learning-rate", type=float, default=schedule.learning_rate, help="in the first epoch")
     option("--epochs", type=int, default=schedule.epochs, help="passes over the data")
     option("--refeed-steps", type=int, default=0, help="extra updates on the model's own output")
     option("--refeed-noise", type=float, default=0.5, help="dropout on the re-fed output")

@@ -1,4 +1,4 @@
-"""Mining baskets and publishing rules or category affinities."""
+"""Mining baskets and publishing rules, suggestions for orders, or category affinities."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfrank.recall.completion import complete_orders
 from shelfrank.recall.rules import (
     MIN_CONFIDENCE,
     MIN_SUPPORT,
@@ -63,6 +64,17 @@ def publish_rules(rows: DataFrame, path: str, mining: Mining = RULES) -> None:
     write_rules(mining.frequent_sets(rows).rules(mining.min_confidence), path)
 
 
+def store_rules(rows: DataFrame, path: str, mining: Mining = RULES) -> None:
+    """Mine association rules and replace the Parquet table at ``path``."""
+    mining.frequent_sets(rows).rules(mining.min_confidence).write.parquet(path, mode="overwrite")
+
+
+def publish_completions(orders: DataFrame, rules_path: str, path: str) -> None:
+    """Replace the table at ``path`` by what the stored rules suggest for each order."""
+    rules = orders.sparkSession.read.parquet(rules_path)
+    complete_orders(orders, rules).write.parquet(path, mode="overwrite")
+
+
 def publish_affinities(rows: DataFrame, path: str, mining: Mining) -> AffinityReport:
     """Mine category affinities and replace the JSON lines at ``path``.
 

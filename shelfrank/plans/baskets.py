@@ -10,7 +10,9 @@ from shelfrank.jobs.baskets import (
     WEEKLY,
     Mining,
     publish_affinities,
+    publish_completions,
     publish_rules,
+    store_rules,
 )
 from shelfrank.recall.rules import category_affinities, recommend_categories
 from shelfrank.sources.exports import read_affinities, read_rules
@@ -42,6 +44,14 @@ def basket_rules_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_rules(spark, path)
 
 
+def basket_completion_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish up to five categories that the weekly rules suggest for each order."""
+    out = scratch_path(spark, "completions")
+    store_rules(read_table(spark, sf_dir, "week_baskets"), f"{out}/rules")
+    publish_completions(read_table(spark, sf_dir, "order_baskets"), f"{out}/rules", f"{out}/table")
+    return spark.read.parquet(f"{out}/table")
+
+
 def weekly_affinity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the affinities of the newest million weekly baskets and return what was published."""
     return _published_affinities(read_table(spark, sf_dir, "week_baskets"), WEEKLY)

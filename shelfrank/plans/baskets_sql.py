@@ -72,3 +72,23 @@ bought AS (SELECT DISTINCT user_id, unnest(categories) AS item_id FROM parsed
 scores AS (SELECT category AS item_id, target AS neighbour_id, score FROM affinities),
 {recommendations("bought", "scores", 9)}
 SELECT user_id, rank, item_id AS category, score FROM recommended"""
+
+ORDER_COMPLETIONS = f"""
+WITH {_mined("week_baskets", 10)},
+held AS (
+    SELECT DISTINCT order_name, unnest(string_split(category_list, ',')) AS category
+    FROM order_baskets
+),
+members AS (SELECT *, unnest(antecedent) AS category FROM (SELECT DISTINCT antecedent FROM rules)),
+triggered AS (
+    SELECT order_name, antecedent FROM held JOIN members USING (category)
+    GROUP BY 1, 2 HAVING count(*) = len(antecedent)
+),
+suggested AS (
+    SELECT order_name, consequent AS category, max(confidence) AS confidence
+    FROM triggered JOIN rules USING (antecedent) GROUP BY 1, 2
+)
+SELECT order_name, (row_number() OVER best)::INT AS rank, category, confidence
+FROM suggested ANTI JOIN held USING (order_name, category)
+WINDOW best AS (PARTITION BY order_name ORDER BY round(confidence, 9) DESC, category)
+QUALIFY rank <= 5"""

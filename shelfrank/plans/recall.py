@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.evaluation.top_n import evaluate_recommendations, with_hits
 from shelfrank.features.embeddings import with_embeddings
 from shelfrank.jobs.item2vec import run_item2vec
+from shelfrank.jobs.two_stage import recall_and_rank
 from shelfrank.operators.interactions import item_popularity, train_and_last_k
 from shelfrank.plans.ratings import dump_lines, rating_log
 from shelfrank.recall import walks
@@ -56,6 +57,11 @@ def evaluate_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluate_recommendations(recommend(train, Swing().neighbours(train)), train, test)
 
 
+def recall_and_rank_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every user's Swing candidates, ranked by the rating that a factorization machine predicts."""
+    return recall_and_rank(rating_log(spark, sf_dir), scratch_path(spark, "recommendations"))
+
+
 def similar_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's five nearest items by exact cosine similarity."""
     nearest = nearest_items(read_table(spark, sf_dir, "item_vectors"), VECTOR_SIZE)

@@ -100,3 +100,6 @@ FROM (
     SELECT src, dst, sum(weight) AS weight FROM item_edges
     WHERE isfinite(item_edges.weight) AND item_edges.weight > 0 GROUP BY src, dst
 )"""
+
+SWING_CANDIDATES = f"""
+WITH {LAST_FIVE}, {_swing("train")} FROM candidates ANTI JOIN held USING (user_id, item_id)"""

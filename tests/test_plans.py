@@ -68,6 +68,7 @@ STATEMENTS = {
     baskets.recent_baskets: baskets_sql.RECENT_BASKETS,
     baskets.frequent_itemsets: baskets_sql.FREQUENT_ITEMSETS,
     baskets.basket_rules_job: baskets_sql.ASSOCIATION_RULES,
+    baskets.basket_completion_job: baskets_sql.ORDER_COMPLETIONS,
     baskets.weekly_affinity_job: baskets_sql.WEEKLY_AFFINITIES,
     baskets.order_affinity_job: baskets_sql.ORDER_AFFINITIES,
     baskets.affinity_recommendations: baskets_sql.CATEGORY_RECOMMENDATIONS,
