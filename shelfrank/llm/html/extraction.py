@@ -108,9 +108,9 @@ class MainTextExtractor:
     """Trains on about ``n_layouts`` pages composed from at most ``sample_size`` real ones."""
 
     sample_size: int = 250
-    n_layouts: int = 1_000
+    n_layouts: int = 3_000
     n_trees: int = 20
-    max_depth: int = 7
+    max_depth: int = 8
     learning_rate: float = 0.3
     seed: int = DEFAULT_SEED
 

@@ -18,7 +18,7 @@ def node_features(forest: Forest) -> np.ndarray:
     kind = {name: forest.kinds >> bit & 1 for bit, name in enumerate(KINDS)}
     parent, root = forest.parent, forest.root
 
-    # A wrapper such as <div class="has-sidebar"> names furniture without being any.
+    # A wrapper such as <div class="sidebar-layout"> names furniture without being any.
     wraps_article = forest.below(kind["headline"] | kind["main"]) > 0
     marked = np.bitwise_or.reduce([kind[name] for name in _SURELY_BOILERPLATE])
     in_marked = forest.above(marked & ~wraps_article)
@@ -49,8 +49,8 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(chars, forest.below(forest.tags)),
         link_density,
         link_density[parent[element]],
-        _ratio(plain, plain[root]),
-        _ratio(plain[parent[element]], plain[root]),
+        _share(plain, plain[root]),
+        _share(plain[parent[element]], plain[root]),
         _ratio(before - before[root], chars[root]),
         *(values[element] for values in _sibling_features(forest, plain, link_density, kind)),
         *_headline_features(forest, kind["headline"] * unmarked, plain),
@@ -69,7 +69,7 @@ def _sibling_features(
         n_siblings,
         _ratio(over_siblings(kind["prose"]), n_siblings),
         _ratio(over_siblings(link_density), n_siblings),
-        _ratio(plain * n_siblings, over_siblings(plain)),
+        _share(plain * n_siblings, over_siblings(plain)),
         over_siblings(kind["headline"]),
     ]
 
@@ -97,3 +97,8 @@ def _headline_features(
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """A ratio that is -1 for nothing, so that no split takes a word on a huge page for nothing."""
+    return np.where(part > 0, _ratio(part, whole), -1)

@@ -14,6 +14,14 @@ from random import Random
 # Every block of the article starts with this private-use character, which serves as its label.
 ARTICLE_MARK = "\ue000"
 
+_PARAGRAPH_SHAPES = (
+    "<p>{}</p>",
+    "<div>{}</div>",
+    "<div><p>{}</p></div>",
+    "<blockquote><p>{}</p></blockquote>",
+    "{}<br>",
+)
+
 
 class Layout:
     """One random page around the given paragraphs."""
@@ -22,6 +30,8 @@ class Layout:
         self._paragraphs, self._rng = paragraphs, rng
         self._tag_rate = rng.choice([0, 0, 0.5, 1, 1])
         self._class_rate = rng.choice([0, 0.7, 1, 1])
+        self._usual_shape = rng.choice(_PARAGRAPH_SHAPES) if self._chance(0.3) else "<p>{}</p>"
+        self._is_table = self._chance(0.12)
         self._clutter = rng.choice([0.1, 0.4, 0.7])
 
     def page(self) -> str:
@@ -31,12 +41,11 @@ class Layout:
         if self._chance(0.5):
             centre = self._box("main", "main", self._some(self._menu, self._advert) + centre)
         sidebar = self._some(self._sidebar, self._sidebar)
-        centre = sidebar + centre if self._chance(0.4) else centre + sidebar
-        if self._chance(0.3):
-            centre = self._box("div", self._rng.choice(["row", "content", "has-sidebar"]), centre)
+        columns = [sidebar, centre] if self._chance(0.4) else [centre, sidebar]
         top = self._rng.choice([self._menu, self._menu, self._header, self._header, str])()
         bottom = self._footer() * self._chance(0.9) + self._some(self._notice)
-        body = top + self._some(self._advert, self._advert, self._notice) + centre + bottom
+        top += self._some(self._advert, self._advert, self._notice)
+        body = self._frame(top, columns, bottom)
         for tag, rate in (("div", 0.3), ("div", 0.1), ("form", 0.03)):
             body = f"<{tag}>{body}</{tag}>" if self._chance(rate) else body
         if self._chance(0.06):
@@ -45,23 +54,37 @@ class Layout:
                 return self._own(self._paragraph()) if self._chance(0.4) else body
         return f"<html>{'<head></head>' * self._chance(0.9)}<body>{body}</body></html>"
 
+    def _frame(self, top: str, columns: list[str], bottom: str) -> str:
+        if self._is_table:
+            notes = [self._line(2, 30) * self._chance(0.5) for _ in range(3)]
+            middle = [self._some(self._menu), *columns, notes[1]]
+            rows = ([notes[0], top], middle, [bottom], [notes[2]])
+            return f"<table>{''.join('<tr><td>' + '<td>'.join(row) for row in rows)}</table>"
+        middle, name = "".join(columns), self._rng.choice(["row", "content", "sidebar-layout"])
+        return top + (self._box("div", name, middle) if self._chance(0.3) else middle) + bottom
+
     def _article(self) -> str:
         parts = [self._passage() for _ in range(int(self._rng.lognormvariate(1.4, 0.9)) + 1)]
-        for inset in (self._advert, self._links, self._notice, self._form):
+        for inset in (self._advert, self._links, self._notice, self._form, self._link_bar):
             # Unnamed prose inside an article could not be told from the article.
             if self._chance(self._clutter / 3):
                 parts.insert(self._rng.randint(0, len(parts)), self._named(inset))
-        if self._chance(0.1):
-            parts = [f"<section>{''.join(three)}</section>" for three in batched(parts, 3)]
-        body = "".join(parts)
-        if self._chance(0.3):
-            body = self._box("div", "entry-content", body)
         tag = "h1" if self._chance(0.85) else "h2"
         title = f"<{tag}>{self._own(self._words(1, 12))}</{tag}>" * self._chance(0.9)
         if title and self._chance(0.15):
             title = self._box("header", "entry-header", title)
-        end = self._named(self._comments) if self._chance(self._clutter / 4) else ""
-        return self._box("article", "post", title + body + end, plain_rate=0.6)
+        if self._chance(0.15):
+            sections = batched([title, *parts], self._rng.randint(2, 6))
+            body = "".join(f"<section>{''.join(section)}</section>" for section in sections)
+        elif self._chance(0.3):
+            body = title + self._box("div", "entry-content", "".join(parts))
+        else:
+            body = title + "".join(parts)
+        body += self._named(self._comments) if self._chance(self._clutter / 4) else ""
+        # An article needs no box of its own where everything else is named.
+        if self._class_rate == 1 and self._chance(0.15):
+            return body
+        return self._box("article", "post", body, plain_rate=0.6)
 
     def _passage(self) -> str:
         """One piece of the article."""
@@ -76,8 +99,8 @@ class Layout:
             return f"<table>{f'<tr>{cells}</tr>' * self._rng.randint(1, 3)}</table>"
         if draw < 0.25:
             text += f" {self._link()} {self._words(3, 30)}"
-        rarer = ["<blockquote><p>{}</p></blockquote>", "<div>{}</div>", "{}<br>"]
-        return self._rng.choice(["<p>{}</p>"] * 17 + rarer).format(text)
+        shape = self._usual_shape if self._chance(0.85) else self._rng.choice(_PARAGRAPH_SHAPES)
+        return shape.format(text)
 
     def _header(self) -> str:
         tag = self._rng.choice(["div", "div", "p", "h1"])
@@ -88,8 +111,13 @@ class Layout:
         return self._box("footer", "footer", self._some(self._menu) + self._line(3, 40))
 
     def _menu(self) -> str:
+        if self._chance(0.2):
+            return self._link_bar()
         return self._box("nav", "menu", self._link_list(2))
 
+    def _link_bar(self) -> str:
+        return f"<div>{self._link_list(2)}</div>"
+
     def _links(self) -> str:
         heading = f"<h3>{self._words(1, 3)}</h3>" * self._chance(0.5)
         return self._box("aside", "related", heading + self._link_list(9))
@@ -122,9 +150,11 @@ class Layout:
 
     def _box(self, tag: str, name: str, content: str, plain_rate: float = 0.5) -> str:
         """An element that is named by its tag, its class, both or neither."""
-        tag = tag if self._chance(self._tag_rate) else "div"
+        tag = tag if self._chance(self._tag_rate) and not self._is_table else "div"
         tag_suffices = tag not in ("div", "section") and self._chance(plain_rate)
         named = self._chance(self._class_rate) and not tag_suffices
+        if self._is_table and self._chance(0.5):
+            return f'<table><tr><td class="{name if named else "x"}">{content}</table>'
         return f'<{tag} class="{name if named else "x"}">{content}</{tag}>'
 
     def _named(self, part: Callable[[], str]) -> str:
@@ -158,7 +188,8 @@ class Layout:
         return escape(self._rng.choice(self._paragraphs))
 
     def _own(self, text: str) -> str:
-        return ARTICLE_MARK + text
+        # The mark replaces a character, so that lengths do not give the label away.
+        return ARTICLE_MARK + text[1:]
 
     def _chance(self, rate: float) -> bool:
         return self._rng.random() < rate

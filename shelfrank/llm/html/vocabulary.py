@@ -59,6 +59,8 @@ KINDS = tuple(dict.fromkeys(["text", "hidden", *TAG_KINDS, *HINT_KINDS]))
 
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDING = re.compile(r"\shidden(?:\s*$|\s*=|\s+[\w-]+=)|display:\s*none|aria-hidden=.true", re.I)
+# Names such as "has-sidebar" tell what an element contains, not what it is.
+_CONTENTS_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -73,8 +75,9 @@ TEXT_BIT, _HIDDEN_BIT = 1 << KINDS.index("text"), 1 << KINDS.index("hidden")
 def kind_bits(tag: str, attributes: str) -> int:
     """One bit for each of ``KINDS`` that an element's tag or attributes point to."""
     bits = _TAG_BITS.get(tag, 0)
-    if attributes:
-        for part in _NAME_PART.findall(" ".join(_NAMING.findall(attributes))):
+    if attributes and tag not in ("html", "body"):
+        names = _CONTENTS_NAME.sub("", " ".join(_NAMING.findall(attributes)))
+        for part in _NAME_PART.findall(names):
             bits |= _HINT_BITS.get(part.lower(), 0)
         if _HIDING.search(attributes):
             bits |= _HIDDEN_BIT
