@@ -34,8 +34,8 @@ class MatchRule:
     whole; one shorter than ``min_length`` would match innocent text and never matches.
     """
 
-    window: int = 100
-    stride: int = 20
+    window: int = 80
+    stride: int = 10
     error_rate: float = 0.1
     q: int = 8
     min_length: int = 32
