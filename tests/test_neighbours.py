@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from shelfrank.functions.arrow import flat_values
+from shelfrank.operators.pruned_search import best_inner_products
+from shelfrank.operators.tiles import Tiles
 from shelfrank.plans import recall
 from shelfrank.recall.embedding import (
     SENTENCE_LENGTH,
@@ -13,7 +15,7 @@ from shelfrank.recall.embedding import (
 )
 from shelfrank.recall.neighbours import approximate_nearest_items, nearest_items
 from shelfrank.storage import local_frame
-from tests.support import data_folder, rows_of
+from tests.support import assert_same_rows, data_folder, rows_of
 
 
 def as_vectors(spark, matrix):
@@ -56,6 +58,30 @@ def test_approximate_search_finds_most_neighbours_with_or_without_clusters(spark
     assert (found.score >= fifth_best[found.item_id] - 1e-9).sum() >= 0.9 * 5 * len(matrix)
 
 
+@pytest.mark.parametrize("individuality, most_searched", [(0.05, 0.3), (5, 1)])
+def test_pruned_search_is_exact_and_skips_blocks_when_tastes_are_alike(
+    spark, monkeypatch, individuality, most_searched
+):
+    rng, visits, search = np.random.default_rng(0), [], Tiles.best_matches
+    users, items = 1 + individuality * rng.normal(size=(50, 8)), rng.normal(size=(400, 8))
+    scores = users @ items.T
+    barred = rng.random(scores.shape) < 0.3
+    barred[0, 2:] = True
+    expected = [
+        (user, rank, item, scores[user, item].item())
+        for user, own in enumerate(np.where(barred, np.inf, -scores))
+        for rank, item in enumerate(np.argsort(own)[:3].tolist(), start=1)
+        if not barred[user, item]
+    ]
+    monkeypatch.setattr(
+        Tiles, "best_matches", lambda t, k: visits.append(t.queries.count()) or search(t, k)
+    )
+    sides = (as_vectors(spark, matrix).toDF("id", "vector") for matrix in (users, items))
+    excluded = local_frame(spark, np.argwhere(barred).tolist(), "query_id bigint, match_id bigint")
+    assert_same_rows(best_inner_products(*sides, excluded, 3, block_values=8 * 5), expected)
+    assert 50 < sum(visits) <= most_searched * 50 * 80
+
+
 def test_every_window_pair_of_a_long_history_is_trained_exactly_once(spark):
     n_items = 2 * SENTENCE_LENGTH + 1
     log = spark.range(n_items).selectExpr(
