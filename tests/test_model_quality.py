@@ -64,7 +64,7 @@ def test_the_factorization_machine_beats_the_mean(result_of):
 @pytest.mark.usefixtures("with_any_shards")
 def test_adjacent_items_get_similar_vectors(result_of):
     learned = result_of(recall.item2vec_vectors, "sf0.1").set_index("item_id")
-    centred = np.stack(learned.vector) - np.mean(learned.vector)
+    centred = np.stack(learned.vector) - np.stack(learned.vector).mean(axis=0)
     units = pd.DataFrame(centred / np.linalg.norm(centred, axis=1, keepdims=True), learned.index)
     moves = sql(ITEM_TRANSITIONS, "sf0.1")
     cosines = (units.loc[moves.src].to_numpy() * units.loc[moves.dst].to_numpy()).sum(axis=1)
