@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.rows import union_tagged
 from shelfrank.operators.skew import lookup
-from shelfrank.storage import Measured, checkpoint, local_frame
+from shelfrank.storage import Measured, checkpoint, local_frame, store
 
 OK = "ok"
 HEADER = "header"
@@ -98,9 +98,9 @@ class ParsedLines:
         return malformed.select(*origin, F.col("verdict").alias("reason"), "line")
 
     def stored(self) -> ParsedLines:
-        """The same lines, parsed once and checkpointed, for jobs that read them repeatedly."""
+        """The same lines, parsed once and stored, for jobs that read them repeatedly."""
         text_of_rejects = F.when(F.col("verdict") != OK, F.col("line"))
-        return replace(self, lines=checkpoint(self.lines.withColumn("line", text_of_rejects)))
+        return replace(self, lines=store(self.lines.withColumn("line", text_of_rejects), "lines"))
 
     def quarantine(self, path: str) -> DataFrame:
         """Write the malformed lines to ``path``, replacing earlier ones, and return the rest."""
