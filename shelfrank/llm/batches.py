@@ -20,6 +20,19 @@ SPACE = ord(" ")
 
 # Counting every row as this much longer also bounds the rows of a slice.
 ROW_BYTES = 16
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's usual ten thousand rows suit narrow tables. With documents, the buffers for such a
+    batch take hundreds of megabytes outside each executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 class Shared:
@@ -43,6 +56,8 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
     for start, end in pairwise([*run_starts((np.cumsum(sizes) - sizes) // max_bytes), len(texts)]):
         yield texts[start:end]
+    # Workers live on, and Arrow would otherwise keep all the memory that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

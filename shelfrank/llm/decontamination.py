@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket
-from shelfrank.llm.batches import Shared, text_slices
+from shelfrank.llm.batches import Shared, text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.qgram_index import MatchRule, QGramIndex
 from shelfrank.storage import store
@@ -52,6 +52,7 @@ class Decontaminator:
         return self._search(docs, benchmark).where("size(spans) = 0").select("doc.*")
 
     def _search(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        use_small_batches(docs.sparkSession)
         searched = docs.select(F.struct("*").alias("doc"), F.array().cast(_SPANS).alias("spans"))
         for number, items in enumerate(self._blocks(benchmark)):
             if number:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrow import from_matrix
 from shelfrank.functions.draws import DEFAULT_SEED, uniform
-from shelfrank.llm.batches import text_slices
+from shelfrank.llm.batches import text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.html.dom import Forest
 from shelfrank.llm.html.features import node_features
@@ -88,6 +88,7 @@ class ExtractionModel:
             texts = [text for some in slices for text in self.main_texts(some.to_pylist())]
             return pa.array(texts, pa.string())
 
+        use_small_batches(pages.sparkSession)
         extracted = pages.withColumn("text", main_text(decodable_text("html")))
         return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 

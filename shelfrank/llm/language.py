@@ -24,6 +24,7 @@ from shelfrank.llm.batches import (
     gram_hashes,
     run_starts,
     text_slices,
+    use_small_batches,
 )
 from shelfrank.llm.columns import decodable_text, record
 from shelfrank.llm.ftrl import Ftrl, fit_temperature, log_softmax
@@ -128,6 +129,7 @@ class LanguageModel:
         unknown = record(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
         if not self.languages:
             return unknown.alias("guess")
+        use_small_batches(spark)
         shared = Shared(spark, self)
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")
@@ -156,6 +158,7 @@ class LanguageIdentifier:
 
     def fit(self, docs: DataFrame) -> LanguageModel:
         """Learn from ``text`` and ``lang``; rows without a label or a letter teach nothing."""
+        use_small_batches(docs.sparkSession)
         labelled = docs.where(F.isnotnull("lang") & _has_letter())
         labelled = labelled.select("lang", decodable_text().alias("text"))
         sizes = _distinct_texts(labelled)

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from shelfrank.functions import sql
 from shelfrank.functions.arrow import flat_values, list_offsets
 from shelfrank.functions.draws import bucket
-from shelfrank.llm.batches import Shared, expand_ranges, text_slices
+from shelfrank.llm.batches import Shared, expand_ranges, text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder
 
@@ -94,6 +94,7 @@ class Packer:
 
     def cut(self, docs: DataFrame) -> DataFrame:
         """Pieces as (doc_id, start, length, doc_tokens, ids); ids are little-endian uint32."""
+        use_small_batches(docs.sparkSession)
         encoder = Shared(docs.sparkSession, Encoder(self.tokenizer_path))
 
         def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from shelfrank.llm.batches import use_small_batches
 from shelfrank.llm.columns import record, text_or_empty
 from shelfrank.llm.components import component_roots
 from shelfrank.llm.gray_index import BITS, hamming_links
@@ -87,6 +88,7 @@ class SimHash:
         def fingerprints(texts: pa.Array) -> pa.Array:
             return pa.array([self.fingerprint(text.as_py()) for text in texts], pa.int64())
 
+        use_small_batches(docs.sparkSession)
         code = fingerprints(text_or_empty().cast("binary"))
         rows = checkpoint(docs.select(row_id.alias("id"), code.alias("code")))
         codes = materialize(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfrank.functions.arrow import list_offsets
-from shelfrank.llm.batches import Shared, text_slices
+from shelfrank.llm.batches import BATCH_BYTES, Shared, text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 
-ENCODED_AT_ONCE_BYTES = 8 * 2**20
+ENCODED_AT_ONCE_BYTES = 2 * BATCH_BYTES
 
 _CACHE_BYTES = 96 * 2**20
 _TOKENIZER_CALL_BYTES = 2**18
@@ -79,6 +79,7 @@ class Encoder:
 
 def token_count(spark: SparkSession, tokenizer_path: str, text: str = "text") -> Column:
     """The number of ids that a text column encodes to; 0 for null."""
+    use_small_batches(spark)
     encoder = Shared(spark, Encoder(tokenizer_path))
 
     @F.arrow_udf("bigint")
