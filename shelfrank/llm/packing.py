@@ -24,6 +24,7 @@ from shelfrank.functions.draws import bucket
 from shelfrank.llm.batches import Shared, expand_ranges, text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder
+from shelfrank.session import shuffle_width
 
 _ID_BYTES = 4
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -129,7 +130,8 @@ class Packer:
         laned = pieces.withColumn("lane", bucket(n_lanes, "doc_id", "start", "doc_tokens"))
         arrival = ["lane", "doc_id", "doc_tokens", "start", *map(sql.name, pieces.columns)]
         schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-        ordered = laned.repartition("lane").sortWithinPartitions(*arrival)
+        width = shuffle_width(pieces.sparkSession, n_lanes)
+        ordered = laned.repartitionById(width, F.col("lane")).sortWithinPartitions(*arrival)
         return ordered.mapInArrow(place_in_lanes, schema)
 
     def sequences(self, placed: DataFrame, pad_id: int = 0) -> DataFrame:
