@@ -7,6 +7,8 @@ null or repeated, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.llm.decontamination import Decontaminator
@@ -17,6 +19,7 @@ from shelfrank.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from shelfrank.llm.simhash import SimHash
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.tokenizing import tokenizer_file
+from shelfrank.session import build_session
 from shelfrank.storage import store
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
