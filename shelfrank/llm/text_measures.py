@@ -29,7 +29,7 @@ def text_measures(text: Column) -> Column:
     """
 
     def characters(kind: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
+        return F.regexp_count(text, F.lit(kind))
 
     def counts(words: Column, lines: Column) -> Column:
         named = {
@@ -48,13 +48,17 @@ def text_measures(text: Column) -> Column:
         }
         return record(**{name: count.cast("bigint") for name, count in named.items()})
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character is much faster than matching each word.
+    all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, which one pass shows. The others sort their windows."""
+    """Most texts repeat no window, which one pass shows. The others sort their windows.
+
+    Windows are compared by 64-bit hashes, and only within their own text.
+    """
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
@@ -73,6 +77,6 @@ def _repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), n_covered).otherwise(0)
 
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + k] for k in range(REPEAT_WINDOW)))
+        return F.xxhash64(*(words[start + k] for k in range(REPEAT_WINDOW)))
 
     return let(F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), window_at), count)
