@@ -89,7 +89,8 @@ class Packer:
 
         Every id lies in exactly one piece. A null or empty text is the end id alone, a null
         ``doc_id`` stays null, a repeated row is packed each time, and ties go to the fullest
-        window. Other columns are ignored, and an empty table gives no pieces.
+        window. Other columns are ignored, and an empty table gives no pieces. The documents are
+        counted first, so store them if they are costly to compute.
         """
         return self.place(self.cut(docs), docs.count())
 

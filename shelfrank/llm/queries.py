@@ -45,21 +45,15 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark passages, of how many items, and the closest span."""
+    """Whether each document holds benchmark passages, of how many items, and all spans as JSON."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     searched = Decontaminator().with_spans(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    closest = "get(spans, int(array_position(spans.edits, array_min(spans.edits))) - 1)"
     return searched.selectExpr(
         "doc_id",
         "size(spans) > 0 AS contaminated",
         "bigint(size(array_distinct(spans.item_id))) AS n_items",
-        f"{closest} AS closest",
-    ).selectExpr(
-        "* EXCEPT (closest)",
-        "closest.item_id",
-        "closest.start AS span_start",
-        "closest.end AS span_end",
-        "closest.edits",
+        "array_min(spans.edits) AS least_edits",
+        "to_json(spans) AS spans",
     )
 
 

@@ -83,6 +83,7 @@ class Sharder:
         )
         sharded = self._with_shard(store(measured, "shard-loads"))
         numbered = with_position(sharded, ["shard", "doc.doc_id", "group"])
+        # One row per shard, so it can be broadcast.
         firsts = numbered.groupBy("shard").agg(F.min("position").alias("first"))
         return numbered.join(F.broadcast(firsts), "shard").selectExpr(
             "doc.*", "size", "n_tokens", "shard", "position - first AS slot"
