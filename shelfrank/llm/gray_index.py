@@ -7,8 +7,8 @@ patterns on its way down, and leaves a whole group as soon as they exceed the li
 To spread the work, the bits are cut into blocks. Codes within the limit agree on all but that
 many blocks, so there is one tree per choice of blocks and value of their bits: a *bucket*. Spark
 sorts all buckets by Gray rank and cuts them into *pages* of equal size. A task searches one page,
-or two pages of a bucket whose own nodes do not rule each other out, and returns only enough links
-to connect what it found.
+or those codes of two pages of a bucket that the other page's top node does not rule out. It
+returns only enough links to connect what it found.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from shelfrank.session import shuffle_width
 BITS = 64
 
 _FAN_OUT = 4
-_VISITS_AT_ONCE = 2**16
+_VISITS_AT_ONCE = 2**14
 _USUAL_BUCKET = 256
 _MOST_AGREEING_BLOCKS = 4
 _BUCKET = ["key_mask", "key"]
@@ -43,7 +43,9 @@ def hamming_links(codes: DataFrame, n_codes: int, max_distance: int, page_size:
     ordered = with_position(entries.selectExpr("*", "code & key_mask AS key"), [*_BUCKET, "gray"])
     paged = ordered.selectExpr(*_BUCKET, "code", "position", f"position DIV {page_size} AS page")
     visiting = lookup(paged, _page_pairs(paged, max_distance), [*_BUCKET, "page"], "inner")
-    tiles = paged.selectExpr("*", "page AS low", "page AS high").unionByName(visiting)
+    near = visiting.where(f"bit_count(code & zeros | ~code & ones) <= {max_distance}")
+    at_home = paged.selectExpr("*", "page AS low", "page AS high")
+    tiles = at_home.union(near.select(at_home.columns))
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("position")
@@ -84,17 +86,18 @@ def _with_gray_rank(codes: DataFrame) -> DataFrame:
 
 
 def _page_pairs(paged: DataFrame, max_distance: int) -> DataFrame:
-    """For each page of a bucket, the (low, high) pairs of pages that it must be searched in."""
+    """Each page's (low, high) pairs of pages, with the ``ones`` and ``zeros`` of its partner."""
     nodes = paged.groupBy(*_BUCKET, "page").agg(
         F.expr("bit_and(code) AS ones"), F.expr("bit_and(~code) AS zeros")
     )
     others = nodes.toDF(*_BUCKET, "other_page", "other_ones", "other_zeros")
     differences = "bit_count(ones & other_zeros | zeros & other_ones)"
+    both_ways = "page, other_ones, other_zeros, other_page, ones, zeros"
     return (
         nodes.join(others.hint("merge"), _BUCKET)
         .where(f"page < other_page AND {differences} <= {max_distance}")
-        .selectExpr(*_BUCKET, "page AS low", "other_page AS high")
-        .selectExpr("*", "explode(array(low, high)) AS page")
+        .selectExpr(*_BUCKET, "page", "other_page", f"stack(2, {both_ways})")
+        .toDF(*_BUCKET, "low", "high", "page", "ones", "zeros")
     )
 
 
@@ -104,6 +107,7 @@ class _Level:
 
     mask: np.ndarray
     pattern: np.ndarray
+    first_code: np.ndarray
     last_code: np.ndarray
     first_child: np.ndarray | None = None
     n_children: np.ndarray | None = None
@@ -115,7 +119,8 @@ class GrayForest:
     def __init__(self, codes: np.ndarray, bucket_starts: np.ndarray) -> None:
         sizes = np.diff(bucket_starts, append=len(codes))
         self._codes, self._roots = codes, np.repeat(np.arange(len(sizes)), sizes)
-        self._levels = [_Level(~np.zeros_like(codes), codes, np.arange(len(codes)))]
+        places = np.arange(len(codes))
+        self._levels = [_Level(~np.zeros_like(codes), codes, places, places)]
         while sizes.max() > 1:
             below = self._levels[-1]
             firsts = np.flatnonzero(expand_ranges(np.zeros_like(sizes), sizes) % _FAN_OUT == 0)
@@ -123,12 +128,17 @@ class GrayForest:
             ones = np.bitwise_and.reduceat(below.pattern & below.mask, firsts)
             shared = ones | np.bitwise_and.reduceat(~below.pattern & below.mask, firsts)
             below.mask &= ~np.repeat(shared, counts)
-            last_code = below.last_code[firsts + counts - 1]
-            self._levels.append(_Level(shared, ones, last_code, firsts, counts))
+            span = below.first_code[firsts], below.last_code[firsts + counts - 1]
+            self._levels.append(_Level(shared, ones, *span, firsts, counts))
             sizes = -(-sizes // _FAN_OUT)
 
-    def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of all close codes of a bucket, the earlier first, in bounded portions."""
+    def close_pairs(
+        self, max_distance: int, known: _Groups | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of all close codes of a bucket, the earlier first, in bounded portions.
+
+        A node is skipped if all its codes are ``known`` to be in the seeker's group.
+        """
         everyone = np.arange(len(self._codes))
         top = len(self._levels) - 1
         pending = [(top, everyone, self._roots, np.zeros(len(everyone), np.uint8))]
@@ -138,6 +148,9 @@ class GrayForest:
             differing = (self._codes[seekers] ^ level.pattern[nodes]) & level.mask[nodes]
             distances = distances + np.bitwise_count(differing)
             alive = np.flatnonzero((distances <= max_distance) & (level.last_code[nodes] > seekers))
+            if known is not None:
+                span = level.first_code[nodes[alive]], level.last_code[nodes[alive]]
+                alive = alive[~known.covers(seekers[alive], *span)]
             if height == 0:
                 yield seekers[alive], nodes[alive]
                 continue
@@ -149,12 +162,32 @@ class GrayForest:
                 pending.append((height - 1, seekers[visits], children, distances[visits]))
 
     def groups(self, max_distance: int) -> np.ndarray:
-        """For each code, the place of the first code that a chain of close pairs leads to."""
-        groups = np.arange(len(self._codes))
-        for left, right in self.close_pairs(max_distance):
-            while (apart := groups[left] != groups[right]).any():
-                left, right = groups[left[apart]], groups[right[apart]]
-                np.minimum.at(groups, np.maximum(left, right), np.minimum(left, right))
-                while ((above := groups[groups]) != groups).any():
-                    groups = above
-        return groups
+        """For each code, the place of the first code that a chain of close pairs leads to.
+
+        Pairs that add nothing are mostly never visited, so a dense cluster is not quadratic.
+        """
+        known = _Groups(len(self._codes))
+        # The cheap searches at short distances already connect most of a cluster.
+        for distance in sorted({max_distance // 4, max_distance // 2, max_distance}):
+            for left, right in self.close_pairs(distance, known):
+                known.join(left, right)
+        return known.first
+
+
+class _Groups:
+    """Union-find over places, in which ``first`` always holds the least place of each group."""
+
+    def __init__(self, size: int) -> None:
+        self.first, self._runs = np.arange(size), np.arange(size)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        while (apart := self.first[left] != self.first[right]).any():
+            left, right = self.first[left[apart]], self.first[right[apart]]
+            np.minimum.at(self.first, np.maximum(left, right), np.minimum(left, right))
+            while ((above := self.first[self.first]) != self.first).any():
+                self.first = above
+            self._runs = np.cumsum(np.diff(self.first, prepend=0) != 0)
+
+    def covers(self, members: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether each member's group holds every place from ``start`` to ``end``."""
+        return (self._runs[starts] == self._runs[ends]) & (self.first[ends] == self.first[members])
