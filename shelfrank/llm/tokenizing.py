@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,12 @@ from shelfrank.llm.columns import decodable_text
 ENCODED_AT_ONCE_BYTES = 2 * BATCH_BYTES
 
 _CACHE_BYTES = 96 * 2**20
-_TOKENIZER_CALL_BYTES = 2**18
+_PORTION_BYTES = 2**18
+_IDS = pa.list_(pa.uint32())
 _PROBE = "One  two,\tthree's\n\n4 56 !? \r\né\x0b\x0cend. "
+# The letters of Latin-1, and what may follow them in a plain word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,7 +38,8 @@ class Encoder:
 
     If the tokenizer ends a token at all white space and drops it, a text's ids are those of its
     words in a row. Each distinct word is then encoded once and kept in a bounded cache, which is
-    several times faster. Any other tokenizer sees whole texts.
+    several times faster. If it also normalises Latin letters one by one, plain words go straight
+    to its model. Probes establish both; a tokenizer that fails them sees whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -42,8 +48,13 @@ class Encoder:
         self._tokenizer.no_padding()
         whole, by_word = (self._tokenize(pa.array(x)) for x in ([_PROBE], _PROBE.split()))
         self._splits_at_spaces = whole.flatten().equals(by_word.flatten())
+        self._spelling = str.maketrans({letter: self._spelled(letter) for letter in _LETTERS})
+        marks = ["", *_MARKS]
+        self._mark_ids = dict(zip(marks, self._tokenize(pa.array(marks)).to_pylist(), strict=True))
+        plain = pa.array([word + mark for word in (_LETTERS, *_LETTERS, "The") for mark in marks])
+        self._spells_by_letter = self._tokenize_plain(plain).equals(self._tokenize(plain))
         self._cached_words = pa.array([], pa.string())
-        self._cached_ids = pa.array([], pa.list_(pa.uint32()))
+        self._cached_ids = pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -60,21 +71,52 @@ class Encoder:
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         new_words = words.filter(places < 0)
         places[places < 0] = len(self._cached_words) + np.arange(len(new_words))
-        known_ids = pa.concat_arrays([self._cached_ids, self._tokenize(new_words)])
+        known_ids = pa.concat_arrays([self._cached_ids, self._tokenize_words(new_words)])
         if known_ids.nbytes + self._cached_words.nbytes + new_words.nbytes <= _CACHE_BYTES:
             self._cached_words = pa.concat_arrays([self._cached_words, new_words])
             self._cached_ids = known_ids
         return known_ids.take(places)
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._spells_by_letter:
+            return self._tokenize(words)
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
+        others = self._tokenize(words.filter(pc.invert(is_plain)))
+        ids = pa.concat_arrays([others, self._tokenize_plain(words.filter(is_plain))])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for some in text_slices(texts, _TOKENIZER_CALL_BYTES):
-            strings = some.to_numpy(zero_copy_only=False).tolist()
+
+        def ids_of(strings: list[str]) -> list[list[int]]:
             encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], parts[0].type))
-        return pa.concat_arrays(parts)
+            return [encoding.ids for encoding in encoded]
+
+        return _in_portions(texts, ids_of)
+
+    def _tokenize_plain(self, words: pa.Array) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+
+        def ids_of(word: str) -> list[int]:
+            stem = word.rstrip(_MARKS)
+            tokens = tokenize(stem.translate(self._spelling))
+            return [token.id for token in tokens] + self._mark_ids[word[len(stem) :]]
+
+        return _in_portions(words, lambda strings: list(map(ids_of, strings)))
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the tokenizer's model receives it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        return text if splitter is None else "".join(x for x, _ in splitter.pre_tokenize_str(text))
+
+
+def _in_portions(texts: pa.Array, ids_of: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
+    """Python lists of ids are bulky, so only a few exist at a time."""
+    slices = text_slices(texts, _PORTION_BYTES)
+    portions = (some.to_numpy(zero_copy_only=False).tolist() for some in slices)
+    return pa.chunked_array([pa.array(ids_of(x), _IDS) for x in portions], _IDS).combine_chunks()
 
 
 def token_count(spark: SparkSession, tokenizer_path: str, text: str = "text") -> Column:

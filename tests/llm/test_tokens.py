@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashin
 from tests.support import assert_same_rows, rows_of
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
-TRICKY_PIECES = [*" \t\n\x0b\x1c\x85\xa0'.Σsé́İ1", "ll", "<|endoftext|>"]
+TRICKY_PIECES = [*" \t\n\x0b\x1c\x85\xa0'.,Σsé\u0301İ1ÀßÿA×", "ll", "The", "<|endoftext|>"]
 
 
 def ids_of(texts, path=WORD_BPE):
