@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.types import IntegralType, StringType
 
 from shelfrank.functions import sql
 from shelfrank.functions.draws import bucket
-from shelfrank.session import hot_key_rows, shuffle_width
-from shelfrank.storage import Measured, materialize
+from shelfrank.session import hot_key_rows, session_settings, shuffle_width
+from shelfrank.storage import Measured, checkpoint, materialize
 
 # Any key outside the thousand most frequent holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -69,3 +70,34 @@ def lookup(
     salted = facts.withColumn(_SALT, bucket(n_salts, *keys, *ids))
     copies = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table for many lookups. If too large to broadcast, it is shuffled and sorted only once."""
+
+    table: Measured
+    keys: list[str]
+
+    @classmethod
+    def build(cls, table: Measured, keys: Sequence[str]) -> KeyedTable:
+        """Store the table in the partitions and order that a join on ``keys`` needs."""
+        if table.fits_broadcast:
+            return cls(table, list(keys))
+        spark = table.frame.sparkSession
+        # A checkpoint remembers its partitioning only if its plan was not adaptive.
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            arranged = table.frame.repartition(shuffle_width(spark), *keys)
+            return cls(table.view(checkpoint(arranged.sortWithinPartitions(*keys))), list(keys))
+
+    def attach(self, facts: DataFrame) -> DataFrame:
+        """Left-join facts that are cheap to read again. Only hot keys take a :func:`lookup`."""
+        if self.table.fits_broadcast:
+            return lookup(facts, self.table, self.keys)
+        rows = self.table.frame
+        facts = facts.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in self.keys})
+        is_hot = hot_key_filter(facts, self.keys)
+        if is_hot is None:
+            return facts.join(rows.hint("merge"), self.keys, "left")
+        ordinary = facts.where(~is_hot).join(rows.hint("merge"), self.keys, "left")
+        return ordinary.unionByName(lookup(facts.where(is_hot), rows.where(is_hot), self.keys))

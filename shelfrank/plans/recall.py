@@ -100,9 +100,13 @@ def item2vec_recommend_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def item2vec_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The metrics of :func:`evaluate_recommender`, on the same split, for learned item vectors."""
+    """The metrics of :func:`evaluate_recommender`, on the same split, for learned item vectors.
+
+    Neighbours come from the approximate search, so the work is not quadratic in the catalogue.
+    """
     train, test = train_and_last_k(rating_log(spark, sf_dir))
-    neighbours = nearest_items(SkipGram(VECTOR_SIZE).fit(history_sentences(train)), VECTOR_SIZE)
+    vectors = SkipGram(VECTOR_SIZE).fit(history_sentences(train))
+    neighbours = approximate_nearest_items(vectors, VECTOR_SIZE)
     return evaluate_recommendations(recommend(train, neighbours), train, test)
 
 

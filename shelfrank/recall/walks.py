@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions import sql
 from shelfrank.functions.draws import DEFAULT_SEED, uniform
 from shelfrank.functions.numbers import is_finite
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import KeyedTable, lookup
 from shelfrank.operators.windows import with_running_totals
 from shelfrank.session import shuffle_width
 from shelfrank.storage import Measured, checkpoint, materialize
@@ -86,7 +86,7 @@ class RandomWalks:
             "degree",
         ).repartition(width, *_WALK)
         # A shuffled lookup scans its input for hot nodes first, so that input must be stored.
-        interval = _STEPS_PER_CHECKPOINT if graph.slots.fits_broadcast else 1
+        interval = _STEPS_PER_CHECKPOINT if graph.slots.table.fits_broadcast else 1
         for step in range(1, self.length):
             walkers = self._move(walkers, graph, step)
             if step % interval == 0:
@@ -104,13 +104,11 @@ class RandomWalks:
         )
         drawn = trials.withColumn("draw", self._uniform("proposal", step, "trial"))
         slotted = drawn.selectExpr("*", "floor(draw * degree) AS slot")
-        proposals = lookup(slotted, graph.slots, ["src", "slot"]).where(
-            "degree = 0 OR (draw >= low AND draw < high)"
-        )
+        proposals = graph.slots.attach(slotted).where("degree = 0 OR (draw >= low AND draw < high)")
         if least < most:
-            if not graph.links.fits_broadcast:
+            if not graph.links.table.fits_broadcast:
                 proposals = checkpoint(proposals)
-            proposals = lookup(proposals, graph.links, ["previous", "dst"])
+            proposals = graph.links.attach(proposals)
             bias = F.expr(
                 f"CASE WHEN dst = previous THEN {sql.double(1 / self.p)}"
                 f" WHEN linked THEN 1 ELSE {sql.double(1 / self.q)} END"
@@ -149,8 +147,8 @@ class _Graph:
     """
 
     nodes: Measured
-    slots: Measured
-    links: Measured
+    slots: KeyedTable
+    links: KeyedTable
 
     @classmethod
     def build(cls, merged: DataFrame) -> _Graph:
@@ -176,4 +174,8 @@ class _Graph:
         slot = "explode(sequence(floor(low * degree), floor(high * degree))) AS slot"
         slots = materialize(intervals.selectExpr("src", slot, "low", "high", "dst", "dst_degree"))
         links = stored.view(edges.selectExpr("src AS previous", "dst", "true AS linked"))
-        return cls(nodes, slots, links)
+        return cls(
+            nodes,
+            KeyedTable.build(slots, ["src", "slot"]),
+            KeyedTable.build(links, ["previous", "dst"]),
+        )

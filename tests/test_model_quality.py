@@ -78,6 +78,12 @@ def test_item_vectors_recommend_far_better_than_chance(result_of):
     assert result_of(recall.item2vec_recommend_job, "sf0.1").hit.mean() >= 15 / n_items
 
 
+def test_the_evaluation_of_item_vectors_shows_the_same(result_of):
+    [metrics] = result_of(recall.item2vec_evaluation, "sf0.1").itertuples()
+    n_items = sql(f"WITH {LAST_FIVE} FROM train", "sf0.1").item_id.nunique()
+    assert metrics.n_hits / metrics.n_recommendations >= 15 / n_items
+
+
 def test_the_autoencoder_recommends_well_rated_items(result_of):
     top, rated = result_of(ratings.autoencoder_top_items), sql(f"WITH {LATEST} FROM latest")
     item_means = rated.groupby("item_id").rating.mean()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.numbering import with_position
-from shelfrank.operators.skew import hot_key_filter, lookup
+from shelfrank.operators.skew import KeyedTable, hot_key_filter, lookup
 from shelfrank.operators.windows import (
     sorted_lists,
     top_k,
@@ -15,6 +15,7 @@ from shelfrank.operators.windows import (
     with_running_totals,
 )
 from shelfrank.session import HOT_KEY_ROWS, session_settings
+from shelfrank.storage import materialize
 from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, physical_plan, rows_of
 
 N_ROWS = 6_000
@@ -53,6 +54,14 @@ def test_a_salted_lookup_equals_the_join_and_spreads_the_hot_keys(spark, facts,
     assert largest_share(joined) < 0.15
 
 
+def test_a_keyed_table_is_not_shuffled_again(spark, facts):
+    table = spark.range(1, 600, 2).selectExpr("id % 400 AS key", "id AS value")
+    keyed = KeyedTable.build(materialize(table), ["key"])
+    assert physical_plan(keyed.attach(facts.where("key > 7"))).count("Exchange") == 1
+    assert_same_rows(keyed.attach(facts), rows_of(facts.join(table, "key", "left")))
+    assert largest_share(keyed.attach(facts)) < 0.15
+
+
 def test_a_small_table_is_broadcast(spark):
     plan = physical_plan(lookup(spark.range(100), spark.range(5), ["id"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
