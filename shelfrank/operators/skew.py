@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from shelfrank.functions import sql
 from shelfrank.functions.draws import bucket
@@ -66,12 +66,20 @@ def lookup(
         return facts.join(rows.hint("merge"), keys, how)
 
     n_salts = F.when(is_hot, min(shuffle_width(facts.sparkSession), _MAX_SALTS)).otherwise(1)
-    ids = [f.name for f in facts.schema if isinstance(f.dataType, IntegralType | StringType)]
-    salted = facts.withColumn(_SALT, bucket(n_salts, *keys, *ids))
+    salted = facts.withColumn(_SALT, bucket(n_salts, *keys, *_id_fields(facts.schema)))
     copies = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def _id_fields(struct: StructType, prefix: str = "") -> Iterator[str]:
+    """The integers and strings that tell rows apart, nested ones included."""
+    for field in struct:
+        if isinstance(field.dataType, StructType):
+            yield from _id_fields(field.dataType, f"{prefix}{sql.name(field.name)}.")
+        elif isinstance(field.dataType, IntegralType | StringType):
+            yield prefix + sql.name(field.name)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table for many lookups. If too large to broadcast, it is shuffled and sorted only once."""

@@ -54,6 +54,11 @@ def test_a_salted_lookup_equals_the_join_and_spreads_the_hot_keys(spark, facts,
     assert largest_share(joined) < 0.15
 
 
+def test_rows_that_differ_only_inside_a_struct_are_spread_too(spark, facts):
+    nested = facts.selectExpr("key", "struct(id AS `a.b`) AS row")
+    assert largest_share(lookup(nested, spark.range(9).toDF("key"), ["key"])) < 0.15
+
+
 def test_a_keyed_table_is_not_shuffled_again(spark, facts):
     table = spark.range(1, 600, 2).selectExpr("id % 400 AS key", "id AS value")
     keyed = KeyedTable.build(materialize(table), ["key"])
