@@ -66,13 +66,16 @@ class Forest:
         nodes.append([0, len(nodes), 0, 0, 0, 0, 0])
         texts.append("")
         pieces: list[str] = []
-        in_link, n_linked, n_inline = False, 0, 0
+        # ``link_depth`` is the height of the stack where the open link began, or 0 outside one.
+        link_depth, n_linked, n_inline = 0, 0, 0
 
         def add(kinds: int, text: str, linked: int, tags: int) -> None:
             nodes.append([len(nodes) + 1, stack[-1][1], len(stack), kinds, len(text), linked, tags])
             texts.append(text)
 
         def close() -> str:
+            nonlocal link_depth
+            link_depth = 0 if link_depth == len(stack) else link_depth
             name, node = stack.pop()
             nodes[node][0] = len(nodes)
             n_open[name] -= 1
@@ -83,13 +86,14 @@ class Forest:
         for text, _, slash, tag, attributes in zip(*[parts] * 5, strict=True):
             if text:
                 pieces.append(_decoded(text) if "&" in text else text)
-                n_linked += len(text) * in_link
+                n_linked += len(text) if link_depth else 0
             if tag is None:
                 continue
             tag = tag.lower()
             if tag in INLINE_TAGS:
                 n_inline += not slash
-                in_link = not slash if tag == "a" else in_link
+                if tag == "a":
+                    link_depth = len(stack) if "href" in attributes.lower() else 0
                 continue
             if pieces and (block := " ".join("".join(pieces).split())):
                 add(TEXT_BIT, block, min(n_linked, len(block)), n_inline)

@@ -26,7 +26,7 @@ from shelfrank.llm.batches import text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.html.dom import Forest
 from shelfrank.llm.html.features import node_features
-from shelfrank.llm.html.layouts import ARTICLE_MARK, Layout
+from shelfrank.llm.html.layouts import ARTICLE_MARK, Layout, as_paragraphs
 from shelfrank.storage import checkpoint, scratch_path
 
 _PARSED_AT_ONCE_BYTES = 2**20
@@ -125,8 +125,7 @@ class MainTextExtractor:
 
         def labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for page in (row for batch in batches for row in batch.to_pylist()):
-                blocks = (text.replace(ARTICLE_MARK, "") for text in Forest([page["html"]]).texts)
-                paragraphs, rng = list(filter(None, blocks)) or ["text"], Random(page["draw"])
+                paragraphs, rng = as_paragraphs(Forest([page["html"]]).texts), Random(page["draw"])
                 for _ in range(n_each):
                     yield _examples(Forest([Layout(paragraphs, rng).page()]))
 

@@ -6,7 +6,7 @@ on many of them uses names where they exist, and density and position where they
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from html import escape
 from itertools import batched
 from random import Random
@@ -21,6 +21,17 @@ _PARAGRAPH_SHAPES = (
     "<blockquote><p>{}</p></blockquote>",
     "{}<br>",
 )
+_LONGEST_PARAGRAPH = 3_000
+
+
+def as_paragraphs(blocks: Iterable[str]) -> list[str]:
+    """Blocks of text as material for layouts: at least one, with very long ones in pieces."""
+    pieces = (
+        block[start : start + _LONGEST_PARAGRAPH].replace(ARTICLE_MARK, "").strip()
+        for block in blocks
+        for start in range(0, len(block), _LONGEST_PARAGRAPH)
+    )
+    return list(filter(None, pieces)) or ["text"]
 
 
 class Layout:
@@ -36,6 +47,8 @@ class Layout:
 
     def page(self) -> str:
         """The HTML of the page."""
+        if self._chance(0.06):
+            return self._bare_page()
         after = self._some(self._comments, self._comments, self._links, self._advert, self._form)
         centre = self._article() + after
         if self._chance(0.5):
@@ -48,12 +61,13 @@ class Layout:
         body = self._frame(top, columns, bottom)
         for tag, rate in (("div", 0.3), ("div", 0.1), ("form", 0.03)):
             body = f"<{tag}>{body}</{tag}>" if self._chance(rate) else body
-        if self._chance(0.06):
-            body = "".join(self._passage() for _ in range(self._rng.randint(1, 3)))
-            if self._chance(0.5):
-                return self._own(self._paragraph()) if self._chance(0.4) else body
         return f"<html>{'<head></head>' * self._chance(0.9)}<body>{body}</body></html>"
 
+    def _bare_page(self) -> str:
+        """A little text with nothing around it, perhaps not even markup."""
+        body = "".join(self._passage() for _ in range(self._rng.randint(1, 3)))
+        return self._rng.choice([f"<html><body>{body}", body, self._own(self._paragraph())])
+
     def _frame(self, top: str, columns: list[str], bottom: str) -> str:
         if self._is_table:
             notes = [self._line(2, 30) * self._chance(0.5) for _ in range(3)]
@@ -175,7 +189,7 @@ class Layout:
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
 
     def _link(self, most_words: int = 3) -> str:
-        return f"<a>{self._words(1, most_words)}</a>"
+        return f"<a href>{self._words(1, most_words)}</a>"
 
     def _line(self, least: int, most: int) -> str:
         return self._rng.choice(["{}", "<p>{}</p>"]).format(self._words(least, most))

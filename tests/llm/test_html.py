@@ -78,6 +78,11 @@ def test_implied_end_tags_and_sums_over_the_tree():
     assert (forest.above(np.ones(len(forest))) == forest.depth + 1).all()
 
 
+def test_an_anchor_is_no_link_and_an_unclosed_link_ends_with_its_block():
+    forest = Forest(["<a name=top><p>a<li><a href=x>bc<li>d</li><a href=y><p>ef</p></a>g"])
+    assert forest.linked[forest.chars > 0].tolist() == [0, 2, 0, 2, 0]
+
+
 def test_decoding_finds_the_best_consistent_labelling():
     rng = np.random.default_rng(0)
     labellings = np.array(list(product([False, True], repeat=9)))
@@ -117,6 +122,13 @@ def test_odd_rows_keep_their_other_columns(spark, model):
     assert_same_rows(extracted.select("page_id", "text", "n_chars", "score"), expected)
 
 
+def test_a_model_from_two_extreme_pages_still_extracts(spark):
+    huge = prose(0, 300_000).replace("\n", " ")
+    pages = pages_of(spark, [(1, f"<nav>{LINKS}</nav><article><p>{huge}"), (2, "<p>Hi</p>")])
+    extracted = MainTextExtractor(n_layouts=600, n_trees=3).fit(pages).extract(pages)
+    assert_same_rows(extracted.select("page_id", "n_chars"), [(1, len(huge)), (2, 2)])
+
+
 def test_no_pages(spark):
     pages = pages_of(spark, [])
     assert MainTextExtractor().fit(pages).extract(pages).isEmpty()
