@@ -9,6 +9,7 @@ from shelfrank.plans.ratings_sql import ITEM_TRANSITIONS, LAST_FIVE, LATEST, PAR
 from shelfrank.plans.recall_sql import SWING_CANDIDATES
 from shelfrank.ranking import deep, factorization
 from shelfrank.recall import embedding
+from shelfrank.session import run_concurrently
 from tests.support import assert_matches_sql, data_folder, duckdb_result, rank_auc
 
 
@@ -17,6 +18,18 @@ def result_of(spark):
     return lambda query, scale="sf0.01": query(spark, data_folder(scale)).toPandas()
 
 
+@pytest.fixture(scope="module")
+def boosted(spark):
+    """Results by query. Each fits a hundred trees and leaves most cores idle, so they overlap."""
+    queries = [
+        click_models.boosted_tree_scores,
+        click_models.click_model_training_job,
+        click_models.click_model_experiment_job,
+    ]
+    results = run_concurrently(spark, lambda q: q(spark, data_folder("sf0.01")).toPandas(), queries)
+    return dict(zip(queries, results, strict=True))
+
+
 @pytest.fixture(params=["usual shards", "32 shards"])
 def with_any_shards(request, monkeypatch):
     """Much more data means more shards, whose copies of the model are averaged."""
@@ -37,16 +50,16 @@ def rmse(predictions, truth):
     return np.sqrt(((predictions - truth) ** 2).mean())
 
 
-def test_boosted_trees_rank_unseen_clicks(result_of):
-    assert auc_of(result_of(click_models.boosted_tree_scores).query("split == 'test'")) >= 0.66
+def test_boosted_trees_rank_unseen_clicks(boosted):
+    assert auc_of(boosted[click_models.boosted_tree_scores].query("split == 'test'")) >= 0.66
 
 
-def test_the_published_click_model_ranks_lines_outside_its_sample(result_of):
-    assert auc_of(result_of(click_models.click_model_training_job).query("not in_sample")) >= 0.54
+def test_the_published_click_model_ranks_lines_outside_its_sample(boosted):
+    assert auc_of(boosted[click_models.click_model_training_job].query("not in_sample")) >= 0.54
 
 
-def test_the_best_penalty_of_the_experiment(result_of):
-    assert result_of(click_models.click_model_experiment_job).auc.max() >= 0.66
+def test_the_best_penalty_of_the_experiment(boosted):
+    assert boosted[click_models.click_model_experiment_job].auc.max() >= 0.66
 
 
 @pytest.mark.usefixtures("with_any_shards")
