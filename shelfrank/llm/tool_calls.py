@@ -90,9 +90,10 @@ class ToolCallFormatter:
     def _call_events(self, text: Column) -> Column:
         """What an assistant said beside its calls, if anything, and then the calls."""
 
-        def events(calls: Column, ids: Column, waves: Column) -> Column:
+        def events(calls: Column, awaited: Column, waves: Column) -> Column:
             def event(call: Column, place: Column) -> Column:
                 fault = F.when(call["malformed"], "malformed").when(waves[place].isNull(), "cycle")
+                earlier = F.filter(call["needs"], lambda needed: ~F.array_contains(awaited, needed))
                 return _event(
                     kind=F.lit("call"),
                     call_id=call["id"],
@@ -101,16 +102,16 @@ class ToolCallFormatter:
                     fault=fault.otherwise(call["fault"]),
                     wave=F.coalesce(waves[place], F.size(calls)),
                     place=place,
-                    earlier_calls=F.filter(call["needs"], lambda id: ~F.array_contains(ids, id)),
+                    earlier_calls=earlier,
                 )
 
             return F.transform(calls, event)
 
         def in_waves(calls: Column) -> Column:
-            def with_ids(ids: Column) -> Column:
-                return let(_waves(calls, ids), lambda waves: events(calls, ids, waves))
+            def given(awaited: Column) -> Column:
+                return let(_waves(calls, awaited), lambda waves: events(calls, awaited, waves))
 
-            return let(calls["id"], with_ids)
+            return let(F.array_intersect(calls["id"], F.flatten(calls["needs"])), given)
 
         said = F.btrim(F.regexp_replace(text, _CALL, ""), F.lit(" \t\r\n"))
         spoken = F.filter(F.array(_event(kind=F.lit("text"), body=said)), lambda e: e["body"] != "")
@@ -176,8 +177,11 @@ def _result_event(text: Column) -> Column:
     return let(F.try_parse_json(text), event)
 
 
-def _waves(calls: Column, ids: Column) -> Column:
-    """Kahn's topological levels of one turn's calls; null for those in or behind a cycle."""
+def _waves(calls: Column, awaited: Column) -> Column:
+    """Kahn's topological levels of one turn's calls; null for those in or behind a cycle.
+
+    Each further level uses up one of the turn's ``awaited`` ids, so independent calls cost no pass.
+    """
 
     def waiting(call_id: Column, needs: Column, wave: Column) -> Column:
         return let(needs, lambda n: record(id=call_id, needs=n, wave=F.when(F.size(n) == 0, wave)))
@@ -193,10 +197,10 @@ def _waves(calls: Column, ids: Column) -> Column:
         return let(F.filter(state, lambda call: call["wave"] == wave)["id"], after)
 
     def at_start(call: Column) -> Column:
-        own_turn = F.filter(call["needs"], lambda needed: F.array_contains(ids, needed))
+        own_turn = F.filter(call["needs"], lambda needed: F.array_contains(awaited, needed))
         return waiting(call["id"], own_turn, F.lit(0))
 
-    return F.aggregate(indices(F.size(calls) - 1), F.transform(calls, at_start), release)["wave"]
+    return F.aggregate(indices(F.size(awaited)), F.transform(calls, at_start), release)["wave"]
 
 
 def _linked(events: DataFrame) -> DataFrame:
