@@ -3,85 +3,195 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
+from operator import and_, ge, gt, le, lt, or_
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import let
 
-Schema = Mapping[str, Any]
+Schema = Mapping[str, Any] | bool
 
 # How the canonical JSON text of each type begins.
 _TYPE_PATTERNS = {
     "string": '"',
-    "integer": r"-?\d+(?:\.0)?\z",
     "number": r"-?\d",
     "boolean": "true|false",
     "null": "null",
     "array": r"\[",
     "object": r"\{",
 }
-_KEYWORDS = frozenset(
-    """type enum minimum maximum minLength maxLength items properties required additionalProperties
-    title description default""".split()
+# Keywords that bound a number, or the length of another type, and how each compares.
+_BOUNDS = {
+    "minimum": ("number", ge),
+    "maximum": ("number", le),
+    "exclusiveMinimum": ("number", gt),
+    "exclusiveMaximum": ("number", lt),
+    "minLength": ("string", ge),
+    "maxLength": ("string", le),
+    "minItems": ("array", ge),
+    "maxItems": ("array", le),
+    "minProperties": ("object", ge),
+    "maxProperties": ("object", le),
+}
+_OF_ITEMS = {"items", "prefixItems", "contains", "uniqueItems"}
+_OF_MEMBERS = set("properties patternProperties additionalProperties propertyNames required".split())
+_OF_VALUES = set("type enum const pattern multipleOf $ref allOf anyOf oneOf not if then else".split())
+_ANNOTATIONS = set(
+    """$schema $id $comment $defs definitions title description default examples format deprecated
+    readOnly writeOnly""".split()
 )
+_KEYWORDS = _BOUNDS.keys() | _OF_ITEMS | _OF_MEMBERS | _OF_VALUES | _ANNOTATIONS
+
+# Allows for rounding, so that 0.3 is a multiple of 0.1.
+_QUOTIENT_ERROR = 2.0**-50
 
 
 def conforms(value: Column, schema: Schema) -> Column:
     """Whether a variant meets the schema. An absent (SQL null) value meets any.
 
-    A keyword that is not supported is an error, so that no constraint is silently skipped.
+    Patterns are Java regular expressions, and ``format`` only annotates. An unsupported keyword,
+    or a ``$ref`` that is recursive or leaves the schema, is an error, so that no constraint is
+    silently skipped.
     """
-    if unknown := set(schema) - _KEYWORDS:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-
-    def all_hold(text: Column) -> Column:
-        # A check is null, and so holds, where its keyword does not apply to the value's type.
-        return F.coalesce(reduce(and_, _checks(value, text, schema), F.lit(True)), F.lit(True))
-
-    return let(F.to_json(value), all_hold)
-
-
-def _checks(value: Column, text: Column, schema: Schema) -> Iterator[Column]:
-    def has_type(*names: str) -> Column:
-        return text.rlike(rf"\A(?:{'|'.join(_TYPE_PATTERNS[name] for name in names)})")
-
-    def read_as(name: str, data_type: str) -> Column:
-        return F.when(has_type(name), F.try_variant_get(value, "$", data_type))
-
-    if types := schema.get("type"):
-        yield has_type(*([types] if isinstance(types, str) else types))
-    if "enum" in schema:
-        yield text.isin([F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in schema["enum"]])
-    for amount, least, most in (
-        (read_as("number", "double"), "minimum", "maximum"),
-        (F.length(read_as("string", "string")), "minLength", "maxLength"),
-    ):
-        if least in schema:
-            yield amount >= schema[least]
-        if most in schema:
-            yield amount <= schema[most]
-    if "items" in schema:
-        items = read_as("array", "array<variant>")
-        yield F.forall(items, lambda item: conforms(item, schema["items"]))
-    if schema.keys() & {"properties", "required", "additionalProperties"}:
-        members = read_as("object", "map<string, variant>")
-        yield let(members, lambda own: reduce(and_, _member_checks(own, schema), F.lit(True)))
-
-
-def _member_checks(members: Column, schema: Schema) -> Iterator[Column]:
-    properties, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-    for name in schema.get("required", ()):
-        yield F.map_contains_key(members, name)
-    for name, own_schema in properties.items():
-        yield conforms(F.try_element_at(members, F.lit(name)), own_schema)
-
-    def is_allowed(name: Column) -> Column:
-        extra = F.lit(others) if isinstance(others, bool) else conforms(members[name], others)
-        return name.isin(list(properties)) | extra
-
-    yield F.forall(F.map_keys(members), is_allowed)
+    return _Validator(schema).meets(value, schema)
+
+
+@dataclass(frozen=True)
+class _Value:
+    """A variant and its canonical JSON text."""
+
+    variant: Column
+    text: Column
+
+    def has_type(self, name: str) -> Column:
+        if name == "integer":
+            return (self.read_as("number") % 1).eqNullSafe(0)
+        return self.text.rlike(rf"\A(?:{_TYPE_PATTERNS[name]})")
+
+    def read_as(self, name: str) -> Column:
+        """The value in Spark's own type, or null if it has another JSON type."""
+        own_types = {"number": "double", "array": "array<variant>", "object": "map<string,variant>"}
+        converted = F.try_variant_get(self.variant, "$", own_types.get(name, name))
+        return F.when(self.has_type(name), converted)
+
+    def amount(self, name: str) -> Column:
+        own = self.read_as(name)
+        if name in ("array", "object"):
+            return F.array_size(own if name == "array" else F.map_keys(own))
+        return F.length(own) if name == "string" else own
+
+    def is_among(self, constants: Iterable[Any]) -> Column:
+        return _any(self.text == F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in constants)
+
+
+@dataclass(frozen=True)
+class _Validator:
+    """Builds checks. One is null, and so holds, where its keyword is meant for another type."""
+
+    root: Schema
+    open_references: tuple[str, ...] = ()
+
+    def meets(self, variant: Column, schema: Schema) -> Column:
+        if isinstance(schema, bool):
+            return variant.isNull() | F.lit(schema)
+        if unknown := set(schema) - _KEYWORDS:
+            raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+
+        def all_hold(text: Column) -> Column:
+            checks = [*self._own(_Value(variant, text), schema), *self._combined(variant, schema)]
+            return text.isNull() | _all(checks)
+
+        return let(F.to_json(variant), all_hold)
+
+    def _own(self, value: _Value, schema: Mapping[str, Any]) -> Iterator[Column]:
+        if types := schema.get("type"):
+            yield _any(map(value.has_type, [types] if isinstance(types, str) else types))
+        if "enum" in schema:
+            yield value.is_among(schema["enum"])
+        if "const" in schema:
+            yield value.is_among([schema["const"]])
+        for keyword, (type_name, holds) in _BOUNDS.items():
+            if keyword in schema:
+                yield holds(value.amount(type_name), float(schema[keyword]))
+        if "pattern" in schema:
+            yield value.read_as("string").rlike(schema["pattern"])
+        if "multipleOf" in schema:
+            quotient = F.abs(value.read_as("number")) / schema["multipleOf"]
+            yield F.abs(quotient - F.rint(quotient)) <= _QUOTIENT_ERROR * quotient
+        if schema.keys() & _OF_ITEMS:
+            yield let(value.read_as("array"), lambda own: _all(self._of_items(own, schema)))
+        if schema.keys() & _OF_MEMBERS:
+            yield let(value.read_as("object"), lambda own: _all(self._of_members(own, schema)))
+
+    def _combined(self, variant: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
+        def meets(part: Schema) -> Column:
+            return self.meets(variant, part)
+
+        if "$ref" in schema:
+            yield self._referenced(variant, schema["$ref"])
+        yield from map(meets, schema.get("allOf", ()))
+        if "anyOf" in schema:
+            yield _any(map(meets, schema["anyOf"]))
+        if "oneOf" in schema:
+            yield sum((meets(part).cast("int") for part in schema["oneOf"]), F.lit(0)) == 1
+        if "not" in schema:
+            yield ~meets(schema["not"])
+        if "if" in schema:
+            if_so, if_not = (meets(schema.get(branch, True)) for branch in ("then", "else"))
+            yield F.when(meets(schema["if"]), if_so).otherwise(if_not)
+
+    def _referenced(self, variant: Column, pointer: str) -> Column:
+        start, *steps = unquote(pointer).split("/")
+        if start != "#" or pointer in self.open_references:
+            raise ValueError(f"$ref must stay in its schema and not lead to itself: {pointer}")
+        target = self.root
+        for step in steps:
+            name = step.replace("~1", "/").replace("~0", "~")
+            target = target[name if isinstance(target, Mapping) else int(name)]
+        inside = replace(self, open_references=(*self.open_references, pointer))
+        return inside.meets(variant, target)
+
+    def _of_items(self, items: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
+        leading = schema.get("prefixItems", ())
+        for place, own_schema in enumerate(leading):
+            yield self.meets(F.get(items, place), own_schema)
+        if "items" in schema:
+            rest = F.slice(items, len(leading) + 1, F.array_size(items))
+            yield F.forall(rest, lambda item: self.meets(item, schema["items"]))
+        if "contains" in schema:
+            yield F.exists(items, lambda item: self.meets(item, schema["contains"]))
+        if schema.get("uniqueItems"):
+            distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+            yield F.array_size(distinct) == F.array_size(items)
+
+    def _of_members(self, members: Column, schema: Mapping[str, Any]) -> Iterator[Column]:
+        named, patterned = schema.get("properties", {}), schema.get("patternProperties", {})
+        for name in schema.get("required", ()):
+            yield F.map_contains_key(members, name)
+        for name, own_schema in named.items():
+            yield self.meets(F.try_element_at(members, F.lit(name)), own_schema)
+
+        def by_name(name: Column) -> Iterator[Column]:
+            for pattern, own_schema in patterned.items():
+                yield ~name.rlike(pattern) | self.meets(members[name], own_schema)
+            if "additionalProperties" in schema:
+                is_declared = _any([name.isin(list(named)), *map(name.rlike, patterned)])
+                yield is_declared | self.meets(members[name], schema["additionalProperties"])
+            if "propertyNames" in schema:
+                yield self.meets(name.cast("variant"), schema["propertyNames"])
+
+        yield F.forall(F.map_keys(members), lambda name: _all(by_name(name)))
+
+
+def _all(checks: Iterable[Column]) -> Column:
+    return F.coalesce(reduce(and_, checks, F.lit(True)), F.lit(True))
+
+
+def _any(checks: Iterable[Column]) -> Column:
+    return reduce(or_, checks, F.lit(False))
