@@ -1,13 +1,13 @@
 """Finding and removing documents that hold passages of an evaluation benchmark.
 
 The benchmark's q-gram index is sent to the documents, which are never shuffled. A benchmark too
-large for that is searched block by block.
+large for that is searched block by block; only the spans that each block finds are stored, and
+looked up by a digest of the text in the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ from shelfrank.functions.draws import bucket
 from shelfrank.llm.batches import Shared, text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.qgram_index import MatchRule, QGramIndex
+from shelfrank.operators.rows import union_all
+from shelfrank.operators.skew import lookup
 from shelfrank.storage import store
 
 _SEARCHED_AT_ONCE_BYTES = 2**20
@@ -53,19 +55,24 @@ class Decontaminator:
 
     def _search(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         use_small_batches(docs.sparkSession)
-        searched = docs.select(F.struct("*").alias("doc"), F.array().cast(_SPANS).alias("spans"))
-        for number, items in enumerate(self._blocks(benchmark)):
-            if number:
-                searched = store(searched, "searched")
-            searched = searched.withColumn("spans", F.concat("spans", self._spans_of(items)))
-        return searched
-
-    def _blocks(self, benchmark: DataFrame) -> Iterator[DataFrame]:
+        rows, no_spans = docs.select(F.struct("*").alias("doc")), F.array().cast(_SPANS)
+        blocks = self._blocks(benchmark)
+        if len(blocks) <= 1:
+            return rows.withColumn("spans", self._spans_of(blocks[0]) if blocks else no_spans)
+
+        keyed = rows.withColumn("digest", F.sha2(decodable_text("doc.text"), 256))
+        each_span = (F.explode(self._spans_of(block)).alias("span") for block in blocks)
+        found = (store(keyed.select("digest", span).distinct(), "spans") for span in each_span)
+        by_text = union_all(found).groupBy("digest").agg(F.collect_list("span").alias("spans"))
+        searched = lookup(keyed, by_text, ["digest"])
+        return searched.select("doc", F.coalesce("spans", no_spans).alias("spans"))
+
+    def _blocks(self, benchmark: DataFrame) -> list[DataFrame]:
         items = benchmark.select(F.col("item_id").cast("bigint"), decodable_text().alias("text"))
         [(n_chars,)] = items.selectExpr("nvl(sum(length(text) + 1), 0)").collect()
         n_blocks = math.ceil(n_chars / self.block_chars)
-        for block in range(n_blocks):
-            yield items.where(bucket(n_blocks, "item_id", "text") == block).distinct()
+        block = bucket(n_blocks, "item_id", "text")
+        return [items.where(block == number).distinct() for number in range(n_blocks)]
 
     def _spans_of(self, block: DataFrame) -> Column:
         items = block.toArrow()

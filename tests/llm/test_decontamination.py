@@ -6,10 +6,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfrank.llm import qgram_index
+from shelfrank.llm import decontamination, qgram_index
 from shelfrank.llm.decontamination import Decontaminator
 from shelfrank.llm.qgram_index import MatchRule, QGramIndex
-from shelfrank.storage import local_frame
+from shelfrank.storage import local_frame, store
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 
@@ -126,3 +126,21 @@ def test_empty_tables(spark):
     assert Decontaminator().keep_clean(docs, items.limit(0)).count() == len(ITEMS)
     assert Decontaminator().keep_clean(docs, benchmark(spark, [(1, None)])).count() == len(ITEMS)
     assert Decontaminator().with_spans(docs.limit(0), items).isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_blocks_of_a_large_benchmark_store_their_spans_and_no_documents(spark, monkeypatch):
+    stored = []
+
+    def store_and_note(df, label):
+        stored.append(store(df, label))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "store", store_and_note)
+    rows, leaks = odd_rows(), [(None, ITEMS[0]), *[(7_000, " ".join(ITEMS))] * 5]
+    docs = with_clashing_columns(documents(spark, rows + leaks))
+    items = benchmark(spark, enumerate(ITEMS))
+    kept = Decontaminator(block_chars=400).keep_clean(docs, items)
+    assert kept.columns == docs.columns
+    assert_same_rows(kept.select("doc_id", "text"), rows)
+    assert len(stored) > 1 and sum(spans.count() for spans in stored) == 1 + len(ITEMS)
