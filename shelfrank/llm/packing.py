@@ -4,6 +4,7 @@ A document is cut only where it exceeds a window. Its pieces are dealt to lanes
 lane places them online, in order of ``doc_id``: a piece goes where the squared numbers of open
 windows per fill level sum to the least. A lane streams its rows and remembers only its open
 windows, and the result does not depend on partitioning, so a lost task is simply run again.
+Only the rows of a hot ``doc_id`` are dealt by their place in the input, which is stored first.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from shelfrank.functions.draws import bucket
 from shelfrank.llm.batches import Shared, expand_ranges, text_slices, use_small_batches
 from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.tokenizing import ENCODED_AT_ONCE_BYTES, Encoder
+from shelfrank.operators.skew import hot_key_filter
 from shelfrank.session import shuffle_width
+from shelfrank.storage import store
 
 _ID_BYTES = 4
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, salt bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
 class OpenWindows:
@@ -85,7 +88,7 @@ class Packer:
     docs_per_lane: int = 8192
 
     def pack(self, docs: DataFrame) -> DataFrame:
-        """The rows of :meth:`cut`, each with its ``sequence_id`` and its ``offset`` there.
+        """Pieces as (doc_id, start, length, doc_tokens, ids, sequence_id, offset).
 
         Every id lies in exactly one piece. A null or empty text is the end id alone, a null
         ``doc_id`` stays null, a repeated row is packed each time, and ties go to the fullest
@@ -95,22 +98,25 @@ class Packer:
         return self.place(self.cut(docs), docs.count())
 
     def cut(self, docs: DataFrame) -> DataFrame:
-        """Pieces as (doc_id, start, length, doc_tokens, ids); ids are little-endian uint32."""
+        """Pieces as (doc_id, salt, start, length, doc_tokens, ids); ids are little-endian uint32.
+
+        ``salt`` tells apart the rows of a ``doc_id`` that is too frequent for one lane.
+        """
         use_small_batches(docs.sparkSession)
         encoder = Shared(docs.sparkSession, Encoder(self.tokenizer_path))
 
         def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                doc_ids = batch["doc_id"]
+                keys = batch.drop_columns("text")
                 for texts in text_slices(batch["text"], ENCODED_AT_ONCE_BYTES):
-                    yield self._pieces(doc_ids[: len(texts)], encoder.value.encode(texts))
-                    doc_ids = doc_ids[len(texts) :]
+                    yield self._pieces(keys[: len(texts)], encoder.value.encode(texts))
+                    keys = keys[len(texts) :]
 
         texts = docs.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
-        return texts.mapInArrow(encode_and_cut, _PIECES)
+        return _salted(texts).mapInArrow(encode_and_cut, _PIECES)
 
     def place(self, pieces: DataFrame, n_docs: int) -> DataFrame:
-        """Add ``sequence_id`` and ``offset`` to the pieces of ``n_docs`` documents.
+        """Replace ``salt`` by ``sequence_id`` and ``offset`` in the pieces of ``n_docs`` documents.
 
         The placement does not depend on ``ids``, which may be left out to shuffle less.
         """
@@ -128,9 +134,10 @@ class Packer:
                 placed = batch.append_column("sequence_id", pa.array(numbers * n_lanes + lanes))
                 yield placed.append_column("offset", pa.array(offsets)).drop_columns("lane")
 
-        laned = pieces.withColumn("lane", bucket(n_lanes, "doc_id", "start", "doc_tokens"))
-        arrival = ["lane", "doc_id", "doc_tokens", "start", *map(sql.name, pieces.columns)]
-        schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+        lane = bucket(n_lanes, "doc_id", "start", "doc_tokens", "salt")
+        laned, own = pieces.withColumn("lane", lane).drop("salt"), pieces.drop("salt").schema
+        arrival = ["lane", "doc_id", "doc_tokens", "start", *map(sql.name, own.names)]
+        schema = StructType(list(own)).add("sequence_id", "long").add("offset", "long")
         width = shuffle_width(pieces.sparkSession, n_lanes)
         ordered = laned.repartitionById(width, F.col("lane")).sortWithinPartitions(*arrival)
         return ordered.mapInArrow(place_in_lanes, schema)
@@ -145,7 +152,7 @@ class Packer:
             "sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids")
         )
 
-    def _pieces(self, doc_ids: pa.Array, encoded: pa.ListArray) -> pa.RecordBatch:
+    def _pieces(self, keys: pa.RecordBatch, encoded: pa.ListArray) -> pa.RecordBatch:
         offsets = list_offsets(encoded)
         ids = np.insert(flat_values(encoded), offsets[1:], self.end_id).astype("<u4", copy=False)
         doc_tokens = np.diff(offsets) + 1
@@ -157,10 +164,21 @@ class Packer:
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids)]
         return pa.record_batch(
             {
-                "doc_id": doc_ids.take(owners),
+                "doc_id": keys["doc_id"].take(owners),
+                "salt": keys["salt"].take(owners),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": doc_tokens[owners],
                 "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
             }
         )
+
+
+def _salted(texts: DataFrame) -> DataFrame:
+    """Add ``salt``: a number of its own for each row of a hot ``doc_id``, and null for the rest."""
+    unsalted = texts.withColumn("salt", F.lit(None).cast("bigint"))
+    is_hot = hot_key_filter(texts, ["doc_id"])
+    if is_hot is None:
+        return unsalted
+    hot = texts.where(is_hot).withColumn("salt", F.monotonically_increasing_id())
+    return unsalted.where(~is_hot).union(store(hot, "hot-documents"))

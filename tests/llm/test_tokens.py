@@ -124,6 +124,16 @@ def test_padding_is_small_and_does_not_depend_on_partitioning(spark, rows):
     assert placed.selectExpr("sum(length) / count(DISTINCT sequence_id) / 512").first()[0] > 0.95
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_identical_rows_that_are_a_third_of_the_corpus_are_dealt_to_all_lanes(spark, hot_id):
+    rows = [(100 + n, prose(n, 9)) for n in range(800)] + [(hot_id, prose(0, 9))] * 400
+    placed = Packer(WORD_BPE, 1, docs_per_lane=150).pack(documents(spark, rows)).toPandas()
+    pieces_by_lane = (placed.sequence_id % 8).value_counts()
+    assert len(placed) == len(rows) and pieces_by_lane.max() < 1.3 * 150
+    assert not placed.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     histogram = LengthHistogram.of(docs, WORD_BPE)
