@@ -7,7 +7,9 @@ null or repeated, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,9 @@ from shelfrank.llm.simhash import SimHash
 from shelfrank.llm.tables import read_corpus_table
 from shelfrank.llm.tokenizing import tokenizer_file
 from shelfrank.session import build_session
-from shelfrank.storage import store
+from shelfrank.storage import finished_outputs, scratch_path
+
+logger = logging.getLogger("corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +63,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    return resume(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like :func:`run`, but reuse the stages that earlier runs on this input finished in ``work``.
+
+    Every attempt writes to a new folder, ``<work>/<stage>/<start time>``, so nothing is deleted.
+    A result counts only if it is complete and younger than that of the stage before it.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), ""
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        attempt = max(finished_outputs(spark, f"{work}/{name}"), default="")
+        if attempt <= previous:
+            attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work}/{name}/{attempt}")
+        docs, previous = spark.read.parquet(f"{work}/{name}/{attempt}"), attempt
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s/%s holds %d rows", name, attempt, docs.count())
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline as a job, and log the rows that each stage leaves."""
     parser = ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--work", help="a folder for the stages; name it again to resume a run")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
+    spark = build_session("corpus-pipeline")
+    pieces = resume(spark, args.data, args.work) if args.work else run(spark, args.data)
+    pieces.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
