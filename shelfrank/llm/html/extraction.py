@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import compress
 from random import Random
 
@@ -27,6 +27,7 @@ from shelfrank.llm.columns import decodable_text
 from shelfrank.llm.html.dom import Forest
 from shelfrank.llm.html.features import node_features
 from shelfrank.llm.html.layouts import ARTICLE_MARK, Layout, as_paragraphs
+from shelfrank.llm.model_files import read_arrays, write_arrays
 from shelfrank.storage import checkpoint, scratch_path
 
 _PARSED_AT_ONCE_BYTES = 2**20
@@ -74,6 +75,24 @@ class ExtractionModel:
 
     trees: tuple[Tree, ...]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ExtractionModel:
+        """Read a model stored by :meth:`save`."""
+        arrays, trees = read_arrays(spark, path), []
+        for number in range(len(arrays) // len(fields(Tree))):
+            *by_node, depth = (arrays[f"{number}.{field.name}"] for field in fields(Tree))
+            trees.append(Tree(*by_node, int(depth)))
+        return cls(tuple(trees))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later crawls are extracted in the same way."""
+        arrays = {
+            f"{number}.{name}": values
+            for number, tree in enumerate(self.trees)
+            for name, values in vars(tree).items()
+        }
+        write_arrays(spark, arrays, path)
+
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add or replace ``text``, the article of the whole ``html``, and its length ``n_chars``.
 

@@ -28,9 +28,11 @@ from shelfrank.llm.batches import (
 )
 from shelfrank.llm.columns import decodable_text, record
 from shelfrank.llm.ftrl import Ftrl, fit_temperature, log_softmax
+from shelfrank.llm.model_files import read_arrays, write_arrays
 from shelfrank.operators.windows import top_k
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.5
 
 _FEATURE_BITS = 18
 _N_FEATURES = 1 << _FEATURE_BITS
@@ -96,6 +98,19 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model stored by :meth:`save`."""
+        arrays = read_arrays(spark, path)
+        grams = CharGrams(int(arrays.pop("longest")), arrays.pop("folding"))
+        languages, temperature = arrays.pop("languages").tolist(), float(arrays.pop("temperature"))
+        return cls(languages, grams, temperature=temperature, **arrays)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, to apply it later to texts that have no labels."""
+        own = {name: values for name, values in vars(self).items() if name != "grams"}
+        write_arrays(spark, own | vars(self.grams), path)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``lang_pred`` and its calibrated probability ``score``, from ``text``.
 
@@ -107,7 +122,7 @@ class LanguageModel:
         return guessed.select("doc.*", "guess.*")
 
     def keep_identified(
-        self, docs: DataFrame, min_score: float = 0.5, languages: Sequence[str] | None = None
+        self, docs: DataFrame, min_score: float = MIN_SCORE, languages: Sequence[str] | None = None
     ) -> DataFrame:
         """The documents, unchanged, that are in one of ``languages`` (by default any learned one).
 

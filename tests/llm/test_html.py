@@ -97,6 +97,15 @@ def test_the_article_and_nothing_else(model, name):
     assert model.main_texts([PAGES[name]])[0].split("\n") == ARTICLE
 
 
+def test_a_stored_model_extracts_the_same(spark, model, tmp_path):
+    pages = list(PAGES.values())
+    for name, own in {"trained": model, "treeless": ExtractionModel(())}.items():
+        own.save(spark, str(tmp_path / name))
+        loaded = ExtractionModel.load(spark, str(tmp_path / name))
+        assert len(loaded.trees) == len(own.trees)
+        assert loaded.main_texts(pages) == own.main_texts(pages)
+
+
 def test_accuracy_on_unseen_layouts_in_another_language(model):
     paragraphs, rng = [prose(n, 3 + n, "de") for n in range(60)], Random(1)
     pages = [Layout(paragraphs, rng).page() for _ in range(300)]
