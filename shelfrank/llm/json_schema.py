@@ -40,13 +40,14 @@ _BOUNDS = {
     "maxProperties": ("object", le),
 }
 _OF_ITEMS = {"items", "prefixItems", "contains", "uniqueItems"}
-_OF_MEMBERS = set("properties patternProperties additionalProperties propertyNames required".split())
-_OF_VALUES = set("type enum const pattern multipleOf $ref allOf anyOf oneOf not if then else".split())
+_OF_MEMBERS = {*"properties patternProperties additionalProperties propertyNames required".split()}
+_OF_VALUES = {"type", "enum", "const", "pattern", "multipleOf"}
+_COMBINING = {"$ref", "allOf", "anyOf", "oneOf", "not", "if", "then", "else"}
 _ANNOTATIONS = set(
     """$schema $id $comment $defs definitions title description default examples format deprecated
     readOnly writeOnly""".split()
 )
-_KEYWORDS = _BOUNDS.keys() | _OF_ITEMS | _OF_MEMBERS | _OF_VALUES | _ANNOTATIONS
+_KEYWORDS = _BOUNDS.keys() | _OF_ITEMS | _OF_MEMBERS | _OF_VALUES | _COMBINING | _ANNOTATIONS
 
 # Allows for rounding, so that 0.3 is a multiple of 0.1.
 _QUOTIENT_ERROR = 2.0**-50
