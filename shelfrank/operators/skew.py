@@ -19,16 +19,17 @@ MAX_HOT_KEYS = 1_000
 
 _MAX_SALTS = 1_024
 _SALT = "_salt"
+_N_SALTS = "_n_salts"
 
 
-def hot_key_filter(df: DataFrame, keys: Sequence[str], above: int | None = None) -> Column | None:
-    """A condition that holds for keys with more than ``above`` rows, or None if there are none.
+def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for keys with too many rows for one task, or None if there are none.
 
     Keys are compared by hash, which covers nulls and composite keys alike. A collision only
     makes an ordinary key take the route of a hot one.
     """
     key_hash = f"xxhash64({sql.names(keys)})"
-    limit = hot_key_rows(df.sparkSession) if above is None else above
+    limit = hot_key_rows(df.sparkSession)
     counts = df.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
     hottest = counts.where(f"count > {limit}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     hashes = [f"{row.key_hash}L" for row in hottest.collect()]
@@ -42,7 +43,6 @@ def lookup(
     how: str = "left",
     *,
     keys_of: DataFrame | None = None,
-    hot_above: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a lookup table of any size without piling a hot key onto one task.
 
@@ -61,11 +61,42 @@ def lookup(
     # Equal keys hash alike only if their types are the same.
     same_types = {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
     rows = table.frame.withColumns(same_types)
-    is_hot = hot_key_filter(facts if keys_of is None else keys_of, keys, hot_above)
+    is_hot = hot_key_filter(facts if keys_of is None else keys_of, keys)
     if is_hot is None:
         return facts.join(rows.hint("merge"), keys, how)
 
-    n_salts = F.when(is_hot, min(shuffle_width(facts.sparkSession), _MAX_SALTS)).otherwise(1)
+    n_salts = F.when(is_hot, _most_salts(facts)).otherwise(1)
+    return _salted_join(facts, rows, keys, n_salts, how)
+
+
+def pair_up(
+    facts: DataFrame, table: DataFrame | Measured, keys: Sequence[str], part_rows: int
+) -> DataFrame:
+    """An inner :func:`lookup` where both sides repeat their keys, which have the same types.
+
+    A key's cost is then quadratic, so even a small share of the rows is too much for one task.
+    The facts of every key are cut into parts of about ``part_rows``, however many keys need it.
+    """
+    keys = list(keys)
+    if not isinstance(table, Measured):
+        table = materialize(table)
+    if table.fits_broadcast:
+        return lookup(facts, table, keys, "inner")
+
+    n_parts = F.least(F.ceil(F.count("*") / max(part_rows, 1)), F.lit(_most_salts(facts)))
+    parts = facts.groupBy(*keys).agg(n_parts.cast("int").alias(_N_SALTS))
+    crowded = materialize(parts.where(F.col(_N_SALTS) > 1))
+    sides = (lookup(side, crowded, keys) for side in (facts, table.frame))
+    return _salted_join(*sides, keys, F.coalesce(_N_SALTS, F.lit(1)), "inner").drop(_N_SALTS)
+
+
+def _most_salts(df: DataFrame) -> int:
+    return min(shuffle_width(df.sparkSession), _MAX_SALTS)
+
+
+def _salted_join(
+    facts: DataFrame, rows: DataFrame, keys: list[str], n_salts: Column, how: str
+) -> DataFrame:
     salted = facts.withColumn(_SALT, bucket(n_salts, *keys, *_id_fields(facts.schema)))
     copies = rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import sql
-from shelfrank.operators.skew import lookup
+from shelfrank.operators.skew import lookup, pair_up
 from shelfrank.operators.windows import top_k
 from shelfrank.recall.recommend import top_neighbours
 from shelfrank.session import shuffle_width
@@ -108,7 +108,7 @@ class Swing:
         if holdings.n_popular > self.max_profile_items:
             popular = holders.where("is_popular")
             heavy = _as_others(popular.where("is_heavy"), ["item_id"])
-            with_heavy = lookup(popular, heavy, ["item_id"], "inner", keys_of=holdings.items)
+            with_heavy = pair_up(popular, heavy, ["item_id"], self.max_paired_users)
             pairs = pairs.unionByName(with_heavy)
         return _as_meetings(pairs, "item_id")
 
@@ -128,7 +128,7 @@ class Swing:
             # Each owner's pairs then arise in one partition and are grouped without a shuffle.
             width = shuffle_width(rows.sparkSession, stored.n_rows / _PAIRED_ROWS_PER_TASK)
             own = own.repartition(width, owner)
-        return lookup(own, others, keys, "inner", hot_above=self.max_paired_users)
+        return pair_up(own, others, keys, self.max_paired_users)
 
     def _user_pair_terms(self, holdings: _Holdings) -> DataFrame:
         smoothing = sql.double(self.smoothing)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.numbering import with_position
-from shelfrank.operators.skew import KeyedTable, hot_key_filter, lookup
+from shelfrank.operators.skew import MAX_HOT_KEYS, KeyedTable, hot_key_filter, lookup, pair_up
 from shelfrank.operators.windows import (
     sorted_lists,
     top_k,
@@ -114,3 +114,17 @@ def test_top_k_is_cut_before_the_shuffle(facts):
     best = top_k(facts, ["key"], [F.desc("id")], 2)
     assert ", 2, Partial" in physical_plan(best)
     assert rows_of(best.where("key = 7").select("rank", "id")) == [(1, 5_997), (2, 5_994)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pairing_splits_every_crowded_key_however_many_there_are(spark):
+    n_keys = 2 * MAX_HOT_KEYS
+    facts = spark.range(40 * n_keys + 1).selectExpr("id", "id DIV 40 AS key")
+    with session_settings(spark, {HOT_KEY_ROWS: "100", "spark.sql.shuffle.partitions": "8"}):
+        pairs = pair_up(facts, facts.toDF("other_id", "key"), ["key"], part_rows=5)
+        by_key = pairs.withColumn("task", F.spark_partition_id()).groupBy("key")
+        counts = F.count("*"), F.sum(F.col("id") - F.col("other_id")), F.count_distinct("task")
+        _, n_pairs, imbalance, n_tasks = np.array(sorted(by_key.agg(*counts).collect())).T
+    assert pairs.columns == ["key", "id", "other_id"]
+    assert n_pairs.tolist() == [40 * 40] * n_keys + [1] and not imbalance.any()
+    assert (n_tasks > 1).sum() > 0.99 * n_keys
