@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfrank.functions import sql
 from shelfrank.session import broadcast_bytes
@@ -24,6 +24,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_VARYING_TYPES = (StructType, StringType, BinaryType, MapType, ArrayType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,18 +107,20 @@ def materialize(df: DataFrame) -> Measured:
 
 
 def _struct_bytes(struct: StructType, prefix: str = "") -> str:
-    return " + ".join(_field_bytes(field, prefix) for field in struct)
+    return " + ".join(_value_bytes(prefix + sql.name(own.name), own.dataType) for own in struct)
 
 
-def _field_bytes(field: StructField, prefix: str) -> str:
-    name = prefix + sql.name(field.name)
-    if isinstance(field.dataType, StructType):
-        return f"{_ROW_OVERHEAD_BYTES}L + {_struct_bytes(field.dataType, name + '.')}"
-    if isinstance(field.dataType, StringType):
+def _value_bytes(name: str, data_type: DataType) -> str:
+    if isinstance(data_type, StructType):
+        return f"{_ROW_OVERHEAD_BYTES}L + {_struct_bytes(data_type, name + '.')}"
+    if isinstance(data_type, StringType | BinaryType):
         return f"{_FIELD_BYTES}L + coalesce(octet_length({name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        if isinstance(field.dataType.elementType, StringType | StructType):
-            each = _field_bytes(StructField("element", field.dataType.elementType), "")
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return _value_bytes(f"map_entries({name})", ArrayType(entry))
+    if isinstance(data_type, ArrayType):
+        if isinstance(data_type.elementType, _VARYING_TYPES):
+            each = _value_bytes("element", data_type.elementType)
             return f"nvl(aggregate({name}, {2 * _FIELD_BYTES}L, (n, element) -> n + {each}), 0)"
         return f"{_FIELD_BYTES}L * (2 + coalesce(array_size({name}), 0))"
     return f"{_FIELD_BYTES}L"

@@ -37,6 +37,14 @@ def test_measuring_counts_the_bytes_of_text_and_arrays(spark):
         assert not table.fits_broadcast
 
 
+@pytest.mark.parametrize(
+    "value", ["binary(x)", "array(binary(x))", "array(array(x), NULL)", "map(1, struct(x))"]
+)
+def test_measuring_sees_into_binary_and_nested_values(spark, value):
+    table = materialize(spark.range(10).selectExpr("repeat('x', 1000) AS x").selectExpr(value))
+    assert 10_000 < table.n_bytes < 11_000
+
+
 def test_a_document_replaces_the_one_before(spark, tmp_path):
     for document in ({"old": 1}, {"名": [0.1, None], "text": "two\nlines"}):
         write_document(spark, document, str(tmp_path / "document"))
