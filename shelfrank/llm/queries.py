@@ -86,7 +86,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     packer = Packer(tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     digests = packer.cut(docs).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+        "doc_id", "salt", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
     )
     return packer.place(digests, docs.count())
 
