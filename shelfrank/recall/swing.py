@@ -14,11 +14,15 @@ scores nothing. So each user carries a *profile*, the list of their popular item
 * A long profile has too many subsets, and is paired with those that have two items in common.
 * A *heavy* user, whose profile would be too long, gets none and is paired through every item.
 
+Pairs of users far outnumber the log's rows, so they are not shuffled. A user is sent one list of
+partners per item, in a *visit*, and their pairs are made and summed up in that same task.
+
 All steps are exact: no user or item is sampled or left out.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -26,14 +30,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import sql
+from shelfrank.operators.rows import union_all
 from shelfrank.operators.skew import lookup, pair_up
 from shelfrank.operators.windows import top_k
 from shelfrank.recall.recommend import top_neighbours
-from shelfrank.session import shuffle_width
+from shelfrank.session import core_count, shuffle_width
 from shelfrank.storage import Measured, checkpoint, materialize
 
 _PAIRED_ROWS_PER_TASK = 20_000
 _SUBSETS_PER_TASK = 2_000_000
+_MEETINGS_PER_TASK = 500_000
+_MAX_TASKS = 50_000
+
+# A pair belongs to the user who comes first in this order, so very active users own few.
+_SENIORITY = ("is_heavy", "n_items", "user_id")
+_PARTNER_FIELDS = ("n_items", "user_id", "profile")
 
 
 @dataclass(frozen=True)
@@ -69,10 +80,10 @@ class Swing:
     def user_overlap(self, log: DataFrame) -> DataFrame:
         """Every two users who share at least two items, smaller id first, with those items."""
         holdings = self._holdings(log)
-        meetings = self._item_meetings(holdings)
+        visits = self._item_visits(holdings)
         if holdings.n_popular >= 2:
-            meetings = meetings.unionByName(self._profile_meetings(holdings))
-        return _shared_items(meetings).selectExpr(
+            visits.append(self._profile_visits(holdings))
+        return _shared_items(visits).selectExpr(
             "least(user_id, other_user_id) AS user_id",
             "greatest(user_id, other_user_id) AS other_user_id",
             "size(items) AS n_shared",
@@ -92,31 +103,53 @@ class Swing:
             .agg(F.expr("sort_array(collect_list(item_id)) AS listed"))
         )
         sizes = held.groupBy("user_id").count().where("count >= 2")
-        weight = f"pow(count + {sql.double(self.size_offset)}, -{sql.double(self.size_exponent)})"
         users = sizes.join(profiles.hint("merge"), "user_id", "left").selectExpr(
             "user_id",
-            f"{weight} AS weight",
+            "count AS n_items",
+            f"{self._weight('count')} AS weight",
             f"nvl(array_size(listed), 0) > {self.max_profile_items} AS is_heavy",
             f"if(array_size(listed) <= {self.max_profile_items}, listed, array()) AS profile",
         )
         return _Holdings(marked, materialize(users), popular.n_rows)
 
-    def _item_meetings(self, holdings: _Holdings) -> DataFrame:
-        """One row for each item that two users share outside their profiles."""
+    def _weight(self, n_items: str) -> str:
+        offset, exponent = sql.double(self.size_offset), sql.double(self.size_exponent)
+        return f"pow({n_items} + {offset}, -{exponent})"
+
+    def _item_visits(self, holdings: _Holdings) -> list[_Visits]:
+        """One meeting for each item that two users share outside their profiles."""
         holders = lookup(holdings.items, holdings.users, ["user_id"], "inner")
-        pairs = self._pairs(holders.where("is_popular IS NULL"), ["item_id"], "user_id")
+        in_order = f"sort_array(collect_list(struct({', '.join(_SENIORITY)}, profile)))"
+        lists = checkpoint(
+            holders.where("is_popular IS NULL")
+            .groupBy("item_id")
+            .agg(F.expr(f"transform({in_order}, own -> {_partner('own.')}) AS holders"))
+            .where("size(holders) >= 2")
+        )
+        n_meetings = _total(lists, "size(holders) * (size(holders) - 1L) / 2")
+        width = shuffle_width(lists.sparkSession, n_meetings / _MEETINGS_PER_TASK)
+        rows = (
+            lists.repartition(width, "item_id")
+            .selectExpr("*", "posexplode(slice(holders, 1, size(holders) - 1)) AS (place, own)")
+            .selectExpr("own.*", "item_id", "slice(holders, place + 2, size(holders)) AS partners")
+        )
+        visits = [_Visits(rows, n_meetings)]
         if holdings.n_popular > self.max_profile_items:
             popular = holders.where("is_popular")
             heavy = _as_others(popular.where("is_heavy"), ["item_id"])
-            with_heavy = pair_up(popular, heavy, ["item_id"], self.max_paired_users)
-            pairs = pairs.unionByName(with_heavy)
-        return _as_meetings(pairs, "item_id")
-
-    def _profile_meetings(self, holdings: _Holdings) -> DataFrame:
-        """One row, without an item, for every two users whose profiles share two items."""
-        pairs = self._pairs(_with_item_pairs(holdings.users.frame), ["low", "high"], "user_id")
-        first_only = _as_meetings(pairs, "low", "high").where("high = get(common, 1)")
-        return first_only.selectExpr("* EXCEPT (low, high)", "bigint(NULL) AS item_id")
+            pairs = pair_up(popular, heavy, ["item_id"], self.max_paired_users)
+            sizes = popular.groupBy("item_id").agg(F.expr("count(*) * count_if(is_heavy) AS n"))
+            visits.append(_Visits(_as_visits(pairs), _total(sizes, "n")))
+        return visits
+
+    def _profile_visits(self, holdings: _Holdings) -> _Visits:
+        """One meeting, without an item, for every two users whose profiles share two items."""
+        rows = _with_item_pairs(holdings.users.frame)
+        pairs = self._pairs(rows, ["low", "high"], "user_id")
+        first_only = pairs.where("high = get(array_intersect(profile, other_profile), 1)")
+        visits = _as_visits(first_only.selectExpr("*", "bigint(NULL) AS item_id"))
+        sizes = rows.groupBy("low", "high").count()
+        return _Visits(visits, _total(sizes, "count * (count - 1) / 2"))
 
     def _pairs(
         self, rows: DataFrame, keys: list[str], owner: str, among: str = "true"
@@ -132,7 +165,9 @@ class Swing:
 
     def _user_pair_terms(self, holdings: _Holdings) -> DataFrame:
         smoothing = sql.double(self.smoothing)
-        firsts = _shared_items(self._item_meetings(holdings)).selectExpr(
+        weight = F.expr(f"2 * {self._weight('n_items')} * {self._weight('other_n_items')}")
+        pairs = _shared_items(self._item_visits(holdings)).withColumn("weight", weight)
+        firsts = pairs.selectExpr(
             "items",
             "size(items) - size(common) AS n_met",
             f"weight / ({smoothing} + size(items)) AS term",
@@ -205,40 +240,67 @@ class Swing:
 
 @dataclass(frozen=True)
 class _Holdings:
-    """``items`` (user_id, item_id, is_popular); ``users`` (user_id, weight, is_heavy, profile)."""
+    """``items`` (user_id, item_id, is_popular), and those who hold two or more.
+
+    ``users`` has (user_id, n_items, weight, is_heavy, profile).
+    """
 
     items: DataFrame
     users: Measured
     n_popular: int
 
 
+@dataclass(frozen=True)
+class _Visits:
+    """``rows`` (n_items, user_id, profile, item_id, partners), with at most so many partners."""
+
+    rows: DataFrame
+    n_meetings: float
+
+
 def _as_others(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
 
 
-def _as_meetings(pairs: DataFrame, *keep: str) -> DataFrame:
-    """Keep each two users in one order, heavy ones last, with their ``common`` profile items."""
-    in_order = "if(is_heavy = other_is_heavy, user_id < other_user_id, other_is_heavy)"
-    both_have_one = "size(profile) > 0 AND size(other_profile) > 0"
-    return pairs.where(in_order).selectExpr(
-        "user_id",
-        "other_user_id",
-        "2 * weight * other_weight AS weight",
-        f"if({both_have_one}, array_intersect(profile, other_profile), array()) AS common",
-        *keep,
-    )
+def _partner(prefix: str) -> str:
+    return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in _PARTNER_FIELDS)})"
+
+
+def _as_visits(pairs: DataFrame) -> DataFrame:
+    """Keep each two users in one order, as a visit with a single partner."""
+    own = F.struct(*_SENIORITY)
+    other = F.struct(*(F.col(f"other_{name}").alias(name) for name in _SENIORITY))
+    partners = f"array({_partner('other_')}) AS partners"
+    return pairs.where(own < other).selectExpr(*_PARTNER_FIELDS, "item_id", partners)
 
 
-def _shared_items(meetings: DataFrame) -> DataFrame:
+def _shared_items(visits: list[_Visits]) -> DataFrame:
     """User pairs with two or more shared ``items``: those they met through, then ``common``."""
+    rows = union_all([own.rows for own in visits])
+    others = ", ".join(f"other_{name}" for name in _PARTNER_FIELDS)
+    both_have_one = "size(profile) > 0 AND size(other_profile) > 0"
+    common = f"if({both_have_one}, array_intersect(profile, other_profile), array())"
     return (
-        meetings.groupBy("user_id", "other_user_id", "weight", "common")
+        rows.repartition(_task_count(rows, sum(own.n_meetings for own in visits)), "user_id")
+        .selectExpr("* EXCEPT (partners)", f"inline_outer(partners) AS ({others})")
+        .withColumn("common", F.expr(common))
+        .groupBy("user_id", "other_user_id", "n_items", "other_n_items", "common")
         .agg(F.collect_list("item_id").alias("met"))
         .where("size(met) + size(common) >= 2")
         .selectExpr("* EXCEPT (met)", "concat(met, common) AS items")
     )
 
 
+def _total(df: DataFrame, amount: str) -> float:
+    return df.selectExpr(f"nvl(sum(double({amount})), 0)").first()[0]
+
+
+def _task_count(df: DataFrame, n_meetings: float) -> int:
+    """Enough tasks for each to sort its meetings in memory."""
+    needed = math.ceil(n_meetings / _MEETINGS_PER_TASK)
+    return max(core_count(df.sparkSession), min(needed, _MAX_TASKS))
+
+
 def _with_item_pairs(df: DataFrame) -> DataFrame:
     """Repeat each row for every two items, ``low`` and ``high``, of its bounded ``profile``."""
     lows = df.selectExpr("*", "posexplode(profile) AS (place, low)")
