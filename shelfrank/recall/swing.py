@@ -15,7 +15,8 @@ scores nothing. So each user carries a *profile*, the list of their popular item
 * A *heavy* user, whose profile would be too long, gets none and is paired through every item.
 
 Pairs of users far outnumber the log's rows, so they are not shuffled. A user is sent one list of
-partners per item, in a *visit*, and their pairs are made and summed up in that same task.
+partners per item, in a *visit*, and their pairs are made and summed up in that same task. Partners
+travel as plain lists of ids and sizes, and their profiles only to users who have one themselves.
 
 All steps are exact: no user or item is sampled or left out.
 """
@@ -30,9 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions import sql
+from shelfrank.functions.draws import bucket
 from shelfrank.operators.rows import union_all
 from shelfrank.operators.skew import lookup, pair_up
 from shelfrank.operators.windows import top_k
+from shelfrank.recall.meetings import pairs_of_visits
 from shelfrank.recall.recommend import top_neighbours
 from shelfrank.session import core_count, shuffle_width
 from shelfrank.storage import Measured, checkpoint, materialize
@@ -44,7 +47,7 @@ _MAX_TASKS = 50_000
 
 # A pair belongs to the user who comes first in this order, so very active users own few.
 _SENIORITY = ("is_heavy", "n_items", "user_id")
-_PARTNER_FIELDS = ("n_items", "user_id", "profile")
+_OWNER_FIELDS = ("n_items", "user_id", "profile")
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ class Swing:
         sizes = held.groupBy("user_id").count().where("count >= 2")
         users = sizes.join(profiles.hint("merge"), "user_id", "left").selectExpr(
             "user_id",
-            "count AS n_items",
+            "int(count) AS n_items",
             f"{self._weight('count')} AS weight",
             f"nvl(array_size(listed), 0) > {self.max_profile_items} AS is_heavy",
             f"if(array_size(listed) <= {self.max_profile_items}, listed, array()) AS profile",
@@ -123,15 +126,26 @@ class Swing:
         lists = checkpoint(
             holders.where("is_popular IS NULL")
             .groupBy("item_id")
-            .agg(F.expr(f"transform({in_order}, own -> {_partner('own.')}) AS holders"))
+            .agg(F.expr(f"{in_order} AS holders"))
             .where("size(holders) >= 2")
+            .select("item_id", "holders.user_id", "holders.n_items", "holders.profile")
+            .toDF("item_id", "users", "sizes", "profiles")
         )
-        n_meetings = _total(lists, "size(holders) * (size(holders) - 1L) / 2")
+        n_meetings = _total(lists, "size(users) * (size(users) - 1L) / 2")
         width = shuffle_width(lists.sparkSession, n_meetings / _MEETINGS_PER_TASK)
+        later = "slice({}, place + 2, size(users))".format
         rows = (
             lists.repartition(width, "item_id")
-            .selectExpr("*", "posexplode(slice(holders, 1, size(holders) - 1)) AS (place, own)")
-            .selectExpr("own.*", "item_id", "slice(holders, place + 2, size(holders)) AS partners")
+            .selectExpr("*", "posexplode(slice(users, 1, size(users) - 1)) AS (place, user_id)")
+            .selectExpr(
+                "sizes[place] AS n_items",
+                "user_id",
+                "profiles[place] AS profile",
+                "item_id",
+                f"{later('users')} AS partners",
+                f"{later('sizes')} AS sizes",
+                f"if(size(profiles[place]) > 0, {later('profiles')}, array()) AS profiles",
+            )
         )
         visits = [_Visits(rows, n_meetings)]
         if holdings.n_popular > self.max_profile_items:
@@ -147,7 +161,7 @@ class Swing:
         rows = _with_item_pairs(holdings.users.frame)
         pairs = self._pairs(rows, ["low", "high"], "user_id")
         first_only = pairs.where("high = get(array_intersect(profile, other_profile), 1)")
-        visits = _as_visits(first_only.selectExpr("*", "bigint(NULL) AS item_id"))
+        visits = _as_visits(first_only.selectExpr("*", "NULL AS item_id"))
         sizes = rows.groupBy("low", "high").count()
         return _Visits(visits, _total(sizes, "count * (count - 1) / 2"))
 
@@ -169,9 +183,9 @@ class Swing:
         pairs = _shared_items(self._item_visits(holdings)).withColumn("weight", weight)
         firsts = pairs.selectExpr(
             "items",
-            "size(items) - size(common) AS n_met",
+            "n_met",
             f"weight / ({smoothing} + size(items)) AS term",
-            f"weight / ({smoothing} + greatest(size(common), 1)) AS profile_term",
+            f"weight / ({smoothing} + greatest(size(items) - n_met, 1)) AS profile_term",
             "posexplode_outer(items) AS (place, first)",
         )
         # Profile items come last in a list. For two of them, the profile terms have already
@@ -252,7 +266,7 @@ class _Holdings:
 
 @dataclass(frozen=True)
 class _Visits:
-    """``rows`` (n_items, user_id, profile, item_id, partners), with at most so many partners."""
+    """``rows`` for :func:`pairs_of_visits`, with at most so many partners in all."""
 
     rows: DataFrame
     n_meetings: float
@@ -262,32 +276,34 @@ def _as_others(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
 
 
-def _partner(prefix: str) -> str:
-    return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in _PARTNER_FIELDS)})"
-
-
 def _as_visits(pairs: DataFrame) -> DataFrame:
     """Keep each two users in one order, as a visit with a single partner."""
     own = F.struct(*_SENIORITY)
     other = F.struct(*(F.col(f"other_{name}").alias(name) for name in _SENIORITY))
-    partners = f"array({_partner('other_')}) AS partners"
-    return pairs.where(own < other).selectExpr(*_PARTNER_FIELDS, "item_id", partners)
+    return pairs.where(own < other).selectExpr(
+        *_OWNER_FIELDS,
+        "item_id",
+        "array(other_user_id) AS partners",
+        "array(other_n_items) AS sizes",
+        "if(size(profile) > 0, array(other_profile), array()) AS profiles",
+    )
 
 
 def _shared_items(visits: list[_Visits]) -> DataFrame:
-    """User pairs with two or more shared ``items``: those they met through, then ``common``."""
+    """User pairs with two or more shared ``items``, led by the ``n_met`` that they met through."""
     rows = union_all([own.rows for own in visits])
-    others = ", ".join(f"other_{name}" for name in _PARTNER_FIELDS)
-    both_have_one = "size(profile) > 0 AND size(other_profile) > 0"
-    common = f"if({both_have_one}, array_intersect(profile, other_profile), array())"
+    needed = math.ceil(sum(own.n_meetings for own in visits) / _MEETINGS_PER_TASK)
+    n_groups = max(core_count(rows.sparkSession), needed)
+    user, item = (rows.schema[name].dataType.simpleString() for name in ("user_id", "item_id"))
+    schema = (
+        f"user_id {user}, other_user_id {user}, n_items int, other_n_items int,"
+        f" n_met bigint, items array<{item}>"
+    )
     return (
-        rows.repartition(_task_count(rows, sum(own.n_meetings for own in visits)), "user_id")
-        .selectExpr("* EXCEPT (partners)", f"inline_outer(partners) AS ({others})")
-        .withColumn("common", F.expr(common))
-        .groupBy("user_id", "other_user_id", "n_items", "other_n_items", "common")
-        .agg(F.collect_list("item_id").alias("met"))
-        .where("size(met) + size(common) >= 2")
-        .selectExpr("* EXCEPT (met)", "concat(met, common) AS items")
+        rows.withColumn("owners", bucket(n_groups, "user_id"))
+        .repartitionById(min(n_groups, _MAX_TASKS), F.col("owners"))
+        .groupBy("owners")
+        .applyInArrow(pairs_of_visits, schema)
     )
 
 
@@ -295,12 +311,6 @@ def _total(df: DataFrame, amount: str) -> float:
     return df.selectExpr(f"nvl(sum(double({amount})), 0)").first()[0]
 
 
-def _task_count(df: DataFrame, n_meetings: float) -> int:
-    """Enough tasks for each to sort its meetings in memory."""
-    needed = math.ceil(n_meetings / _MEETINGS_PER_TASK)
-    return max(core_count(df.sparkSession), min(needed, _MAX_TASKS))
-
-
 def _with_item_pairs(df: DataFrame) -> DataFrame:
     """Repeat each row for every two items, ``low`` and ``high``, of its bounded ``profile``."""
     lows = df.selectExpr("*", "posexplode(profile) AS (place, low)")
