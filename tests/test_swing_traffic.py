@@ -8,6 +8,7 @@ from shelfrank.storage import measure
 
 QUERIES = [
     recall.swing_top_neighbours,
+    recall.swing_similarity,
 ]
 
 
