@@ -9,6 +9,7 @@ from shelfrank.storage import measure
 QUERIES = [
     recall.swing_top_neighbours,
     recall.swing_similarity,
+    recall.evaluate_recommender,
 ]
 
 
