@@ -11,6 +11,7 @@ QUERIES = [
     recall.swing_similarity,
     recall.evaluate_recommender,
     recall.swing_recommendations,
+    recall.recall_and_rank_job,
 ]
 
 
