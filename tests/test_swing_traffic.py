@@ -12,6 +12,7 @@ QUERIES = [
     recall.evaluate_recommender,
     recall.swing_recommendations,
     recall.recall_and_rank_job,
+    recall.swing_capped_users,
 ]
 
 
