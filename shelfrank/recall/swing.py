@@ -11,12 +11,13 @@ scores nothing. So each user carries a *profile*, the list of their popular item
 * Users who share nothing but popular items matter only through their profiles. For short
   profiles nothing is paired: 1 / (smoothing + shared items) is an alternating sum over the
   subsets that two users share, so summing weights per subset gives the scores in linear time.
-* A long profile has too many subsets, and is paired with those that have two items in common.
+* A long profile has too many subsets, and is multiplied with the others item by item, in tiles.
 * A *heavy* user, whose profile would be too long, gets none and is paired through every item.
 
-Pairs of users far outnumber the log's rows, so they are not shuffled. A user is sent one list of
-partners per item, in a *visit*, and their pairs are made and summed up in that same task. Partners
-travel as plain lists of ids and sizes, and their profiles only to users who have one themselves.
+Pairs of users and subsets far outnumber the log's rows, so neither is shuffled. For the scores, a
+user's list of items pays a *visit* to each task that scores one of them, and that task makes and
+sums all pairs of the item's users. What is shuffled thus does not depend on how popular items are.
+Where the pairs themselves are wanted, a user is instead sent one list of partners per item.
 
 All steps are exact: no user or item is sampled or left out.
 """
@@ -24,19 +25,20 @@ All steps are exact: no user or item is sampled or left out.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfrank.functions import sql
 from shelfrank.functions.draws import bucket
 from shelfrank.operators.rows import union_all
 from shelfrank.operators.skew import lookup, pair_up
-from shelfrank.operators.windows import top_k
 from shelfrank.recall.meetings import pairs_of_visits
 from shelfrank.recall.recommend import top_neighbours
+from shelfrank.recall.swing_terms import item_terms, long_profile_terms, subset_terms
 from shelfrank.session import core_count, shuffle_width
 from shelfrank.storage import Measured, checkpoint, materialize
 
@@ -44,6 +46,14 @@ _PAIRED_ROWS_PER_TASK = 20_000
 _SUBSETS_PER_TASK = 2_000_000
 _MEETINGS_PER_TASK = 500_000
 _MAX_TASKS = 50_000
+_TILE_PROFILES = 4_096
+_PROFILE_PAIRS_PER_TASK = 20_000_000
+
+# Every further task costs another copy of the long lists of items. So beyond the usual number,
+# tasks grow from the least to the most work before there are more of them.
+_USUAL_ITEM_TASKS = 200
+_LEAST_ITEM_WORK = 100_000
+_MOST_ITEM_WORK = 10_000_000
 
 # A pair belongs to the user who comes first in this order, so very active users own few.
 _SENIORITY = ("is_heavy", "n_items", "user_id")
@@ -56,7 +66,8 @@ class Swing:
 
     The limits change the plan, never the result: an item with more than ``max_paired_users``
     users is popular, a profile of more than ``max_summed_items`` is long, and a user with more
-    than ``max_profile_items`` popular items is heavy.
+    than ``max_profile_items`` popular items is heavy. For scores, such a user is heavy only if
+    pairing them costs less than sending their profile to each of its items.
     """
 
     size_offset: float = 5
@@ -68,11 +79,18 @@ class Swing:
 
     def similarity(self, log: DataFrame) -> DataFrame:
         """(item_id, other_item_id, score) for every two items held together by two users."""
-        holdings = self._holdings(log)
-        terms = self._user_pair_terms(holdings)
+        holdings = self._holdings(log, heavy_if="n_popular * n_popular > 2 * n_partners")
+        terms = [self._item_terms(holdings)]
         if holdings.n_popular >= 2:
-            terms = terms.union(self._profile_terms(holdings))
-        scores = terms.groupBy("low", "high").agg(F.sum("term").alias("score"))
+            terms.append(self._profile_terms(holdings))
+        if self._has_heavy_users(holdings):
+            terms.append(self._heavy_terms(holdings))
+        scores = (
+            _with_item_pairs(union_all(terms), "items")
+            .selectExpr("least(low, high) AS low", "greatest(low, high) AS high", "term")
+            .groupBy("low", "high")
+            .agg(F.sum("term").alias("score"))
+        )
         both_ways = "stack(2, low, high, high, low) AS (item_id, other_item_id)"
         return scores.selectExpr(both_ways, "score")
 
@@ -86,34 +104,45 @@ class Swing:
         visits = self._item_visits(holdings)
         if holdings.n_popular >= 2:
             visits.append(self._profile_visits(holdings))
-        return _shared_items(visits).selectExpr(
+        return _user_pairs(visits).selectExpr(
             "least(user_id, other_user_id) AS user_id",
             "greatest(user_id, other_user_id) AS other_user_id",
             "size(items) AS n_shared",
             "sort_array(items) AS shared_items",
         )
 
-    def _holdings(self, log: DataFrame) -> _Holdings:
+    def _holdings(self, log: DataFrame, heavy_if: str = "true") -> _Holdings:
         held = checkpoint(log.select("user_id", "item_id").distinct())
         crowded = held.groupBy("item_id").count().where(f"count > {self.max_paired_users}")
-        popular = materialize(crowded.selectExpr("item_id", "true AS is_popular"))
+        popular = materialize(crowded.selectExpr("item_id", "count AS fame", "true AS is_popular"))
         marked = lookup(held, popular, ["item_id"])
 
-        # One item more than a profile may hold is enough to tell that the user is heavy.
+        counts = ("count(*) AS count", "count(fame) AS n_popular", "sum(fame) AS n_partners")
+        sizes = (
+            marked.groupBy("user_id")
+            .agg(*map(F.expr, counts))
+            .where("count >= 2")
+            .withColumn("is_heavy", F.expr(f"n_popular > {self.max_profile_items} AND {heavy_if}"))
+        )
+        # Work is keyed by the earlier items of a profile, so the most popular ones come last.
         profiles = (
-            top_k(marked.where("is_popular"), ["user_id"], ["item_id"], self.max_profile_items + 1)
+            marked.where("is_popular")
+            .join(sizes.where("is_heavy").hint("merge"), "user_id", "left_anti")
             .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(item_id)) AS listed"))
+            .agg(F.expr("sort_array(collect_list(struct(fame, item_id))).item_id AS listed"))
         )
-        sizes = held.groupBy("user_id").count().where("count >= 2")
         users = sizes.join(profiles.hint("merge"), "user_id", "left").selectExpr(
             "user_id",
             "int(count) AS n_items",
             f"{self._weight('count')} AS weight",
-            f"nvl(array_size(listed), 0) > {self.max_profile_items} AS is_heavy",
-            f"if(array_size(listed) <= {self.max_profile_items}, listed, array()) AS profile",
+            "is_heavy",
+            "nvl(listed, array()) AS profile",
         )
-        return _Holdings(marked, materialize(users), popular.n_rows)
+        return _Holdings(marked.drop("fame"), materialize(users), popular.n_rows)
+
+    def _has_heavy_users(self, holdings: _Holdings) -> bool:
+        is_possible = holdings.n_popular > self.max_profile_items
+        return is_possible and not holdings.users.frame.where("is_heavy").isEmpty()
 
     def _weight(self, n_items: str) -> str:
         offset, exponent = sql.double(self.size_offset), sql.double(self.size_exponent)
@@ -147,57 +176,74 @@ class Swing:
                 f"if(size(profiles[place]) > 0, {later('profiles')}, array()) AS profiles",
             )
         )
-        visits = [_Visits(rows, n_meetings)]
-        if holdings.n_popular > self.max_profile_items:
-            popular = holders.where("is_popular")
-            heavy = _as_others(popular.where("is_heavy"), ["item_id"])
-            pairs = pair_up(popular, heavy, ["item_id"], self.max_paired_users)
-            sizes = popular.groupBy("item_id").agg(F.expr("count(*) * count_if(is_heavy) AS n"))
-            visits.append(_Visits(_as_visits(pairs), _total(sizes, "n")))
+        visits = [_Visits.of_partners(rows, n_meetings)]
+        if self._has_heavy_users(holdings):
+            visits.append(self._heavy_visits(holders.where("is_popular")))
         return visits
 
+    def _heavy_visits(self, holders: DataFrame) -> _Visits:
+        """One meeting for each item that a heavy user shares with another of its ``holders``."""
+        heavy = _as_others(holders.where("is_heavy"), ["item_id"])
+        pairs = pair_up(holders, heavy, ["item_id"], self.max_paired_users)
+        sizes = holders.groupBy("item_id").agg(F.expr("count(*) * count_if(is_heavy) AS n"))
+        return _Visits.of_partners(_as_visits(pairs), _total(sizes, "n"))
+
     def _profile_visits(self, holdings: _Holdings) -> _Visits:
         """One meeting, without an item, for every two users whose profiles share two items."""
         rows = _with_item_pairs(holdings.users.frame)
-        pairs = self._pairs(rows, ["low", "high"], "user_id")
+        pairs = self._pairs(rows, ["low", "high"])
         first_only = pairs.where("high = get(array_intersect(profile, other_profile), 1)")
         visits = _as_visits(first_only.selectExpr("*", "NULL AS item_id"))
         sizes = rows.groupBy("low", "high").count()
-        return _Visits(visits, _total(sizes, "count * (count - 1) / 2"))
+        return _Visits.of_partners(visits, _total(sizes, "count * (count - 1) / 2"))
 
-    def _pairs(
-        self, rows: DataFrame, keys: list[str], owner: str, among: str = "true"
-    ) -> DataFrame:
-        """Join the rows to those ``among`` them, dealing any crowded key over many tasks."""
+    def _pairs(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Join the rows to each other, dealing any crowded key over many tasks."""
         stored = materialize(rows)
-        own, others = stored.frame, stored.view(_as_others(stored.frame.where(among), keys))
+        own, others = stored.frame, stored.view(_as_others(stored.frame, keys))
         if stored.fits_broadcast:
             # Each owner's pairs then arise in one partition and are grouped without a shuffle.
             width = shuffle_width(rows.sparkSession, stored.n_rows / _PAIRED_ROWS_PER_TASK)
-            own = own.repartition(width, owner)
+            own = own.repartition(width, "user_id")
         return pair_up(own, others, keys, self.max_paired_users)
 
-    def _user_pair_terms(self, holdings: _Holdings) -> DataFrame:
-        smoothing = sql.double(self.smoothing)
-        weight = F.expr(f"2 * {self._weight('n_items')} * {self._weight('other_n_items')}")
-        pairs = _shared_items(self._item_visits(holdings)).withColumn("weight", weight)
-        firsts = pairs.selectExpr(
-            "items",
-            "n_met",
-            f"weight / ({smoothing} + size(items)) AS term",
-            f"weight / ({smoothing} + greatest(size(items) - n_met, 1)) AS profile_term",
-            "posexplode_outer(items) AS (place, first)",
-        )
-        # Profile items come last in a list. For two of them, the profile terms have already
-        # counted these users as if they shared nothing else, so only the difference is due.
-        seconds = firsts.selectExpr(
-            "first",
-            "if(place < n_met, term, term - profile_term) AS term",
-            "explode(slice(items, place + 2, size(items))) AS second",
+    def _item_terms(self, holdings: _Holdings) -> DataFrame:
+        """What users who are not heavy add to the scores, beyond the profile terms."""
+        spark = holdings.items.sparkSession
+        held = holdings.items.where("is_popular IS NULL AND item_id IS NOT NULL")
+        users = holdings.users.frame.where("NOT is_heavy")
+        n_meetings = _total(held.groupBy("item_id").count(), "count * (count - 1) / 2")
+        n_listed = _total(users, f"n_items * least(n_items - size(profile), {_USUAL_ITEM_TASKS}L)")
+        work = n_listed + n_meetings
+        needed = max(min(work / _LEAST_ITEM_WORK, _USUAL_ITEM_TASKS), work / _MOST_ITEM_WORK)
+        n_groups = max(core_count(spark), math.ceil(needed))
+        lists = (
+            held.repartition(shuffle_width(spark, needed), "user_id")
+            .withColumn("host", bucket(n_groups, "item_id"))
+            .groupBy("user_id")
+            .agg(F.expr("sort_array(collect_list(struct(host, item_id))) AS listed"))
+            .join(users.hint("merge"), "user_id")
+            .selectExpr("weight", "profile", "listed.item_id AS items", "listed.host AS hosts")
+            .withColumn("backwards", F.reverse("hosts"))
         )
-        return seconds.selectExpr(
-            "least(first, second) AS low", "greatest(first, second) AS high", "term"
+        rows = lists.selectExpr("*", "explode(array_distinct(hosts)) AS host").selectExpr(
+            "host",
+            "weight",
+            "profile",
+            "items",
+            "int(array_position(hosts, host) - 1) AS start",
+            "int(size(hosts) - array_position(backwards, host) + 1) AS end",
         )
+        visits = _Visits(rows, n_meetings, F.col("host"), n_groups)
+        return self._terms(_shared_items([visits]), item_terms, holdings)
+
+    def _heavy_terms(self, holdings: _Holdings) -> DataFrame:
+        """All that the pairs with a heavy user add to the scores."""
+        holders = lookup(holdings.items, holdings.users, ["user_id"], "inner")
+        visits = self._heavy_visits(holders.withColumn("profile", F.slice("profile", 1, 0)))
+        weight = f"2 * {self._weight('n_items')} * {self._weight('other_n_items')}"
+        term = f"{weight} / ({sql.double(self.smoothing)} + size(items)) AS term"
+        return _user_pairs([visits]).selectExpr("items", term)
 
     def _profile_terms(self, holdings: _Holdings) -> DataFrame:
         """What all users add to pairs of popular items, as if they shared only profile items."""
@@ -214,42 +260,22 @@ class Swing:
         )
         subsets = "nvl(sum(if(is_long, 0, pow(2, size(profile)))), 0)"
         [(n_long, n_subsets)] = profiles.selectExpr("count_if(is_long)", subsets).collect()
-        width = shuffle_width(profiles.sparkSession, n_subsets / _SUBSETS_PER_TASK)
-        terms = self._subset_terms(profiles.where("NOT is_long").repartition(width, "first_user"))
-        return terms.union(self._long_profile_terms(profiles)) if n_long else terms
-
-    def _subset_terms(self, profiles: DataFrame) -> DataFrame:
-        """Each set S of items adds c(|S| - 2) (W ** 2 - Q) to all its pairs.
-
-        W and Q sum the weights and squared weights of its holders, so W ** 2 - Q covers their
-        ordered pairs. With a = smoothing + 2 and c(m) = (-1) ** m m! / (a (a + 1) ... (a + m)),
-        the c of all subsets of n further shared items add up to exactly 1 / (a + n).
-        """
-        a, places = self.smoothing + 2, range(max(self.max_summed_items, 2))
-        factors = accumulate(places[1:], lambda c, m: -c * m / (a + m), initial=1 / a)
-        members = (f"if((mask & {2**i}) > 0, slice(profile, {i + 1}, 1), array())" for i in places)
-        masks = "explode(sequence(3, shiftleft(1, size(profile)) - 1)) AS mask"
-        sums = ("pow(sum(weight), 2) - sum(self_pairs) AS pairs", "sum(n_users) AS n")
-        shared = (
-            profiles.selectExpr("*", masks)
-            .where("bit_count(mask) >= 2")
-            .groupBy(F.expr(f"concat({', '.join(members)}) AS profile"))
-            .agg(*map(F.expr, sums))
-            .where("n >= 2")
-        )
-        term = f"pairs * {sql.array(map(sql.double, factors))}[size(profile) - 2] AS term"
-        return _with_item_pairs(shared.selectExpr("profile", term)).select("low", "high", "term")
-
-    def _long_profile_terms(self, profiles: DataFrame) -> DataFrame:
-        pairs = self._pairs(_with_item_pairs(profiles), ["low", "high"], "first_user", "is_long")
-        pairs = pairs.where(
-            "NOT is_long OR first_user < other_first_user"
-            " OR (first_user = other_first_user AND n_users > 1)"
-        )
-        within, between = "weight * weight - self_pairs", "2 * weight * other_weight"
-        weight = f"if(first_user = other_first_user, {within}, {between})"
-        divisor = f"{sql.double(self.smoothing)} + size(array_intersect(profile, other_profile))"
-        return pairs.selectExpr("low", "high", f"{weight} / ({divisor}) AS term")
+        groups = _subset_groups(profiles.where("NOT is_long"), n_subsets)
+        terms = self._terms(groups, subset_terms, holdings)
+        if n_long:
+            terms = terms.union(self._terms(_profile_tiles(profiles), long_profile_terms, holdings))
+        return terms
+
+    def _terms(self, groups: GroupedData, summed: Callable, holdings: _Holdings) -> DataFrame:
+        """The rows (items, term) that one of the functions of ``swing_terms`` makes of groups."""
+        smoothing = self.smoothing
+
+        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            [group] = pa.Table.from_batches(batches).combine_chunks().to_batches()
+            yield from summed(group, smoothing)
+
+        item = holdings.items.schema["item_id"].dataType.simpleString()
+        return groups.applyInArrow(terms, f"items array<{item}>, term double")
 
 
 @dataclass(frozen=True)
@@ -266,10 +292,20 @@ class _Holdings:
 
 @dataclass(frozen=True)
 class _Visits:
-    """``rows`` for :func:`pairs_of_visits`, with at most so many partners in all."""
+    """``rows`` that bring about at most so many meetings, and are work for so many tasks.
+
+    ``host`` is a number that is equal for rows that must go to the same task.
+    """
 
     rows: DataFrame
     n_meetings: float
+    host: Column
+    n_tasks: float
+
+    @classmethod
+    def of_partners(cls, rows: DataFrame, n_meetings: float) -> _Visits:
+        """Lists of partners for :func:`pairs_of_visits`, which go to the task of their owner."""
+        return cls(rows, n_meetings, F.xxhash64("user_id"), n_meetings / _MEETINGS_PER_TASK)
 
 
 def _as_others(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -289,30 +325,83 @@ def _as_visits(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _shared_items(visits: list[_Visits]) -> DataFrame:
-    """User pairs with two or more shared ``items``, led by the ``n_met`` that they met through."""
-    rows = union_all([own.rows for own in visits])
-    needed = math.ceil(sum(own.n_meetings for own in visits) / _MEETINGS_PER_TASK)
-    n_groups = max(core_count(rows.sparkSession), needed)
-    user, item = (rows.schema[name].dataType.simpleString() for name in ("user_id", "item_id"))
+def _shared_items(visits: list[_Visits]) -> GroupedData:
+    """Shuffle visits into groups, each of which tells all items that its pairs of users share."""
+    rows = union_all([own.rows.withColumn("host", own.host) for own in visits])
+    return _by_host(rows, sum(own.n_tasks for own in visits))
+
+
+def _by_host(rows: DataFrame, n_tasks: float) -> GroupedData:
+    n_groups = max(core_count(rows.sparkSession), math.ceil(n_tasks))
+    return (
+        rows.withColumn("host", F.pmod("host", F.lit(n_groups)).cast("int"))
+        .repartitionById(min(n_groups, _MAX_TASKS), F.col("host"))
+        .groupBy("host")
+    )
+
+
+def _user_pairs(visits: list[_Visits]) -> DataFrame:
+    """The pairs of users with two or more shared ``items``, from lists of partners."""
+    fields = visits[0].rows.schema
+    user, item = (fields[name].dataType.simpleString() for name in ("user_id", "item_id"))
     schema = (
         f"user_id {user}, other_user_id {user}, n_items int, other_n_items int,"
         f" n_met bigint, items array<{item}>"
     )
-    return (
-        rows.withColumn("owners", bucket(n_groups, "user_id"))
-        .repartitionById(min(n_groups, _MAX_TASKS), F.col("owners"))
-        .groupBy("owners")
-        .applyInArrow(pairs_of_visits, schema)
+    return _shared_items(visits).applyInArrow(pairs_of_visits, schema)
+
+
+def _subset_groups(profiles: DataFrame, n_subsets: float) -> GroupedData:
+    """Profiles for :func:`subset_terms`. A subset is summed in the group of its first two items."""
+    n_tasks = n_subsets / _SUBSETS_PER_TASK
+    rows = (
+        _with_item_pairs(profiles)
+        .groupBy(
+            F.expr("array(low, high) AS head"),
+            F.expr("slice(profile, array_position(profile, high) + 1, size(profile)) AS tail"),
+        )
+        .agg(*(F.sum(name).alias(name) for name in ("n_users", "weight", "self_pairs")))
+    )
+    return _by_host(rows.withColumn("host", F.xxhash64("head")), n_tasks)
+
+
+def _profile_tiles(profiles: DataFrame) -> GroupedData:
+    """Tiles for :func:`long_profile_terms`: a part of an item's long profiles, and one of all."""
+    holders = profiles.selectExpr(
+        "* EXCEPT (n_users, self_pairs)",
+        "if(n_users > 1, weight * weight - self_pairs, 0) AS within",
+        "posexplode(slice(profile, 1, size(profile) - 1)) AS (place, item_id)",
+    )
+    counts = ("count_if(is_long) AS n_own", "count(*) AS n_other")
+    sizes = materialize(holders.groupBy("item_id").agg(*map(F.expr, counts)).where("n_own > 0"))
+    n_own, n_other = (F.ceil(F.col(name) / _TILE_PROFILES) for name in ("n_own", "n_other"))
+    own, other, copy = bucket(n_own, "first_user"), bucket(n_other, "first_user"), F.col("copy")
+    # A profile's first copies fill its column of tiles, and the others the rest of its row.
+    n_copies = n_own + F.when(F.col("is_long"), n_other - 1).otherwise(0)
+    in_column = copy < n_own
+    rows = (
+        lookup(holders, sizes, ["item_id"], "inner")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+        .select(
+            *holders.drop("first_user").columns,
+            F.when(in_column, copy).otherwise(own).alias("own_part"),
+            F.pmod(other + F.greatest(copy - n_own + 1, F.lit(0)), n_other).alias("other_part"),
+            in_column.alias("is_other"),
+            (F.col("is_long") & (~in_column | (copy == own))).alias("is_own"),
+        )
     )
+    needed = math.ceil(_total(sizes.frame, "n_own * n_other") / _PROFILE_PAIRS_PER_TASK)
+    width = min(max(shuffle_width(rows.sparkSession, sizes.n_rows), needed), _MAX_TASKS)
+    tile = ("item_id", "own_part", "other_part")
+    return rows.repartition(width, *tile).groupBy(*tile)
 
 
 def _total(df: DataFrame, amount: str) -> float:
     return df.selectExpr(f"nvl(sum(double({amount})), 0)").first()[0]
 
 
-def _with_item_pairs(df: DataFrame) -> DataFrame:
-    """Repeat each row for every two items, ``low`` and ``high``, of its bounded ``profile``."""
-    lows = df.selectExpr("*", "posexplode(profile) AS (place, low)")
-    highs = "explode(slice(profile, place + 2, size(profile))) AS high"
+def _with_item_pairs(df: DataFrame, items: str = "profile") -> DataFrame:
+    """Repeat each row for every two of its ``items``, of which ``low`` is listed first."""
+    lows = df.selectExpr("*", f"posexplode({items}) AS (place, low)")
+    highs = f"explode(slice({items}, place + 2, size({items}))) AS high"
     return lows.selectExpr("* EXCEPT (place)", highs)
