@@ -17,6 +17,7 @@ scores nothing. So each user carries a *profile*, the list of their popular item
 Pairs of users and subsets far outnumber the log's rows, so neither is shuffled. For the scores, a
 user's list of items pays a *visit* to each task that scores one of them, and that task makes and
 sums all pairs of the item's users. What is shuffled thus does not depend on how popular items are.
+That task knows all the item's scores, so where only the best are wanted, only those leave it.
 Where the pairs themselves are wanted, a user is instead sent one list of partners per item.
 
 All steps are exact: no user or item is sampled or left out.
@@ -27,6 +28,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -77,26 +79,35 @@ class Swing:
     max_profile_items: int = 200
     max_summed_items: int = 12
 
-    def similarity(self, log: DataFrame) -> DataFrame:
-        """(item_id, other_item_id, score) for every two items held together by two users."""
+    def similarity(self, log: DataFrame, k: int | None = None) -> DataFrame:
+        """(item_id, other_item_id, score) for every two items held together by two users.
+
+        With ``k``, rows that cannot be among the ``k`` best of their item may be left out.
+        """
         holdings = self._holdings(log, heavy_if="n_popular * n_popular > 2 * n_partners")
-        terms = [self._item_terms(holdings)]
+        has_heavy_users = self._has_heavy_users(holdings)
+        # Heavy users add to the scores later, so with them no task can tell which are the best.
+        terms = [self._item_terms(holdings, None if has_heavy_users else k)]
         if holdings.n_popular >= 2:
             terms.append(self._profile_terms(holdings))
-        if self._has_heavy_users(holdings):
+        if has_heavy_users:
             terms.append(self._heavy_terms(holdings))
         scores = (
             _with_item_pairs(union_all(terms), "items")
-            .selectExpr("least(low, high) AS low", "greatest(low, high) AS high", "term")
-            .groupBy("low", "high")
+            .groupBy(
+                F.expr("if(is_one_way, low, least(low, high)) AS low"),
+                F.expr("if(is_one_way, high, greatest(low, high)) AS high"),
+                "is_one_way",
+            )
             .agg(F.sum("term").alias("score"))
         )
-        both_ways = "stack(2, low, high, high, low) AS (item_id, other_item_id)"
-        return scores.selectExpr(both_ways, "score")
+        both_ways = "stack(2, low, high, true, high, low, NOT is_one_way)"
+        directed = scores.selectExpr(f"{both_ways} AS (item_id, other_item_id, is_due)", "score")
+        return directed.where("is_due").drop("is_due")
 
     def neighbours(self, log: DataFrame, k: int = 5) -> DataFrame:
         """Each item's ``k`` most similar items as (item_id, rank, neighbour_id, score)."""
-        return top_neighbours(self.similarity(log).toDF("item_id", "neighbour_id", "score"), k)
+        return top_neighbours(self.similarity(log, k).toDF("item_id", "neighbour_id", "score"), k)
 
     def user_overlap(self, log: DataFrame) -> DataFrame:
         """Every two users who share at least two items, smaller id first, with those items."""
@@ -207,7 +218,7 @@ class Swing:
             own = own.repartition(width, "user_id")
         return pair_up(own, others, keys, self.max_paired_users)
 
-    def _item_terms(self, holdings: _Holdings) -> DataFrame:
+    def _item_terms(self, holdings: _Holdings, k: int | None) -> DataFrame:
         """What users who are not heavy add to the scores, beyond the profile terms."""
         spark = holdings.items.sparkSession
         held = holdings.items.where("is_popular IS NULL AND item_id IS NOT NULL")
@@ -235,7 +246,7 @@ class Swing:
             "int(size(hosts) - array_position(backwards, host) + 1) AS end",
         )
         visits = _Visits(rows, n_meetings, F.col("host"), n_groups)
-        return self._terms(_shared_items([visits]), item_terms, holdings)
+        return self._terms(_shared_items([visits]), partial(item_terms, k=k), holdings)
 
     def _heavy_terms(self, holdings: _Holdings) -> DataFrame:
         """All that the pairs with a heavy user add to the scores."""
@@ -243,7 +254,7 @@ class Swing:
         visits = self._heavy_visits(holders.withColumn("profile", F.slice("profile", 1, 0)))
         weight = f"2 * {self._weight('n_items')} * {self._weight('other_n_items')}"
         term = f"{weight} / ({sql.double(self.smoothing)} + size(items)) AS term"
-        return _user_pairs([visits]).selectExpr("items", term)
+        return _user_pairs([visits]).selectExpr("items", term, "false AS is_one_way")
 
     def _profile_terms(self, holdings: _Holdings) -> DataFrame:
         """What all users add to pairs of popular items, as if they shared only profile items."""
@@ -267,7 +278,7 @@ class Swing:
         return terms
 
     def _terms(self, groups: GroupedData, summed: Callable, holdings: _Holdings) -> DataFrame:
-        """The rows (items, term) that one of the functions of ``swing_terms`` makes of groups."""
+        """The terms that one of the functions of ``swing_terms`` makes of groups."""
         smoothing = self.smoothing
 
         def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +286,7 @@ class Swing:
             yield from summed(group, smoothing)
 
         item = holdings.items.schema["item_id"].dataType.simpleString()
-        return groups.applyInArrow(terms, f"items array<{item}>, term double")
+        return groups.applyInArrow(terms, f"items array<{item}>, term double, is_one_way boolean")
 
 
 @dataclass(frozen=True)

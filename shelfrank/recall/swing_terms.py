@@ -1,6 +1,7 @@
 """The sums of Swing that one task makes from the lists of items that it was sent.
 
-Each function yields *terms* (items, term): ``term`` is due to the score of every two ``items``.
+Each function yields *terms* (items, term, is_one_way): ``term`` is due to the score of every two
+``items``. A one-way term is a whole score, and is listed for the first of its two items only.
 """
 
 from __future__ import annotations
@@ -13,18 +14,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.functions.arrow import row_numbers
+from shelfrank.recall.recommend import RANKING_DIGITS
 
 _MATRIX_CELLS = 2**21
 _GROWN_ROWS = 100_000
 _ITEMS_PER_BATCH = 64
 
+# Scores further apart than this keep their order when they are rounded for ranking.
+_TIE_MARGIN = 2 * 10.0**-RANKING_DIGITS
 
-def item_terms(visits: pa.RecordBatch, smoothing: float) -> Iterator[pa.RecordBatch]:
+# The numbers of the first and second items of some pairs, and their scores.
+_Scores = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def item_terms(
+    visits: pa.RecordBatch, smoothing: float, k: int | None = None
+) -> Iterator[pa.RecordBatch]:
     """The whole scores of some unpopular items with popular items and with those of larger id.
 
     A visit (weight, items, profile, start, end) has a user's items, of which this task scores
     ``items[start:end]``. Profile terms count two users as if they shared only popular items;
     the first unpopular item that they share also yields the difference.
+
+    With ``k``, an item is scored with those of smaller id too, so that its scores can be compared.
+    Those that may be among the ``k`` best are yielded one way.
     """
     ids, (unpopular, popular) = _numbered(visits["items"], visits["profile"])
     is_popular = np.bincount(popular, minlength=len(ids)) > 0
@@ -34,13 +47,14 @@ def item_terms(visits: pa.RecordBatch, smoothing: float) -> Iterator[pa.RecordBa
     order = unpopular[place].argsort()
     scored, starts, counts = np.unique(unpopular[place[order]], True, return_counts=True)
 
-    firsts, seconds, scores = [], [], []
+    found, kept = [], []
     for item, start, count in np.c_[scored, starts, counts][counts >= 2]:
         users = user[order[start : start + count]]
         columns, held = _held_twice([lists[own] for own in users])
         in_profile, weight = is_popular[columns], weights[users]
         is_due = in_profile | (columns > item)
-        profiles, due = held[:, in_profile], held[:, is_due]
+        is_scored = is_due if k is None else columns != item
+        profiles, due = held[:, in_profile], held[:, is_scored]
         earlier, later = held[:, ~is_due], held[:, is_due & ~in_profile]
         score = np.zeros(due.shape[1])
         for rows in _slices(count, count):
@@ -57,14 +71,22 @@ def item_terms(visits: pa.RecordBatch, smoothing: float) -> Iterator[pa.RecordBa
                     common = profiles[rows][own[part]] & profiles[other[part]]
                     items = columns[in_profile][np.flatnonzero(common) % common.shape[1]]
                     yield _terms(ids.take(items), common.sum(axis=1), differences[part])
-        firsts.append(np.full(len(score), item))
-        seconds.append(columns[is_due])
-        scores.append(score)
-        if len(scores) == _ITEMS_PER_BATCH:
-            yield _pair_terms(ids, *map(np.concatenate, (firsts, seconds, scores)))
-            firsts, seconds, scores = [], [], []
-    if scores:
-        yield _pair_terms(ids, *map(np.concatenate, (firsts, seconds, scores)))
+        firsts, seconds = np.full(len(score), item), columns[is_scored]
+        found.append((firsts, seconds, score))
+        if k is not None:
+            # A popular item has no task of its own, and gets its scores from the other side.
+            back = is_popular[seconds]
+            yield _pair_terms(ids, seconds[back], firsts[back], score[back], is_one_way=True)
+        if len(found) >= _ITEMS_PER_BATCH:
+            if k is None:
+                yield _pair_terms(ids, *_joined(found))
+            else:
+                kept.append(_contenders(found, k))
+            found = []
+    if k is None and found:
+        yield _pair_terms(ids, *_joined(found))
+    elif kept or found:
+        yield _pair_terms(ids, *_contenders(kept + found, k), is_one_way=True)
 
 
 def subset_terms(profiles: pa.RecordBatch, smoothing: float) -> Iterator[pa.RecordBatch]:
@@ -138,6 +160,22 @@ def long_profile_terms(tile: pa.RecordBatch, smoothing: float) -> Iterator[pa.Re
     yield _pair_terms(ids, np.full(len(scored), items[place[0]]), scored, scores[scored])
 
 
+def _joined(parts: list[_Scores]) -> _Scores:
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _contenders(parts: list[_Scores], k: int) -> _Scores:
+    """Drop each pair that ``k`` others of its first item beat, however the scores are rounded."""
+    firsts, seconds, scores = _joined(parts)
+    order = np.lexsort((seconds, -scores, firsts))
+    firsts, seconds, scores, k = firsts[order], seconds[order], scores[order], max(k, 1)
+    last_place = firsts.searchsorted(firsts) + k - 1
+    late = np.flatnonzero(np.arange(len(order)) > last_place)
+    is_lower = scores[late] < scores[last_place[late]] - _TIE_MARGIN
+    beaten = late[is_lower | (scores[late] == scores[late - k])]
+    return tuple(np.delete(values, beaten) for values in (firsts, seconds, scores))
+
+
 def _numbered(*lists: pa.ListArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct ids in ascending order, and each column's values as places among them."""
     values = [own.flatten() for own in lists]
@@ -209,11 +247,19 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _pair_terms(
-    ids: pa.Array, firsts: np.ndarray, seconds: np.ndarray, terms: np.ndarray
+    ids: pa.Array,
+    firsts: np.ndarray,
+    seconds: np.ndarray,
+    terms: np.ndarray,
+    is_one_way: bool = False,
 ) -> pa.RecordBatch:
-    return _terms(ids.take(np.c_[firsts, seconds].ravel()), np.full(len(terms), 2), terms)
+    items = ids.take(np.c_[firsts, seconds].ravel())
+    return _terms(items, np.full(len(terms), 2), terms, is_one_way)
 
 
-def _terms(items: pa.Array, sizes: np.ndarray, terms: np.ndarray) -> pa.RecordBatch:
+def _terms(
+    items: pa.Array, sizes: np.ndarray, terms: np.ndarray, is_one_way: bool = False
+) -> pa.RecordBatch:
     lists = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], items)
-    return pa.record_batch({"items": lists, "term": terms})
+    flags = np.full(len(terms), is_one_way)
+    return pa.record_batch({"items": lists, "term": terms, "is_one_way": flags})
