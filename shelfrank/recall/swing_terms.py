@@ -76,7 +76,7 @@ def item_terms(
         if k is not None:
             # A popular item has no task of its own, and gets its scores from the other side.
             back = is_popular[seconds]
-            yield _pair_terms(ids, seconds[back], firsts[back], score[back], is_one_way=True)
+            found.append((seconds[back], firsts[back], score[back]))
         if len(found) >= _ITEMS_PER_BATCH:
             if k is None:
                 yield _pair_terms(ids, *_joined(found))
