@@ -33,7 +33,7 @@ def recall_and_rank(log: DataFrame, path: str, k: int = 5) -> DataFrame:
         lambda: FactorizationMachine().fit(train.where(is_rated())),
     )
     order = [F.desc("prediction"), "item_id"]
-    ranked = with_rank(checkpoint(model.predict(candidates)), ["user_id"], order)
+    ranked = with_rank(model.predict(candidates), ["user_id"], order, keys_of=candidates)
     ranked = checkpoint(ranked.withColumn("rank", F.col("rank").cast("int")).drop("group_size"))
     best = ranked.where(F.col("rank") <= k)
     best.write.parquet(path, mode="overwrite")
