@@ -42,7 +42,7 @@ from shelfrank.recall.meetings import pairs_of_visits
 from shelfrank.recall.recommend import top_neighbours
 from shelfrank.recall.swing_terms import item_terms, long_profile_terms, subset_terms
 from shelfrank.session import core_count, shuffle_width
-from shelfrank.storage import Measured, checkpoint, materialize
+from shelfrank.storage import Measured, checkpoint, checkpoint_partitioned, known_width, materialize
 
 _PAIRED_ROWS_PER_TASK = 20_000
 _SUBSETS_PER_TASK = 2_000_000
@@ -123,7 +123,10 @@ class Swing:
         )
 
     def _holdings(self, log: DataFrame, heavy_if: str = "true") -> _Holdings:
-        held = checkpoint(log.select("user_id", "item_id").distinct())
+        rows = log.select("user_id", "item_id")
+        # A log that comes partitioned by user stays so, which spares every shuffle by user.
+        stored = checkpoint_partitioned if known_width(rows) else checkpoint
+        held = stored(rows.distinct())
         crowded = held.groupBy("item_id").count().where(f"count > {self.max_paired_users}")
         popular = materialize(crowded.selectExpr("item_id", "count AS fame", "true AS is_popular"))
         marked = lookup(held, popular, ["item_id"])
@@ -149,7 +152,7 @@ class Swing:
             "is_heavy",
             "nvl(listed, array()) AS profile",
         )
-        return _Holdings(marked.drop("fame"), materialize(users), popular.n_rows)
+        return _Holdings(marked.drop("fame"), materialize(users), popular.n_rows, known_width(held))
 
     def _has_heavy_users(self, holdings: _Holdings) -> bool:
         is_possible = holdings.n_popular > self.max_profile_items
@@ -229,7 +232,7 @@ class Swing:
         needed = max(min(work / _LEAST_ITEM_WORK, _USUAL_ITEM_TASKS), work / _MOST_ITEM_WORK)
         n_groups = max(core_count(spark), math.ceil(needed))
         lists = (
-            held.repartition(shuffle_width(spark, needed), "user_id")
+            held.repartition(max(shuffle_width(spark, needed), holdings.width), "user_id")
             .withColumn("host", bucket(n_groups, "item_id"))
             .groupBy("user_id")
             .agg(F.expr("sort_array(collect_list(struct(host, item_id))) AS listed"))
@@ -293,12 +296,14 @@ class Swing:
 class _Holdings:
     """``items`` (user_id, item_id, is_popular), and those who hold two or more.
 
-    ``users`` has (user_id, n_items, weight, is_heavy, profile).
+    ``users`` has (user_id, n_items, weight, is_heavy, profile). ``width`` is the
+    :func:`known_width` of the stored items.
     """
 
     items: DataFrame
     users: Measured
     n_popular: int
+    width: int
 
 
 @dataclass(frozen=True)
