@@ -226,7 +226,10 @@ class Swing:
         spark = holdings.items.sparkSession
         held = holdings.items.where("is_popular IS NULL AND item_id IS NOT NULL")
         users = holdings.users.frame.where("NOT is_heavy")
-        n_meetings = _total(held.groupBy("item_id").count(), "count * (count - 1) / 2")
+        totals = ("nvl(sum(count * (count - 1) / 2), 0)", "min(item_id)", "max(item_id)")
+        [(n_meetings, *id_range)] = held.groupBy("item_id").count().selectExpr(*totals).collect()
+        # The copies of these lists are most of what Swing shuffles.
+        items = f"CAST(listed.item_id AS array<{_narrow_type(held, 'item_id', id_range)}>) AS items"
         n_listed = _total(users, f"n_items * least(n_items - size(profile), {_USUAL_ITEM_TASKS}L)")
         work = n_listed + n_meetings
         needed = max(min(work / _LEAST_ITEM_WORK, _USUAL_ITEM_TASKS), work / _MOST_ITEM_WORK)
@@ -237,7 +240,7 @@ class Swing:
             .groupBy("user_id")
             .agg(F.expr("sort_array(collect_list(struct(host, item_id))) AS listed"))
             .join(users.hint("merge"), "user_id")
-            .selectExpr("weight", "profile", "listed.item_id AS items", "listed.host AS hosts")
+            .selectExpr("weight", "profile", items, "listed.host AS hosts")
             .withColumn("backwards", F.reverse("hosts"))
         )
         rows = lists.selectExpr("*", "explode(array_distinct(hosts)) AS host").selectExpr(
@@ -412,6 +415,13 @@ def _profile_tiles(profiles: DataFrame) -> GroupedData:
     return rows.repartition(width, *tile).groupBy(*tile)
 
 
+def _narrow_type(df: DataFrame, column: str, extremes: list) -> str:
+    """The type of the column, or ``int`` for a ``bigint`` whose ``extremes`` fit in 32 bits."""
+    kind = df.schema[column].dataType.simpleString()
+    fits = kind == "bigint" and all(-(2**31) <= (value or 0) < 2**31 for value in extremes)
+    return "int" if fits else kind
+
+
 def _total(df: DataFrame, amount: str) -> float:
     return df.selectExpr(f"nvl(sum(double({amount})), 0)").first()[0]
 

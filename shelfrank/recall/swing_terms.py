@@ -39,7 +39,9 @@ def item_terms(
     With ``k``, an item is scored with those of smaller id too, so that its scores can be compared.
     Those that may be among the ``k`` best are yielded one way.
     """
-    ids, (unpopular, popular) = _numbered(visits["items"], visits["profile"])
+    # Items may have travelled in a narrower type.
+    full_type = visits["profile"].type
+    ids, (unpopular, popular) = _numbered(visits["items"].cast(full_type), visits["profile"])
     is_popular = np.bincount(popular, minlength=len(ids)) > 0
     lists = _sorted_lists((visits["items"], unpopular), (visits["profile"], popular))
     offsets, weights = visits["items"].offsets.to_numpy()[:-1], visits["weight"].to_numpy()
