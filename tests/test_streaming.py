@@ -71,6 +71,39 @@ def test_ingest_stores_each_valid_line_once(spark, stream, tmp_path):
     assert rows_of(quarantined) == [("shard-0.txt", "field_count", "cut|short")]
 
 
+def ingest_rows(spark, stream, lines):
+    """Ingest the lines as one batch, and return the stored rows and the quarantined ones."""
+    schema = "file_name string, line string"
+    stream.deliver_rows([("shard", line) for line in lines], schema)
+    arrivals = spark.readStream.schema(schema).parquet(f"{stream.folder}/arrivals")
+    tables = clicks.impression_table(stream.table), clicks.quarantine_table(f"{stream.folder}/bad")
+    query = clicks.ingest_shards(arrivals, *tables, f"{stream.folder}/progress")
+    query.awaitTermination()
+    assert sum(batch["numInputRows"] for batch in query.recentProgress) == len(lines)
+    return [table.read(spark) for table in tables]
+
+
+def test_ingest_caches_the_text_of_rejects_only(spark, stream, monkeypatch):
+    frame, cached = type(spark.range(0)), []
+    unpersist = frame.unpersist
+
+    def recorded(df):
+        cached.extend(rows_of(df.select("verdict", "line")))
+        return unpersist(df)
+
+    monkeypatch.setattr(frame, "unpersist", recorded)
+    ingest_rows(spark, stream, [shard_line(pid="1"), "cut|short"])
+    assert cached == [("field_count", "cut|short"), ("ok", None)]
+
+
+def test_ingest_quarantines_null_empty_and_malformed_lines_once(spark, stream):
+    bad_label = shard_line(label="2")
+    stored, bad = ingest_rows(spark, stream, [None, "", bad_label, shard_line(pid="1")] * 2)
+    assert rows_of(stored.select("pid")) == [(1,)]
+    reasons = [("bad_label", bad_label), ("bad_pid", None), ("field_count", "")]
+    assert rows_of(bad.select("reason", "line")) == reasons
+
+
 def test_a_late_impression_corrects_the_week_it_falls_in(spark, stream):
     schema, days = "pid bigint, log_date date, label int", {n: date(2024, 3, n) for n in (1, 7, 8)}
     stream.deliver_rows([(1, days[7], 0), (1, days[8], 1), (1, None, 1), (1, days[8], -1)], schema)
