@@ -132,7 +132,7 @@ class Swing:
         marked = lookup(held, popular, ["item_id"])
 
         counts = ("count(*) AS count", "count(fame) AS n_popular", "sum(fame) AS n_partners")
-        sizes = (
+        sizes = stored(
             marked.groupBy("user_id")
             .agg(*map(F.expr, counts))
             .where("count >= 2")
